@@ -10,10 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcredit.plans import reports
+from pyspark.sql import types as T
+
+from clickcredit.plans import analytics, quality, reports
 from clickcredit.session import run_dir, shared_dir
 from clickcredit.sources import tables as t
-from clickcredit.sources.publish import write_csv_report
+from clickcredit.sources.publish import publish, read_csv_report, write_csv_report
+
+#: Schema of the last-paid-click table, used to read its CSV export back.
+LAST_PAID_CLICK_SCHEMA = T.StructType([
+    T.StructField("visitor_id", T.StringType()), T.StructField("visit_date", T.TimestampNTZType()),
+    T.StructField("utm_source", T.StringType()), T.StructField("utm_medium", T.StringType()),
+    T.StructField("utm_campaign", T.StringType()), T.StructField("lead_id", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()), T.StructField("amount", T.LongType()),
+    T.StructField("closing_reason", T.StringType()), T.StructField("status_id", T.IntegerType()),
+])
 
 
 def _four(spark: SparkSession, folder: str):
@@ -71,3 +82,157 @@ def unit_economics(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_close_p90(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lead_close_p90(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+# --- analytics ----------------------------------------------------------------
+
+def daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_spend(t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))
+
+
+def spend_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spend_rollup(t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))
+
+
+def campaign_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.campaign_spend_summary(t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))
+
+
+def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spend_anomalies(t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))
+
+
+def latest_paid_visit(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.latest_paid_visit(t.read_sessions(spark, folder))
+
+
+def first_touch_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.first_touch_sessions(t.read_sessions(spark, folder))
+
+
+def last_paid_click_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the full last-paid-click table and return it as published."""
+    target = run_dir(spark, "last_paid_click_mart") + "/table"
+    publish(analytics.last_paid_click_mart(t.read_sessions(spark, folder), t.read_leads(spark, folder)), target)
+    return spark.read.parquet(target)
+
+
+def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the full last-paid-click table as CSV and return the files read back."""
+    target = run_dir(spark, "report_csv_export") + "/csv"
+    write_csv_report(analytics.last_paid_click_mart(t.read_sessions(spark, folder), t.read_leads(spark, folder)),
+                     target)
+    return read_csv_report(spark, target, LAST_PAID_CLICK_SCHEMA)
+
+
+def lookback_last_paid_click(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.lookback_last_paid_click(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def weekly_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_campaign_performance(*_four(spark, folder))
+
+
+def spend_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spend_reconciliation(*_four(spark, folder))
+
+
+def campaign_roi(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.campaign_roi(*_four(spark, folder))
+
+
+def rolling_cost_per_lead(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_cost_per_lead(*_four(spark, folder))
+
+
+def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spend_response_curve(*_four(spark, folder))
+
+
+def campaign_daily_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.campaign_daily_rank(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def cumulative_campaign_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cumulative_campaign_revenue(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def learning_format_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.learning_format_funnel(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def time_to_lead_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.time_to_lead_histogram(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def visitor_cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.visitor_cohort_conversion(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+# --- data quality -------------------------------------------------------------
+
+def lead_purchase_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.lead_purchase_flags(t.read_leads(spark, folder))
+
+
+def status_reason_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_reason_mismatch(t.read_leads(spark, folder))
+
+
+def orphan_leads(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_leads(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def leads_before_first_visit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.leads_before_first_visit(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def lead_update_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.lead_update_conflicts(t.read_lead_updates(spark, folder))
+
+
+def visits_per_visitor_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.visits_per_visitor_distribution(t.read_sessions(spark, folder))
+
+
+def weekday_medium_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.weekday_medium_pivot(t.read_sessions(spark, folder))
+
+
+def new_vs_returning_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.new_vs_returning_visitors(t.read_sessions(spark, folder))
+
+
+def daily_visitors_change(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.daily_visitors_change(t.read_sessions(spark, folder))
+
+
+def bot_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.bot_visitors(t.read_sessions(spark, folder))
+
+
+def null_tag_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_tag_report(t.read_sessions(spark, folder))
+
+
+def utm_tag_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.utm_tag_variants(t.read_sessions(spark, folder), t.read_vk_ads(spark, folder),
+                                    t.read_ya_ads(spark, folder))
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows_report({name: t.read_table(spark, folder, name) for name in t.SCHEMAS})
+
+
+def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmatched_spend(t.read_sessions(spark, folder), t.read_vk_ads(spark, folder),
+                                   t.read_ya_ads(spark, folder))
+
+
+def paid_traffic_without_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.paid_traffic_without_spend(t.read_sessions(spark, folder), t.read_vk_ads(spark, folder),
+                                              t.read_ya_ads(spark, folder))
+
+
+def cross_network_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cross_network_key_collisions(t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))

@@ -61,7 +61,7 @@ def earliest_session(sessions: DataFrame, ties: Sequence[str] = SESSION_KEY,
 
 
 def following_leads(visits: DataFrame, leads: DataFrame, how: str = "left",
-                    hot: DataFrame | str | None = "auto") -> DataFrame:
+                    hot: DataFrame | str | None = "auto", lookback_days: int | None = None) -> DataFrame:
     """Pair each visit with every lead of the same visitor created at or after it.
 
     Not an as-of join: all following leads match, with no lookback limit, and
@@ -69,6 +69,8 @@ def following_leads(visits: DataFrame, leads: DataFrame, how: str = "left",
     columns.  Null visitor ids or times never match.  ``hot`` names the visitor
     ids to salt (``"auto"`` detects those holding 1% of ``visits`` or more);
     their visits are spread over many tasks and their few leads copied to each.
+    With ``lookback_days`` a visit only matches leads created at most that
+    many days after it.
     """
     if isinstance(hot, str):
         hot = hot_keys(visits, "visitor_id")
@@ -79,6 +81,8 @@ def following_leads(visits: DataFrame, leads: DataFrame, how: str = "left",
     cond = ((left["visitor_id"] == right["_lead_visitor"])
             & (left[SALT] == right["_lead_salt"])
             & (right["created_at"] >= left["visit_date"]))
+    if lookback_days is not None:
+        cond = cond & (left["visit_date"] >= right["created_at"] - F.make_dt_interval(F.lit(lookback_days)))
     return left.join(right, cond, how).drop("_lead_visitor", "_lead_salt", SALT)
 
 
