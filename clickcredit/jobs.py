@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from clickcredit.plans import analytics, quality, reports
+from clickcredit.plans import analytics, attribution, quality, reports
 from clickcredit.session import run_dir, shared_dir
 from clickcredit.sources import tables as t
 from clickcredit.sources.publish import publish, read_csv_report, write_csv_report
@@ -236,3 +236,49 @@ def paid_traffic_without_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_network_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.cross_network_key_collisions(t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))
+
+
+# --- multi-touch attribution ----------------------------------------------------
+
+def _two(spark: SparkSession, folder: str):
+    return t.read_sessions(spark, folder), t.read_leads(spark, folder)
+
+
+def first_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.first_touch_attribution(*_two(spark, folder))
+
+
+def last_non_direct_click(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.last_non_direct_click(*_two(spark, folder))
+
+
+def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.linear_attribution(*_two(spark, folder))
+
+
+def time_decay_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.time_decay_attribution(*_two(spark, folder))
+
+
+def position_based_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.position_based_attribution(*_two(spark, folder))
+
+
+def assisted_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.assisted_conversions(*_two(spark, folder))
+
+
+def top_conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.top_conversion_paths(*_two(spark, folder))
+
+
+def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.attribution_model_comparison(*_two(spark, folder))
+
+
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.markov_attribution(*_two(spark, folder))
+
+
+def shapley_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.shapley_attribution(*_two(spark, folder))
