@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from clickcredit.plans import analytics, attribution, quality, reports
+from clickcredit.plans import analytics, attribution, crm, quality, refresh, reports
 from clickcredit.session import run_dir, shared_dir
+from clickcredit.sources import ingest
 from clickcredit.sources import tables as t
 from clickcredit.sources.publish import publish, read_csv_report, write_csv_report
 
@@ -282,3 +283,47 @@ def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def shapley_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.shapley_attribution(*_two(spark, folder))
+
+
+# --- ingestion and the CRM feed ---------------------------------------------------
+
+def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "ingest_sessions")
+    return ingest.ingest_sessions(spark, t.table_path(folder, "sessions"), out + "/table", out + "/quarantine")
+
+
+def ingest_leads(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "ingest_leads")
+    return ingest.ingest_leads(spark, t.table_path(folder, "leads"), out + "/table", out + "/quarantine")
+
+
+def ingest_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "ingest_ad_spend")
+    return ingest.ingest_ad_spend(spark, t.table_path(folder, "vk_ads"), t.table_path(folder, "ya_ads"),
+                                  out + "/table", out + "/quarantine")
+
+
+def sessions_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "sessions_incremental_load")
+    return ingest.sessions_incremental_load(spark, t.read_sessions(spark, folder), out + "/table",
+                                            out + "/quarantine", out + "/ledger")
+
+
+def lead_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the change feed into a stored leads table and return the merged table."""
+    out = run_dir(spark, "lead_status_upsert")
+    stored = ingest.ingest_leads(spark, t.table_path(folder, "leads"), out + "/leads", out + "/quarantine")
+    merged, unknown = crm.apply_lead_updates(crm.as_stored(stored), t.read_lead_updates(spark, folder))
+    publish(unknown, out + "/unknown_events")
+    publish(merged, out + "/leads_current")
+    return spark.read.parquet(out + "/leads_current").select(*crm.UPSERT_COLUMNS)
+
+
+def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "lead_status_history") + "/history"
+    publish(crm.lead_status_history(t.read_lead_updates(spark, folder)), out)
+    return spark.read.parquet(out).select(*crm.HISTORY_COLUMNS)
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.nightly_refresh(spark, folder, run_dir(spark, "nightly_refresh"))
