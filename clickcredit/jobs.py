@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickcredit.plans import analytics, attribution, crm, quality, refresh, reports
-from clickcredit.session import run_dir, shared_dir
+from clickcredit.session import exists, run_dir, shared_dir
 from clickcredit.sources import ingest
 from clickcredit.sources import tables as t
 from clickcredit.sources.publish import publish, read_csv_report, write_csv_report
+from clickcredit.streaming import crm as stream_crm
+from clickcredit.streaming import runner, visits
 
 #: Schema of the last-paid-click table, used to read its CSV export back.
 LAST_PAID_CLICK_SCHEMA = T.StructType([
@@ -327,3 +329,66 @@ def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.nightly_refresh(spark, folder, run_dir(spark, "nightly_refresh"))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return runner.read_stream(spark, t.stream_path(folder, name), t.SCHEMAS[name])
+
+
+def streaming_sessions_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_sessions_dedup")
+    visits.dedup_sessions_stream(_stream(spark, folder, "sessions"), out + "/table", out + "/quarantine",
+                                 out + "/checkpoint")
+    return ingest.read_clean_sessions(spark, out + "/table")
+
+
+def streaming_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_daily_visitors")
+    visits.daily_visitors_stream(_stream(spark, folder, "sessions"), out + "/parts", out + "/result",
+                                 out + "/checkpoint")
+    return spark.read.parquet(out + "/result").select("visit_day", "utm_medium", "visits", "visitors")
+
+
+def streaming_spend_totals(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_spend_totals")
+    stream_crm.spend_totals_stream(_stream(spark, folder, "vk_ads"), _stream(spark, folder, "ya_ads"),
+                                   out + "/parts", out + "/checkpoint")
+    return stream_crm.spend_totals(spark, out + "/parts")
+
+
+def streaming_lead_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_lead_attribution")
+    stream_crm.lead_attribution_stream(_stream(spark, folder, "sessions"), _stream(spark, folder, "leads"),
+                                       out + "/store", out + "/result", out + "/checkpoint")
+    return stream_crm.read_lead_attribution(spark, out + "/result")
+
+
+def streaming_lead_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_lead_status_upsert")
+    table = out + "/leads"
+    if not exists(spark, table):
+        stream_crm.seed_leads_table(t.read_leads(spark, folder), table)
+    stream_crm.lead_status_stream(_stream(spark, folder, "lead_updates"), table, out + "/unknown",
+                                  out + "/checkpoint")
+    return stream_crm.read_leads_table(spark, table)
+
+
+def streaming_visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_visit_sessions")
+    visits.visit_sessions_stream(_stream(spark, folder, "sessions"), out + "/store", out + "/result",
+                                 out + "/checkpoint")
+    return visits.read_browsing_sessions(spark, out + "/result")
+
+
+def streaming_bot_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_bot_alerts")
+    visits.bot_alerts_stream(_stream(spark, folder, "sessions"), out + "/parts", out + "/alerts", out + "/checkpoint")
+    return visits.bot_alert_totals(spark, out + "/parts")
+
+
+def streaming_windowed_visits(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "streaming_windowed_visits")
+    visits.windowed_visits_stream(_stream(spark, folder, "sessions"), out + "/table", out + "/checkpoint")
+    return spark.read.parquet(out + "/table")
