@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from clickcredit.plans import analytics, attribution, crm, quality, refresh, reports
+from clickcredit.plans import analytics, approx, attribution, crm, quality, refresh, reports
 from clickcredit.session import exists, run_dir, shared_dir
 from clickcredit.sources import ingest
 from clickcredit.sources import tables as t
@@ -392,3 +392,21 @@ def streaming_windowed_visits(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "streaming_windowed_visits")
     visits.windowed_visits_stream(_stream(spark, folder, "sessions"), out + "/table", out + "/checkpoint")
     return spark.read.parquet(out + "/table")
+
+
+# --- approximate views and sampling -------------------------------------------------
+
+def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_visitors(t.read_sessions(spark, folder))
+
+
+def approx_time_to_lead_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_time_to_lead_quantiles(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def approx_top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_campaigns(t.read_sessions(spark, folder))
+
+
+def visitor_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.visitor_sample(t.read_sessions(spark, folder))
