@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from clickcredit.plans import analytics, approx, attribution, crm, quality, refresh, reports
+from clickcredit.plans import analytics, approx, attribution, crm, models, quality, refresh, reports
 from clickcredit.session import exists, run_dir, shared_dir
 from clickcredit.sources import ingest
 from clickcredit.sources import tables as t
@@ -410,3 +410,27 @@ def approx_top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 def visitor_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.visitor_sample(t.read_sessions(spark, folder))
+
+
+# --- models ----------------------------------------------------------------------------
+
+def lead_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.lead_propensity(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.purchase_propensity(t.read_sessions(spark, folder), t.read_leads(spark, folder),
+                                      t.read_table(spark, folder, "lead_updates"))
+
+
+def deal_amount_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.deal_amount_regression(t.read_sessions(spark, folder), t.read_leads(spark, folder),
+                                         t.read_table(spark, folder, "lead_updates"))
+
+
+def daily_leads_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.daily_leads_forecast(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
+def visitor_channel_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.visitor_channel_clusters(t.read_sessions(spark, folder))
