@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 from clickcredit.functions.expressions import hours_between
 from clickcredit.plans.analytics import first_touch_leads
 
-#: Relative standard deviation of the distinct-count sketches (1%).
+#: Relative standard deviation of the per-day distinct-visitor sketch (0.25%, 2^18
+#: registers).  Day-and-medium groups are few (days times media), so the larger
+#: buffer is affordable, and at this precision a 5% miss is a 20-sigma event for
+#: large groups while small groups stay within linear counting's exact range.
+DAILY_RSD = 0.0025
+#: Relative standard deviation of the per-UTM-key sketch (1%): keys are many, and
+#: only the largest ones are reported.
 DISTINCT_RSD = 0.01
 #: Quantile sketch accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_visitors(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_visitors(sessions: DataFrame, rsd: float = DAILY_RSD) -> DataFrame:
     """Exact visits and estimated distinct visitors per day and medium."""
     valid = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
     return (valid.groupBy(F.to_date("visit_date").alias("visit_day"), F.col("medium").alias("utm_medium"))

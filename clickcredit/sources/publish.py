@@ -10,7 +10,10 @@ from pyspark.sql import types as T
 from clickcredit.session import exists, new_id, rename
 
 #: CSV format of exported reports: UTF-8, header line, millisecond timestamps, empty nulls.
+#: Spark's writer trims text by default; tags such as `` cpm`` must keep their spaces.
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "encoding": "UTF-8",
     "sep": ",",
