@@ -11,13 +11,14 @@ rather than handled in a single task.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcredit.functions.expressions import (SESSION_KEY, asc_last, days_between, epoch_micros,
                                                first_by_order, order_fields, status_won)
 from clickcredit.operators.sequence import with_previous
+from clickcredit.operators.skew import hot_keys
 from clickcredit.operators.touches import following_leads
 from clickcredit.plans.analytics import distinct_leads, lookback_last_paid_click
 
@@ -41,9 +42,19 @@ def attributable_leads(leads: DataFrame) -> DataFrame:
             .select("lead_id", "visitor_id", "created_at", "amount", "status_id"))
 
 
+def busy_visitors(sessions: DataFrame) -> DataFrame:
+    """Visitor ids to salt in visit-lead joins, counted on the raw visits.
+
+    Counting raw rows of the ``visitor_id`` column alone reads one column and
+    skips the full-row ``distinct`` of :func:`touches`; repeats barely move a
+    visitor's share, and the choice only spreads work, never changes results.
+    """
+    return hot_keys(sessions.select("visitor_id"))
+
+
 def lead_touches(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Every (touch, lead) pair: a distinct visit at or before a lead of the same visitor."""
-    return following_leads(touches(sessions), attributable_leads(leads), "inner")
+    return following_leads(touches(sessions), attributable_leads(leads), "inner", hot=busy_visitors(sessions))
 
 
 def _credit_by_key(picked: DataFrame) -> DataFrame:
@@ -76,12 +87,21 @@ def _split_credit(per_key: DataFrame, weight: str) -> DataFrame:
                  F.sum(F.col(weight) * F.coalesce(F.col("amount"), F.lit(0))).alias("credited_revenue")))
 
 
+def _per_lead() -> Window:
+    """A lead's rows of a per-(lead, UTM key) aggregate: at most one per distinct key it touched."""
+    return Window.partitionBy("lead_id")
+
+
 def linear_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each lead split equally over its touches; credited leads and revenue per UTM key."""
+    """Each lead split equally over its touches; credited leads and revenue per UTM key.
+
+    Touches are first counted per lead and UTM key (a partial aggregate, so a
+    busy visitor's pairs shrink map-side); the lead's total then comes from a
+    window over those few rows per lead, without a second pass over the pairs.
+    """
     pairs = lead_touches(sessions, leads)
     per_key = pairs.groupBy("lead_id", "amount", *SESSION_KEY).agg(F.count(F.lit(1)).alias("_c"))
-    per_lead = per_key.groupBy("lead_id").agg(F.sum("_c").alias("_n"))
-    return _split_credit(per_key.join(per_lead, "lead_id").withColumn("_w", F.col("_c") / F.col("_n")), "_w")
+    return _split_credit(per_key.withColumn("_w", F.col("_c") / F.sum("_c").over(_per_lead())), "_w")
 
 
 def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
@@ -89,22 +109,25 @@ def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days
     pairs = lead_touches(sessions, leads).withColumn(
         "_raw", F.pow(F.lit(2.0), -days_between("visit_date", "created_at") / F.lit(half_life_days)))
     per_key = pairs.groupBy("lead_id", "amount", *SESSION_KEY).agg(F.sum("_raw").alias("_s"))
-    per_lead = per_key.groupBy("lead_id").agg(F.sum("_s").alias("_total"))
-    return _split_credit(per_key.join(per_lead, "lead_id").withColumn("_w", F.col("_s") / F.col("_total")), "_w")
+    return _split_credit(per_key.withColumn("_w", F.col("_s") / F.sum("_s").over(_per_lead())), "_w")
 
 
 def position_based_attribution(sessions: DataFrame, leads: DataFrame, ends: float = 0.4) -> DataFrame:
     """40% of each lead to its first and last touches and 20% spread over the touches between.
 
-    One touch takes 1 and two touches 0.5 each.  First and last come from
-    per-lead aggregates, so no per-lead window is needed.
+    One touch takes 1 and two touches 0.5 each.  Each (lead, UTM key) row
+    carries its count and its earliest and latest touch; the lead's count,
+    first and last touch then come from a window over those rows, so the
+    pairs are aggregated once and no per-visit window is needed.
     """
     pairs = lead_touches(sessions, leads)
     order = asc_last(*TOUCH_ORDER)
-    per_lead = pairs.groupBy("lead_id").agg(F.count(F.lit(1)).alias("_n"),
-                                            _edge(F.min, order).alias("_first"), _edge(F.max, order).alias("_last"))
-    per_key = pairs.groupBy("lead_id", "amount", *SESSION_KEY).agg(F.count(F.lit(1)).alias("_c"))
-    rows = per_key.join(per_lead, "lead_id")
+    per_key = pairs.groupBy("lead_id", "amount", *SESSION_KEY).agg(
+        F.count(F.lit(1)).alias("_c"), _ordered(F.min, order).alias("_lo"), _ordered(F.max, order).alias("_hi"))
+    lead = _per_lead()
+    rows = (per_key.withColumn("_n", F.sum("_c").over(lead))
+            .withColumn("_first", F.min("_lo").over(lead)["_key"])
+            .withColumn("_last", F.max("_hi").over(lead)["_key"]))
     this = F.struct(*SESSION_KEY)
     is_first = this.eqNullSafe(F.col("_first")).cast("double")
     is_last = this.eqNullSafe(F.col("_last")).cast("double")
@@ -116,9 +139,9 @@ def position_based_attribution(sessions: DataFrame, leads: DataFrame, ends: floa
     return _split_credit(rows.withColumn("_w", weight), "_w")
 
 
-def _edge(agg, order):
-    """UTM key of the first (``F.min``) or last (``F.max``) touch in ``order``."""
-    return agg(F.struct(*order_fields(order), F.struct(*SESSION_KEY).alias("_key")))["_key"]
+def _ordered(agg, order):
+    """First (``F.min``) or last (``F.max``) touch in ``order`` as a struct ending in its UTM key."""
+    return agg(F.struct(*order_fields(order), F.struct(*SESSION_KEY).alias("_key")))
 
 
 def assisted_conversions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -144,7 +167,7 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
     starts = marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select(
         "visitor_id", "visit_date", F.struct(*order_fields(asc_last(*TOUCH_ORDER)), F.col("_m").alias("m")).alias("_step"))
     pairs = following_leads(starts, attributable_leads(leads).select("visitor_id", "lead_id", "created_at", "amount"),
-                            "inner")
+                            "inner", hot=busy_visitors(sessions))
     paths = (pairs.groupBy("lead_id", "amount").agg(F.array_sort(F.collect_list("_step")).alias("_steps"))
              .select("amount", F.array_join(F.transform("_steps", lambda s: s["m"]), " > ").alias("path")))
     return (paths.groupBy("path").agg(F.count(F.lit(1)).alias("leads_count"), F.sum("amount").alias("revenue"))
