@@ -16,6 +16,25 @@ from pyspark.sql import functions as F
 from clickcredit.functions.expressions import asc_last, order_fields
 
 
+def time_buckets(df: DataFrame, key: str, ts: str, busy: DataFrame | None, out: str = "_time_bucket",
+                 fine: str = "minute", coarse: str = "hour") -> DataFrame:
+    """Add ``out``: ``ts`` truncated to ``coarse``, or to ``fine`` for the keys listed in ``busy``.
+
+    Each key always uses one unit, so ``out`` never decreases along a key's
+    time order and can serve as the ``bucket`` of :func:`with_previous`.  Busy
+    keys (a bounded list, such as :func:`~clickcredit.operators.skew.hot_keys`)
+    get many small buckets, so no window over (key, bucket) holds a large share
+    of a busy key, while other keys keep few, larger buckets and a small summary.
+    """
+    coarse_col = F.date_trunc(coarse, ts)
+    if busy is None:
+        return df.withColumn(out, coarse_col)
+    marked = busy.select(F.col(busy.columns[0]).alias("_busy_key")).withColumn("_busy", F.lit(True))
+    return (df.join(F.broadcast(marked), df[key] == marked["_busy_key"], "left")
+            .withColumn(out, F.when(F.col("_busy"), F.date_trunc(fine, ts)).otherwise(coarse_col))
+            .drop("_busy_key", "_busy"))
+
+
 def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column,
                   out: str = "prev_value") -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``key`` in ``order``.

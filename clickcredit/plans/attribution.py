@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from clickcredit.functions.expressions import (SESSION_KEY, asc_last, days_between, epoch_micros,
                                                first_by_order, order_fields, status_won)
-from clickcredit.operators.sequence import with_previous
+from clickcredit.operators.sequence import time_buckets, with_previous
 from clickcredit.operators.skew import hot_keys
 from clickcredit.operators.touches import following_leads
 from clickcredit.plans.analytics import distinct_leads, lookback_last_paid_click
@@ -163,11 +163,13 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
     operator; a lead's path is the run starts at or before it.
     """
     t = touches(sessions).withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM)))
-    marked = with_previous(t, "visitor_id", TOUCH_ORDER, "_m", F.date_trunc("hour", "visit_date"), "_pm")
+    busy = busy_visitors(sessions)
+    t = time_buckets(t, "visitor_id", "visit_date", busy)
+    marked = with_previous(t, "visitor_id", TOUCH_ORDER, "_m", F.col("_time_bucket"), "_pm")
     starts = marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select(
         "visitor_id", "visit_date", F.struct(*order_fields(asc_last(*TOUCH_ORDER)), F.col("_m").alias("m")).alias("_step"))
     pairs = following_leads(starts, attributable_leads(leads).select("visitor_id", "lead_id", "created_at", "amount"),
-                            "inner", hot=busy_visitors(sessions))
+                            "inner", hot=busy)
     paths = (pairs.groupBy("lead_id", "amount").agg(F.array_sort(F.collect_list("_step")).alias("_steps"))
              .select("amount", F.array_join(F.transform("_steps", lambda s: s["m"]), " > ").alias("path")))
     return (paths.groupBy("path").agg(F.count(F.lit(1)).alias("leads_count"), F.sum("amount").alias("revenue"))
@@ -217,7 +219,8 @@ def markov_transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
             .groupBy("visitor_id").agg(F.min("created_at").alias("_conv")))
     kept = (t.join(conv, "visitor_id")
             .where(F.col("_conv").isNull() | (F.col("visit_date") <= F.col("_conv"))))
-    steps = with_previous(kept, "visitor_id", TOUCH_ORDER, "_m", F.date_trunc("hour", "visit_date"), "_pm")
+    kept = time_buckets(kept, "visitor_id", "visit_date", busy_visitors(sessions))
+    steps = with_previous(kept, "visitor_id", TOUCH_ORDER, "_m", F.col("_time_bucket"), "_pm")
     inner = steps.select(F.when(F.col("has_prev"), F.col("_pm")).otherwise(F.lit(START)).alias("src"),
                          F.col("_m").alias("dst"))
     last = (kept.groupBy("visitor_id", "_conv")

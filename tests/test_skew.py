@@ -57,3 +57,26 @@ def test_salted_join_equals_plain_join(spark):
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     inner = following_leads(visits, leads, "inner", hot=hot)
     assert inner.count() == following_leads(visits, leads, "inner", hot=None).count()
+
+
+def test_previous_value_over_mixed_buckets_equals_a_plain_lag(spark):
+    from pyspark.sql import Window
+
+    from clickcredit.operators.sequence import time_buckets, with_previous
+
+    start = dt.datetime(2023, 6, 1)
+    media = ["cpc", "organic", None, "cpm"]
+    rows = [("busy", start + dt.timedelta(seconds=37 * i), media[i % 4], i) for i in range(600)]
+    rows += [("calm", start + dt.timedelta(minutes=50 * i), media[(i * 3) % 4], i) for i in range(40)]
+    df = spark.createDataFrame(rows, "visitor_id string, visit_date timestamp_ntz, medium string, n int")
+    busy = spark.createDataFrame([("busy",)], "visitor_id string")
+    bucketed = time_buckets(df, "visitor_id", "visit_date", busy)
+    per_key = {r["visitor_id"]: r["b"] for r in
+               bucketed.groupBy("visitor_id").agg(F.count_distinct("_time_bucket").alias("b")).collect()}
+    assert per_key["busy"] > per_key["calm"] / 2 and per_key["busy"] >= 300
+    got = with_previous(bucketed, "visitor_id", ["visit_date", "n"], "medium", F.col("_time_bucket"), "prev")
+    w = Window.partitionBy("visitor_id").orderBy("visit_date", "n")
+    expected = df.select("visitor_id", "n", F.lag("medium").over(w).alias("prev"),
+                         (F.row_number().over(w) > 1).alias("has_prev"))
+    assert got.select("visitor_id", "n", "prev", "has_prev").exceptAll(expected).count() == 0
+    assert got.count() == expected.count()
