@@ -144,6 +144,10 @@ def campaign_roi(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.campaign_roi(*_four(spark, folder))
 
 
+def channel_roi(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.channel_roi(*_four(spark, folder))
+
+
 def rolling_cost_per_lead(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolling_cost_per_lead(*_four(spark, folder))
 

@@ -377,6 +377,57 @@ FROM j
 """
 
 
+def _channel(c: str) -> F.Column:
+    """A medium as one channel: trimmed and lower case, so ``CPC`` and `` cpc`` are ``cpc``."""
+    return F.lower(F.trim(F.col(c)))
+
+
+def channel_roi(sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame, ya_ads: DataFrame,
+                days: int = 30) -> DataFrame:
+    """Whole-period spend, credited leads, purchases, revenue, cost per lead and ROI per channel.
+
+    The per-medium counterpart of :func:`campaign_roi`: leads are credited by
+    :func:`lookback_last_paid_click`, every spend row of both networks counts
+    once, and both sides are summed per medium before they meet, so neither
+    cost nor revenue is repeated by the join (unlike the undated network join
+    of ``channel_cost_revenue``).  Medium spellings that differ only by case
+    or surrounding spaces form one channel; a null medium is its own row.
+    """
+    credit = (lookback_last_paid_click(sessions, leads, days).where(F.col("visit_date").isNotNull())
+              .groupBy(_channel("utm_medium").alias("utm_medium"))
+              .agg(F.count(F.lit(1)).alias("leads_count"), F.count(F.when(status_won(), 1)).alias("purchases_count"),
+                   F.sum(F.when(status_won(), F.col("amount"))).alias("revenue")))
+    spend = (stacked_ads(_ads(vk_ads, ya_ads)).groupBy(_channel("utm_medium").alias("_medium"))
+             .agg(F.sum("daily_spent").alias("total_cost")))
+    joined = credit.join(spend, credit["utm_medium"].eqNullSafe(spend["_medium"]), "full_outer")
+    out = joined.select(F.coalesce("utm_medium", "_medium").alias("utm_medium"), "total_cost",
+                        F.coalesce("leads_count", F.lit(0)).alias("leads_count"),
+                        F.coalesce("purchases_count", F.lit(0)).alias("purchases_count"), "revenue")
+    return out.withColumns({
+        "cpl": rounded_ratio("total_cost", "leads_count"),
+        "roi": rounded_ratio(F.col("revenue") - F.col("total_cost"), "total_cost", factor=100),
+    })
+
+
+CHANNEL_ROI_SQL = f"""
+WITH c AS (
+  SELECT lower(trim(utm_medium)) AS utm_medium, count(*) AS leads_count,
+         count(*) FILTER (WHERE status_id = 142) AS purchases_count,
+         sum(CASE WHEN status_id = 142 THEN amount END) AS revenue
+  FROM ({LOOKBACK_LAST_PAID_CLICK_SQL}) x WHERE visit_date IS NOT NULL GROUP BY 1),
+s AS (SELECT lower(trim(utm_medium)) AS utm_medium, sum(daily_spent) AS total_cost
+      FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) GROUP BY 1),
+j AS (
+  SELECT coalesce(c.utm_medium, s.utm_medium) AS utm_medium, s.total_cost,
+         coalesce(c.leads_count, 0) AS leads_count, coalesce(c.purchases_count, 0) AS purchases_count, c.revenue
+  FROM c FULL OUTER JOIN s ON c.utm_medium IS NOT DISTINCT FROM s.utm_medium)
+SELECT utm_medium, CAST(total_cost AS BIGINT) AS total_cost, leads_count, purchases_count,
+       CAST(revenue AS BIGINT) AS revenue, {ratio_sql('total_cost', 'leads_count')} AS cpl,
+       {ratio_sql('revenue - total_cost', 'total_cost', factor=100)} AS roi
+FROM j
+"""
+
+
 def _trailing(df: DataFrame, day: str, value: str, window_days: int) -> DataFrame:
     """Spread each daily value to the ``window_days`` days whose trailing window holds it."""
     return (df.withColumn("day", F.explode(F.sequence(F.col(day), F.date_add(F.col(day), window_days - 1))))
