@@ -120,6 +120,13 @@ def last_paid_click_mart(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def campaign_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every campaign performance row (day and UTM key, no top-k) and return it as published."""
+    target = run_dir(spark, "campaign_performance_mart") + "/table"
+    publish(reports.campaign_totals(*_four(spark, folder)), target)
+    return spark.read.parquet(target)
+
+
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the full last-paid-click table as CSV and return the files read back."""
     target = run_dir(spark, "report_csv_export") + "/csv"
