@@ -443,5 +443,9 @@ def daily_leads_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.daily_leads_forecast(t.read_sessions(spark, folder), t.read_leads(spark, folder))
 
 
+def leads_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return models.leads_forecast_backtest(t.read_sessions(spark, folder), t.read_leads(spark, folder))
+
+
 def visitor_channel_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.visitor_channel_clusters(t.read_sessions(spark, folder))

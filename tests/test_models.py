@@ -1,5 +1,6 @@
 """Models judged on held-out units: propensity by area under the ROC curve, deal
-amount against the median baseline, and shape checks of the forecast and segments."""
+amount against the median baseline, the forecast against a history-mean baseline on the
+last week, and shape checks of the forecast and segments."""
 
 from __future__ import annotations
 
@@ -86,3 +87,15 @@ def test_visitor_segments_cover_every_visitor_once(spark, sf001):
     assert got["segment"].nunique() <= 6
     sizes = got.groupby("segment").size()
     assert (got["segment_visitors"] == got["segment"].map(sizes)).all()
+
+
+def test_leads_forecast_beats_the_history_mean_on_the_last_week(spark, sf001):
+    got = jobs.leads_forecast_backtest(spark, sf001).toPandas()
+    assert list(got.columns) == ["medium", "days", "actual_leads", "forecast_leads", "mae", "baseline_mae"]
+    assert (got["days"] == 7).all() and got["medium"].is_unique
+    last_week = (t.read_leads(spark, sf001).dropDuplicates(["lead_id"]).where("created_at IS NOT NULL")
+                 .agg(F.max(F.to_date("created_at"))).first()[0])
+    recent = (t.read_leads(spark, sf001).dropDuplicates(["lead_id"])
+              .where(F.to_date("created_at") > F.date_sub(F.lit(last_week), 7)).count())
+    assert got["actual_leads"].sum() <= recent
+    assert (got["mae"] * got["days"]).sum() < (got["baseline_mae"] * got["days"]).sum()
