@@ -163,6 +163,10 @@ def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.spend_response_curve(*_four(spark, folder))
 
 
+def marginal_cost_per_lead(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.marginal_cost_per_lead(*_four(spark, folder))
+
+
 def campaign_daily_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.campaign_daily_rank(t.read_sessions(spark, folder), t.read_leads(spark, folder))
 

@@ -517,6 +517,43 @@ FROM p GROUP BY 1, 2, 3 HAVING count(*) >= 5 AND count(DISTINCT spend) >= 2
 """
 
 
+def marginal_cost_per_lead(sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame,
+                           ya_ads: DataFrame) -> DataFrame:
+    """What the next rouble buys per UTM key, from its fitted spend response curve.
+
+    For each key of :func:`spend_response_curve` (leads = a * spend^b), at its
+    mean daily spend over the days it had positive spend: predicted daily
+    leads a * s^b, average cost per lead s / (a * s^b), and marginal cost per
+    lead 1 / (a * b * s^(b - 1)), the spend one more lead takes there.  The
+    marginal cost is null when b <= 0 (more spend buys no more leads).  Budget
+    moves from keys with a high marginal cost to keys with a low one.
+    """
+    curves = spend_response_curve(sessions, leads, vk_ads, ya_ads)
+    daily = (stacked_ads(_ads(vk_ads, ya_ads)).groupBy("campaign_date", *UTM_KEY)
+             .agg(F.sum("daily_spent").alias("spend")).where(F.col("spend") > 0)
+             .groupBy(*UTM_KEY).agg(F.avg("spend").alias("mean_daily_spend")))
+    s, a, b = F.col("mean_daily_spend"), F.col("a"), F.col("b")
+    predicted = a * F.pow(s, b)
+    marginal = F.when(b > 0, F.lit(1.0) / (a * b * F.pow(s, b - F.lit(1.0))))
+    return (curves.join(daily, list(UTM_KEY))
+            .select(*UTM_KEY, "b", "mean_daily_spend", predicted.alias("predicted_daily_leads"),
+                    (s / predicted).alias("average_cpl"), marginal.alias("marginal_cpl")))
+
+
+MARGINAL_COST_PER_LEAD_SQL = f"""
+WITH c AS ({SPEND_RESPONSE_CURVE_SQL}),
+d AS (SELECT utm_source, utm_medium, utm_campaign, avg(spend) AS mean_daily_spend
+      FROM (SELECT campaign_date, utm_source, utm_medium, utm_campaign, sum(daily_spent) AS spend
+            FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) GROUP BY 1, 2, 3, 4)
+      WHERE spend > 0 GROUP BY 1, 2, 3)
+SELECT c.utm_source, c.utm_medium, c.utm_campaign, c.b, d.mean_daily_spend,
+       c.a * pow(d.mean_daily_spend, c.b) AS predicted_daily_leads,
+       d.mean_daily_spend / (c.a * pow(d.mean_daily_spend, c.b)) AS average_cpl,
+       CASE WHEN c.b > 0 THEN 1.0 / (c.a * c.b * pow(d.mean_daily_spend, c.b - 1.0)) END AS marginal_cpl
+FROM c JOIN d ON c.utm_source = d.utm_source AND c.utm_medium = d.utm_medium AND c.utm_campaign = d.utm_campaign
+"""
+
+
 # --------------------------------------------------------------------------
 # Ranked and running views over the last-paid-click table
 # --------------------------------------------------------------------------
