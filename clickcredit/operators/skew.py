@@ -2,13 +2,16 @@
 
 A single visitor id (a crawler, or the null id) can hold a large share of all
 visits.  A sort-merge join on ``visitor_id`` alone would send all of its rows
-to one task.  :func:`hot_keys` finds the ids that hold at least ``min_share`` of
-the rows; at most ``1 / min_share`` ids can pass, which bounds the broadcast
-table.  Each hot id gets a number of salt buckets that grows with its row
-count, so a bucket holds at most about ``rows_per_bucket`` rows however large
-the table.  :func:`salt` then spreads each hot id's rows over its buckets (by a
-hash of the row, so a retried task computes the same salt) while
-:func:`replicate` copies the few rows on the other side once per bucket.
+to one task.  :func:`hot_keys` finds the ids that hold at least ``min_rows``
+rows and at least ``min_share`` of all rows: the share keeps the list bounded
+(at most ``1 / min_share`` ids, a few megabytes to broadcast), while the
+absolute floor keeps ordinary visitors out of it on small tables.  Any id left
+unsalted therefore holds under ``max(min_rows, min_share * total)`` rows.  Each
+hot id gets a number of salt buckets that grows with its row count, so a bucket
+holds at most about ``rows_per_bucket`` rows however large the table.
+:func:`salt` then spreads each hot id's rows over its buckets (by a hash of the
+row, so a retried task computes the same salt) while :func:`replicate` copies
+the few rows on the other side once per bucket.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A key is hot when it holds at least this share of the rows (at most 100 keys).
-HOT_SHARE = 0.01
+#: A key is hot when it holds at least this share of the rows (at most 100,000 keys)...
+HOT_SHARE = 1e-5
+#: ...and at least this many rows.
+MIN_HOT_ROWS = 1_000
 #: Fewest salt buckets of a hot key.
 SALT_BUCKETS = 32
 #: Rows one salt bucket of a hot key should hold at most.
@@ -29,8 +34,9 @@ BUCKETS = "_buckets"
 
 
 def hot_keys(df: DataFrame, key: str = "visitor_id", min_share: float = HOT_SHARE,
-             rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Non-null keys holding at least ``min_share`` of the rows of ``df``, with their bucket counts.
+             rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int = SALT_BUCKETS,
+             min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Non-null keys holding at least ``min_rows`` rows and ``min_share`` of the rows of ``df``.
 
     Returns ``key`` and ``_buckets``: the larger of ``min_buckets`` and the
     key's rows divided by ``rows_per_bucket``.  The count per key is a partial
@@ -40,7 +46,8 @@ def hot_keys(df: DataFrame, key: str = "visitor_id", min_share: float = HOT_SHAR
     total = df.select(F.count(F.lit(1)).alias("n"))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     buckets = F.greatest(F.lit(min_buckets), F.ceil(F.col("_rows") / F.lit(rows_per_bucket))).cast("int")
-    return (counts.where(F.col("_rows") >= total.scalar() * F.lit(min_share))
+    floor = F.greatest(F.lit(float(min_rows)), total.scalar() * F.lit(min_share))
+    return (counts.where(F.col("_rows") >= floor)
             .select(key, buckets.alias(BUCKETS)))
 
 

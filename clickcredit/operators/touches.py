@@ -67,7 +67,7 @@ def following_leads(visits: DataFrame, leads: DataFrame, how: str = "left",
     Not an as-of join: all following leads match, with no lookback limit, and
     with ``how="left"`` a visit without one is kept once with null lead
     columns.  Null visitor ids or times never match.  ``hot`` names the visitor
-    ids to salt (``"auto"`` detects those holding 1% of ``visits`` or more);
+    ids to salt (``"auto"`` finds them with :func:`~clickcredit.operators.skew.hot_keys`);
     their visits are spread over many tasks and their few leads copied to each.
     With ``lookback_days`` a visit only matches leads created at most that
     many days after it.

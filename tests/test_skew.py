@@ -28,16 +28,16 @@ def _leads(spark):
 
 def test_bucket_count_grows_with_rows(spark):
     hot = {r["visitor_id"]: r["_buckets"] for r in
-           hot_keys(_visits(spark), min_share=0.5, rows_per_bucket=100, min_buckets=2).collect()}
+           hot_keys(_visits(spark), min_share=0.5, rows_per_bucket=100, min_buckets=2, min_rows=10).collect()}
     assert hot == {"hot": 11}
     small = {r["visitor_id"]: r["_buckets"] for r in
-             hot_keys(_visits(spark), min_share=0.5, rows_per_bucket=10_000, min_buckets=4).collect()}
+             hot_keys(_visits(spark), min_share=0.5, rows_per_bucket=10_000, min_buckets=4, min_rows=10).collect()}
     assert small == {"hot": 4}
 
 
 def test_salt_spreads_and_replicate_covers_every_bucket(spark):
     visits, leads = _visits(spark), _leads(spark)
-    hot = hot_keys(visits, min_share=0.5, rows_per_bucket=100, min_buckets=2)
+    hot = hot_keys(visits, min_share=0.5, rows_per_bucket=100, min_buckets=2, min_rows=10)
     salted = salt(visits, hot, "visitor_id").groupBy("visitor_id").agg(
         F.count_distinct(SALT).alias("used"), F.max(SALT).alias("top"))
     used = {r["visitor_id"]: (r["used"], r["top"]) for r in salted.collect()}
@@ -50,7 +50,7 @@ def test_salt_spreads_and_replicate_covers_every_bucket(spark):
 
 def test_salted_join_equals_plain_join(spark):
     visits, leads = _visits(spark), _leads(spark)
-    hot = hot_keys(visits, min_share=0.5, rows_per_bucket=100, min_buckets=2)
+    hot = hot_keys(visits, min_share=0.5, rows_per_bucket=100, min_buckets=2, min_rows=10)
     salted = following_leads(visits, leads, "left", hot=hot)
     plain = following_leads(visits, leads, "left", hot=None)
     assert salted.count() == plain.count()
