@@ -21,12 +21,19 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", app: str = "clickcredit",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    ``shuffle_partitions`` defaults to 8 for a local master; on a cluster the
+    cluster's own setting stays, as the right number depends on its size.
+    """
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**SESSION_DEFAULTS,
-                       "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                       **(extra or {})}.items():
+    settings = dict(SESSION_DEFAULTS)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in {**settings, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -36,16 +43,16 @@ def build_session(master: str = "local[*]", app: str = "clickcredit",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the setting
-    is missing (a bare local session) a folder below the session's warehouse is
-    chosen and registered as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``.  A local session without
+    that setting uses a folder below its warehouse; on a cluster the setting is
+    required, since no folder of one machine is visible to the others.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_clickcredit"
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc = spark.sparkContext
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_clickcredit"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
