@@ -23,6 +23,9 @@ GRAM = 40
 #: Bytes looked at together; longer texts take several passes, so that memory is bounded.
 CHUNK = 1 << 18
 
+#: Different surroundings of one anchor that a task compares; of more, each string is counted on its own.
+GROUP_ROWS = 4096
+
 BASE = 0x9E3779B97F4A7C15
 MIX = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
 
@@ -97,7 +100,7 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Where strings of ``length`` bytes that start more than once in ``texts(key, text)`` begin.
+    """Where strings of ``length`` bytes that start more than once in ``texts(key, text, ...)`` begin.
 
     Returns runs ``(key, first, last)`` of starts; they may touch or overlap.
     """
@@ -112,7 +115,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                          [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()])
 
     # First pass: runs whose anchor is found nowhere else hold no repeated string.
-    runs = stored(texts.mapInArrow(anchored, "key long, first int, last int, gram long, whole long"), "repeats-anchors")
+    runs = texts.select("key", "text").mapInArrow(anchored, "key long, first int, last int, gram long, whole long")
     shared = runs.groupBy("gram").count().where("count > 1").select("gram")
     runs = stored(runs.join(shared, "gram"), "repeats-shared")
 
@@ -121,34 +124,80 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     equal = runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", "first", "last")
 
     # Last pass: one run of each kind is compared string by string, where an anchor has several kinds.
-    several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    partly = kinds.join(several, "gram").select("gram", "one.*").groupBy("key").agg(F.collect_list(F.struct("gram", "first", "last")).alias("runs"))
+    several = (kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+               .select("gram", (F.col("kinds") > GROUP_ROWS).alias("crowded")))
+    partly = (kinds.join(several, "gram").select("gram", "crowded", "one.*")
+              .groupBy("key").agg(F.collect_list(F.struct("gram", "crowded", "first", "last")).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, types = ["key", "start", "gram", "string"], [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], []]
-            for key, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                data = _bytes(text)
-                found = sorted((r["first"], r["last"], r["gram"]) for r in found.as_py())
-                rolling, base = None, 0
-                for first, last, gram in found:
-                    if rolling is None or last - base >= CHUNK:
-                        base = first
-                        rolling = Rolling(data[base:base + CHUNK + length - 1])
-                    starts = np.arange(first, last + 1)
-                    for column, values in zip(columns, (np.full(len(starts), key), starts, np.full(len(starts), gram),
-                                                        rolling.hashes(starts - base, starts - base + length))):
-                        column.append(values)
-                if sum(map(len, columns[0])) > 500_000:
-                    yield _batch(names, columns, types)
-                    columns = [[], [], [], []]
-            yield _batch(names, columns, types)
-
-    strings = stored(texts.join(partly, "key").mapInArrow(cut, "key long, start int, gram long, string long"), "repeats-strings")
+            rows = [(r["gram"], r["crowded"], key, r["first"], data[r["first"]:r["last"] + length].tobytes())
+                    for key, data, found in zip(batch.column("key").to_pylist(), map(_bytes, batch.column("text")), batch.column("runs"))
+                    for r in found.as_py()]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
+                pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()))], ["gram", "crowded", "key", "first", "piece"])
+
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of repeated strings among the pieces with one anchor, which follow each other."""
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            grams = batch.column(0).to_numpy()
+            whole = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
+            if held and len(grams) and held[-1].column(0)[-1].as_py() != grams[0]:
+                yield _repeated(held, length)
+                held = []
+            if whole:
+                yield _repeated([*held, batch.slice(0, whole)], length)
+                held = []
+            held.append(batch.slice(whole))
+        yield _repeated(held, length)
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, start, string = _strings([batch], length)
+            yield _batch(["key", "start", "gram", "string"],
+                         [[batch.column(2).to_numpy()[row]], [start], [batch.column(0).to_numpy()[row]], [string]],
+                         [pa.int64(), pa.int32(), pa.int64(), pa.int64()])
+
+    pieces = texts.join(partly, "key").mapInArrow(cut, "gram long, crowded boolean, key long, first int, piece binary")
+    few = (pieces.where("not crowded").repartition("gram").sortWithinPartitions("gram")
+           .mapInArrow(together, "key long, first int, last int"))
+    # Pieces of very common anchors don't fit into one task; their strings are counted one by one.
+    strings = pieces.where("crowded").mapInArrow(spelled, "key long, start int, gram long, string long")
     again = strings.groupBy("gram", "string").count().where("count > 1").select("gram", "string")
-    single = strings.join(again, ["gram", "string"]).select("key", F.col("start").alias("first"), F.col("start").alias("last"))
-    return equal.union(single)
+    many = strings.join(again, ["gram", "string"]).select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+    return equal.union(few).union(many)
+
+
+def _strings(batches: list[pa.RecordBatch], length: int) -> tuple[np.ndarray, ...]:
+    """All strings in pieces (gram, crowded, key, first, piece): number of the piece, start and hash."""
+    rows, starts, strings = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    number = 0
+    for batch in batches:
+        for first, piece in zip(batch.column(3).to_pylist(), batch.column(4)):
+            data = _bytes(piece)
+            at = np.arange(len(data) - length + 1)
+            rows.append(np.full(len(at), number))
+            starts.append(first + at)
+            strings.append(Rolling(data).hashes(at, at + length))
+            number += 1
+    return np.concatenate(rows), np.concatenate(starts), np.concatenate(strings)
+
+
+def _repeated(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
+    """Runs of starts whose strings occur more than once, with the same anchor."""
+    row, start, string = _strings(batches, length)
+    keys = np.concatenate([np.zeros(0, np.int64), *(b.column(2).to_numpy() for b in batches)])
+    grams = np.concatenate([np.zeros(0, np.int64), *(b.column(0).to_numpy() for b in batches)])
+    order = np.lexsort((string, grams[row]))
+    same = (np.diff(string[order]) == 0) & (np.diff(grams[row][order]) == 0)
+    again = np.zeros(len(row) + 2, bool)
+    again[order[:-1][same] + 1] = again[order[1:][same] + 1] = True
+    edge = np.concatenate([[True], np.diff(row) != 0, [True]]) if len(row) else np.ones(1, bool)
+    first = np.flatnonzero(again[1:-1] & (~again[:-2] | edge[:len(row)]))
+    last = np.flatnonzero(again[1:-1] & (~again[2:] | edge[1:]))
+    return _batch(["key", "first", "last"], [[keys[row[first]]], [start[first]], [start[last]]], [pa.int64(), pa.int32(), pa.int32()])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -163,14 +212,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM} bytes")
-    texts = docs.select("doc_id", _key().alias("key"), "text")
-    spans = (repeated_spans(texts.select("key", "text"), length)
+    texts = docs.select(F.col("doc_id").cast("long"), _key().alias("key"), "text")
+    # Both joins with the texts move the same columns, so that the texts are shuffled once.
+    spans = (repeated_spans(texts, length)
              .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column(1), batch.column(2)):
+            for text, found in zip(batch.column("text"), batch.column("spans")):
                 data = _bytes(text)
                 edges = np.zeros(len(data) + 1, np.int32)
                 if found.is_valid:
@@ -180,10 +230,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 rows.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)),
                              data[~gone].tobytes()))
             counts = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array([r[3] for r in rows], pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *counts, pa.array([r[3] for r in rows], pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(spans, "key", "left").select("doc_id", "text", "spans")
+    return (texts.join(spans, "key", "left")
             .mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
