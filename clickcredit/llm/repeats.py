@@ -116,11 +116,13 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     # First pass: runs whose anchor is found nowhere else hold no repeated string.
     runs = texts.select("key", "text").mapInArrow(anchored, "key long, first int, last int, gram long, whole long")
-    shared = runs.groupBy("gram").count().where("count > 1").select("gram")
+    # Counts are stored before they are joined, so that a join can split an anchor or a run that is very common.
+    shared = stored(runs.groupBy("gram").count().where("count > 1").select("gram"), "repeats-grams")
     runs = stored(runs.join(shared, "gram"), "repeats-shared")
 
     # Second pass: runs that are equal as a whole are repeated as a whole.
-    kinds = runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
+    kinds = stored(runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one")),
+                   "repeats-kinds")
     equal = runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", "first", "last")
 
     # Last pass: one run of each kind is compared string by string, where an anchor has several kinds.
