@@ -14,7 +14,7 @@ PASSAGES = rf"[^.!?]{{1,{PASSAGE}}}[.!?]*|[.!?]+"
 
 #: Rows that a stretch of neighbouring ids should hold, and the most stretches there may be.
 STRETCH_ROWS = 1024
-STRETCHES = 1_000_000
+STRETCHES = 200_000
 
 
 def tree(text: str | Column) -> Column:
@@ -69,7 +69,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     heads = placed.groupBy("stretch").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("stretch")
     above = F.coalesce(F.lead("stretch").over(order), F.first("stretch").over(order))
-    guests = docs.join(heads.select("doc_id", above.alias("stretch")), "doc_id").select("doc_id", "text", "stretch")
+    guests = docs.join(F.broadcast(heads.select("doc_id", above.alias("stretch"))), "doc_id").select("doc_id", "text", "stretch")
     hashed = (placed.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
               .repartition("stretch").withColumn("tree", tree("text")))
     following = Window.partitionBy("stretch").orderBy("guest", F.desc("doc_id"))
