@@ -105,12 +105,12 @@ def mix(docs: DataFrame, weights: dict[str, float], source: str = "source", posi
     of ``BLOCK_ROWS``.  When a source is used up, the others go on in proportion.  Sources that ``weights``
     doesn't name, null among them, are pooled under ``REST``, with the smallest weight unless
     it is given.  Positions grow from 0 with gaps where a source's last block isn't full.  No
-    weights and no rows are fine.  Other columns are kept.
+    weights and no rows are fine.  Other columns are kept; one named ``position`` is replaced.
 
     Sources are numbered in buckets of about ``BUCKET_ROWS`` rows, so a source may hold most of the
     corpus; the driver sees a count for each named source.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != position]
     names = list(weights)
     weights = {REST: min(weights.values(), default=1.0)} | weights
     name = F.when(F.col(source).isin(names), F.col(source)).otherwise(REST) if names else F.lit(REST)

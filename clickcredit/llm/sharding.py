@@ -114,7 +114,7 @@ def balanced_ring(docs: DataFrame, shards: int) -> Ring:
 
 
 def assign(docs: DataFrame, ring: Ring) -> DataFrame:
-    """``docs`` with the column ``shard``; rows stay where they are and in their order."""
+    """``docs`` with the column ``shard``, new or replaced; rows stay where they are and in their order."""
     shards = F.array(*[F.lit(int(s)) for s in ring.shards])
     return docs.withColumn("shard", shards[ring.stretch(ring_key(docs))])
 
@@ -122,6 +122,8 @@ def assign(docs: DataFrame, ring: Ring) -> DataFrame:
 def with_slots(docs: DataFrame, ring: Ring) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, a row's number in its shard, without gaps from 0.
 
+    Columns of these names are replaced.
+
     Rows are numbered within their stretch of the ring, of which a shard has hundreds, and
     stretches by their order, so no task orders a whole shard.
     """
@@ -135,7 +137,8 @@ def with_slots(docs: DataFrame, ring: Ring) -> DataFrame:
         starts[i] = used.get(shard, 0)
         used[shard] = int(starts[i]) + size
     table = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"_stretch": np.arange(len(sizes), dtype=np.int32), "shard": ring.shards.astype(np.int32), "_start": starts}))
+        pd.DataFrame({"_stretch": np.arange(len(sizes), dtype=np.int32), "_shard": ring.shards.astype(np.int32), "_start": starts}))
     inside = Window.partitionBy("_stretch").orderBy("_key", "doc_id")
     return (keyed.withColumn("_rank", F.row_number().over(inside)).join(F.broadcast(table), "_stretch")
-            .withColumn("slot", F.col("_start") + F.col("_rank") - 1).select(*docs.columns, "shard", "slot"))
+            .select(*[c for c in docs.columns if c not in ("shard", "slot")], F.col("_shard").alias("shard"),
+                    (F.col("_start") + F.col("_rank") - 1).alias("slot")))

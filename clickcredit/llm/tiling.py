@@ -129,5 +129,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without a doc_id stay."""
-    return docs.join(contaminated(docs, benchmark, threshold).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item; null texts stay.
+
+    Rows are judged where they are read, so no text is shuffled.
+    """
+    kept = docs
+    for block in blocks(benchmark):
+        def judged(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                shares = (max(block.coverage(text.as_py() or "").values(), default=0) for text in batch.column("text"))
+                yield batch.filter(pa.array([share < threshold for share in shares], pa.bool_()))
+
+        kept = kept.mapInArrow(judged, docs.schema)
+    return kept

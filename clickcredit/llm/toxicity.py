@@ -130,8 +130,21 @@ def _word_counts(seen: tuple[Counter, Counter]) -> pa.RecordBatch:
                                        pa.array([seen[0][w] for w in words], pa.int64())], ["word", "t", "n"])
 
 
+def _phrases(text: str, terms: list[tuple[str, int]]) -> set[str]:
+    """Entries together with the word before and with the word after them."""
+    found = set()
+    for term, at in terms:
+        before = re.search(r"([^\W\d_]+) $", text[max(0, at - 30):at])
+        after = re.match(r" ([^\W\d_]+)", text[at + len(term):at + len(term) + 30])
+        found |= {f"{before[1]} {term}"} if before else set()
+        found |= {f"{term} {after[1]}"} if after else set()
+    return found
+
+
 def _calibrated(lexicon: Lexicon, texts: DataFrame) -> Lexicon:
     """Adds harmless phrases seen in the texts, then fits the score's coefficients by logistic regression."""
+    schema = pa.schema([("toxic", pa.int32()), ("weight", pa.float64()), ("density", pa.float64()), ("phrases", pa.list_(pa.string()))])
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
@@ -139,27 +152,20 @@ def _calibrated(lexicon: Lexicon, texts: DataFrame) -> Lexicon:
             for text, label in zip(batch.column(0), batch.column(1)):
                 folded = fold(text.as_py())
                 terms = hits(folded, automaton, lexicon)
-                phrases = set()
-                for term, at in terms:
-                    before = re.search(r"([^\W\d_]+) $", folded[max(0, at - 30):at])
-                    after = re.match(r" ([^\W\d_]+)", folded[at + len(term):at + len(term) + 30])
-                    phrases |= {f"{before[1]} {term}"} if before else set()
-                    phrases |= {f"{term} {after[1]}"} if after else set()
-                rows.append((label.as_py(), *evidence(terms, lexicon, len(folded)), sorted(phrases)[:200]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.float64(), pa.float64(), pa.list_(pa.string())))],
-                ["toxic", "weight", "density", "phrases"]) if rows else pa.RecordBatch.from_pylist([], pa.schema(
-                    [("toxic", pa.int32()), ("weight", pa.float64()), ("density", pa.float64()), ("phrases", pa.list_(pa.string()))]))
+                weight, density = evidence(terms, lexicon, len(folded))
+                rows.append({"toxic": label.as_py(), "weight": weight, "density": density, "phrases": sorted(_phrases(folded, terms))})
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     rows = texts.mapInArrow(found, "toxic int, weight double, density double, phrases array<string>").collect()
     used: tuple[Counter, Counter] = Counter(), Counter()
     for r in rows:
         used[r["toxic"] == 1].update(r["phrases"])
     safe = {p for p, n in used[0].items() if n >= 5 and not used[1][p]}
-    x = np.array([[1.0, r["weight"], r["density"]] for r in rows if not safe.intersection(r["phrases"])])
-    y = np.array([float(r["toxic"] == 1) for r in rows if not safe.intersection(r["phrases"])])
-    beta = np.array([-2.0, 1.0, 0.5])
-    for _ in range(50):
+    rows = [r for r in rows if not safe.intersection(r["phrases"])]
+    x = np.array([[1.0, r["weight"], r["density"]] for r in rows]).reshape(-1, 3)
+    y = np.array([float(r["toxic"] == 1) for r in rows])
+    beta = np.array(lexicon.coefficients)
+    for _ in range(50 * (len(rows) > 0)):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (p - y) + 0.1 * beta
         beta -= np.linalg.solve((x * (p * (1 - p) + 1e-4)[:, None]).T @ x + 0.1 * np.eye(3), slope)
