@@ -41,18 +41,18 @@ def _small_result(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def last_paid_click(spark: SparkSession, folder: str) -> DataFrame:
+def last_paid_click(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Top 10 last-paid-click rows, also exported as CSV."""
-    out = _small_result(reports.last_paid_click(t.read_sessions(spark, folder), t.read_leads(spark, folder)))
-    write_csv_report(out, run_dir(spark, "last_paid_click") + "/csv")
-    return out
+    result = _small_result(reports.last_paid_click(t.read_sessions(spark, folder), t.read_leads(spark, folder)))
+    write_csv_report(result, (out or run_dir(spark, "last_paid_click")) + "/csv")
+    return result
 
 
-def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_performance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Top 15 campaign performance rows, also exported as CSV."""
-    out = _small_result(reports.campaign_performance(*_four(spark, folder)))
-    write_csv_report(out, run_dir(spark, "campaign_performance") + "/csv")
-    return out
+    result = _small_result(reports.campaign_performance(*_four(spark, folder)))
+    write_csv_report(result, (out or run_dir(spark, "campaign_performance")) + "/csv")
+    return result
 
 
 def daily_channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,23 +113,23 @@ def first_touch_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.first_touch_sessions(t.read_sessions(spark, folder))
 
 
-def last_paid_click_mart(spark: SparkSession, folder: str) -> DataFrame:
+def last_paid_click_mart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the full last-paid-click table and return it as published."""
-    target = run_dir(spark, "last_paid_click_mart") + "/table"
+    target = (out or run_dir(spark, "last_paid_click_mart")) + "/table"
     publish(analytics.last_paid_click_mart(t.read_sessions(spark, folder), t.read_leads(spark, folder)), target)
     return spark.read.parquet(target)
 
 
-def campaign_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_performance_mart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish every campaign performance row (day and UTM key, no top-k) and return it as published."""
-    target = run_dir(spark, "campaign_performance_mart") + "/table"
+    target = (out or run_dir(spark, "campaign_performance_mart")) + "/table"
     publish(reports.campaign_totals(*_four(spark, folder)), target)
     return spark.read.parquet(target)
 
 
-def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def report_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the full last-paid-click table as CSV and return the files read back."""
-    target = run_dir(spark, "report_csv_export") + "/csv"
+    target = (out or run_dir(spark, "report_csv_export")) + "/csv"
     write_csv_report(analytics.last_paid_click_mart(t.read_sessions(spark, folder), t.read_leads(spark, folder)),
                      target)
     return read_csv_report(spark, target, LAST_PAID_CLICK_SCHEMA)
@@ -304,31 +304,31 @@ def shapley_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- ingestion and the CRM feed ---------------------------------------------------
 
-def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "ingest_sessions")
+def ingest_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "ingest_sessions")
     return ingest.ingest_sessions(spark, t.table_path(folder, "sessions"), out + "/table", out + "/quarantine")
 
 
-def ingest_leads(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "ingest_leads")
+def ingest_leads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "ingest_leads")
     return ingest.ingest_leads(spark, t.table_path(folder, "leads"), out + "/table", out + "/quarantine")
 
 
-def ingest_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "ingest_ad_spend")
+def ingest_ad_spend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "ingest_ad_spend")
     return ingest.ingest_ad_spend(spark, t.table_path(folder, "vk_ads"), t.table_path(folder, "ya_ads"),
                                   out + "/table", out + "/quarantine")
 
 
-def sessions_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "sessions_incremental_load")
+def sessions_incremental_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "sessions_incremental_load")
     return ingest.sessions_incremental_load(spark, t.read_sessions(spark, folder), out + "/table",
                                             out + "/quarantine", out + "/ledger")
 
 
-def lead_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def lead_status_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into a stored leads table and return the merged table."""
-    out = run_dir(spark, "lead_status_upsert")
+    out = out or run_dir(spark, "lead_status_upsert")
     stored = ingest.ingest_leads(spark, t.table_path(folder, "leads"), out + "/leads", out + "/quarantine")
     merged, unknown = crm.apply_lead_updates(crm.as_stored(stored), t.read_lead_updates(spark, folder))
     publish(unknown, out + "/unknown_events")
@@ -336,14 +336,25 @@ def lead_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out + "/leads_current").select(*crm.UPSERT_COLUMNS)
 
 
-def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "lead_status_history") + "/history"
-    publish(crm.lead_status_history(t.read_lead_updates(spark, folder)), out)
-    return spark.read.parquet(out).select(*crm.HISTORY_COLUMNS)
+def lead_status_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the status history, or bring the one stored in ``out`` up to date with new events."""
+    out = out or run_dir(spark, "lead_status_history")
+    history, log = out + "/history", out + "/events"
+    events = crm.distinct_events(t.read_lead_updates(spark, folder))
+    if exists(spark, history) and exists(spark, log):
+        # The log is published last: after a stop between the two, its missing events are applied again.
+        known = spark.read.parquet(log)
+        new = events.join(known, "update_id", "left_anti").select(*known.columns)
+        publish(crm.extend_status_history(spark.read.parquet(history), known, new), history)
+        publish(known.unionByName(new), log)
+    else:
+        publish(crm.lead_status_history(events), history)
+        publish(events, log)
+    return spark.read.parquet(history).select(*crm.HISTORY_COLUMNS)
 
 
-def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.nightly_refresh(spark, folder, run_dir(spark, "nightly_refresh"))
+def nightly_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return refresh.nightly_refresh(spark, folder, out or run_dir(spark, "nightly_refresh"))
 
 
 # --- streaming ------------------------------------------------------------------
@@ -352,36 +363,36 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return runner.read_stream(spark, t.stream_path(folder, name), t.SCHEMAS[name])
 
 
-def streaming_sessions_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_sessions_dedup")
+def streaming_sessions_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_sessions_dedup")
     visits.dedup_sessions_stream(_stream(spark, folder, "sessions"), out + "/table", out + "/quarantine",
                                  out + "/checkpoint")
     return ingest.read_clean_sessions(spark, out + "/table")
 
 
-def streaming_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_daily_visitors")
+def streaming_daily_visitors(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_daily_visitors")
     visits.daily_visitors_stream(_stream(spark, folder, "sessions"), out + "/parts", out + "/result",
                                  out + "/checkpoint")
     return spark.read.parquet(out + "/result").select("visit_day", "utm_medium", "visits", "visitors")
 
 
-def streaming_spend_totals(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_spend_totals")
+def streaming_spend_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_spend_totals")
     stream_crm.spend_totals_stream(_stream(spark, folder, "vk_ads"), _stream(spark, folder, "ya_ads"),
                                    out + "/parts", out + "/checkpoint")
     return stream_crm.spend_totals(spark, out + "/parts")
 
 
-def streaming_lead_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_lead_attribution")
+def streaming_lead_attribution(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_lead_attribution")
     stream_crm.lead_attribution_stream(_stream(spark, folder, "sessions"), _stream(spark, folder, "leads"),
                                        out + "/store", out + "/result", out + "/checkpoint")
     return stream_crm.read_lead_attribution(spark, out + "/result")
 
 
-def streaming_lead_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_lead_status_upsert")
+def streaming_lead_status_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_lead_status_upsert")
     table = out + "/leads"
     if not exists(spark, table):
         stream_crm.seed_leads_table(t.read_leads(spark, folder), table)
@@ -390,21 +401,21 @@ def streaming_lead_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stream_crm.read_leads_table(spark, table)
 
 
-def streaming_visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_visit_sessions")
+def streaming_visit_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_visit_sessions")
     visits.visit_sessions_stream(_stream(spark, folder, "sessions"), out + "/store", out + "/result",
                                  out + "/checkpoint")
     return visits.read_browsing_sessions(spark, out + "/result")
 
 
-def streaming_bot_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_bot_alerts")
+def streaming_bot_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_bot_alerts")
     visits.bot_alerts_stream(_stream(spark, folder, "sessions"), out + "/parts", out + "/alerts", out + "/checkpoint")
     return visits.bot_alert_totals(spark, out + "/parts")
 
 
-def streaming_windowed_visits(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "streaming_windowed_visits")
+def streaming_windowed_visits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "streaming_windowed_visits")
     visits.windowed_visits_stream(_stream(spark, folder, "sessions"), out + "/table", out + "/checkpoint")
     return spark.read.parquet(out + "/table")
 

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.functions.expressions import (PAID_MEDIA, SESSION_KEY, UTM_KEY, asc_last,
-                                               epoch_micros, first_by_order, reason_or_status,
-                                               rounded_ratio, status_won, week_start, whole_days)
+from clickcredit.functions.expressions import (PAID_MEDIA, SESSION_KEY, UTM_KEY, epoch_micros,
+                                               reason_or_status, rounded_ratio, status_won, week_start,
+                                               whole_days)
 from clickcredit.operators.spend import daily_spend_by_network, stacked_ads
-from clickcredit.operators.touches import (earliest_session, following_leads, latest_paid_instant,
-                                           paid_sessions)
+from clickcredit.operators.timeline import last_visit_before
+from clickcredit.operators.touches import earliest_session, latest_paid_instant, paid_sessions
 from clickcredit.plans import reports
 from clickcredit.plans.sqlsnippets import PAID_LIST_SQL, day_text_sql, ratio_sql, whole_days_sql
 
@@ -202,17 +202,14 @@ def lookback_last_paid_click(sessions: DataFrame, leads: DataFrame, days: int =
     Candidates are sessions of the same visitor with an exactly paid medium and
     ``created_at - days <= visit_date <= created_at``; the latest wins, ties by
     source, medium, campaign, nulls last.  Leads without one keep null visit
-    columns.  Busy visitors are salted across tasks and the pick per lead is a
-    map-side combined aggregate.
+    columns.  The latest paid click before a lead is carried along the visitor's
+    timeline, so clicks are never paired with every later lead.
     """
     lead_rows = distinct_leads(leads).select("lead_id", "visitor_id", "created_at", "amount", "status_id")
     paid = paid_sessions(sessions, media).select("visitor_id", "visit_date", *SESSION_KEY)
-    pairs = following_leads(paid, lead_rows.select("visitor_id", "lead_id", "created_at"), "inner",
-                            lookback_days=days)
-    order = [(epoch_micros("visit_date"), "desc", "last"), *asc_last(*SESSION_KEY)]
-    picked = (pairs.groupBy("lead_id")
-              .agg(first_by_order(order, ("visit_date",) + SESSION_KEY).alias("_v"))
-              .select("lead_id", "_v.*"))
+    picked = (last_visit_before(paid, lead_rows.select("visitor_id", "lead_id", "created_at"))
+              .where(F.col("visit_date") >= F.col("created_at") - F.make_dt_interval(F.lit(days)))
+              .select("lead_id", "visit_date", *SESSION_KEY))
     return (lead_rows.join(picked, "lead_id", "left")
             .select("lead_id", "visitor_id", "created_at", "visit_date", F.col("source").alias("utm_source"),
                     F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"),

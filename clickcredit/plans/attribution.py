@@ -3,24 +3,24 @@ position based, assisted conversions, conversion paths, Markov removal effects a
 Shapley credit.
 
 A lead's touches are the distinct visits of its visitor at or before the lead's
-creation.  Visit-lead pairs come from the salted visitor join, and every
-per-lead step is an aggregate, so a lead of a busy visitor is reduced map-side
-rather than handled in a single task.
+creation.  Credit comes from running totals along each visitor's timeline
+(:mod:`clickcredit.operators.timeline`), so visits are never paired with every
+later lead.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcredit.functions.expressions import (SESSION_KEY, asc_last, days_between, epoch_micros,
-                                               first_by_order, order_fields, status_won)
+from clickcredit.functions.expressions import SESSION_KEY, asc_last, days_between, order_fields, status_won
 from clickcredit.operators.sequence import time_buckets, with_previous
 from clickcredit.operators.skew import hot_keys
+from clickcredit.operators.timeline import last_visit_before, later_leads, running, timeline
 from clickcredit.operators.touches import following_leads
-from clickcredit.plans.analytics import distinct_leads, lookback_last_paid_click
+from clickcredit.plans.analytics import distinct_leads, first_visits, lookback_last_paid_click
 
 TOUCH_ORDER = ("visit_date", "source", "medium", "campaign", "content", "landing_page")
 NO_MEDIUM = "(none)"
@@ -52,11 +52,6 @@ def busy_visitors(sessions: DataFrame) -> DataFrame:
     return hot_keys(sessions.select("visitor_id"))
 
 
-def lead_touches(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Every (touch, lead) pair: a distinct visit at or before a lead of the same visitor."""
-    return following_leads(touches(sessions), attributable_leads(leads), "inner", hot=busy_visitors(sessions))
-
-
 def _credit_by_key(picked: DataFrame) -> DataFrame:
     won = status_won()
     return (picked.groupBy(*_key_out())
@@ -64,96 +59,95 @@ def _credit_by_key(picked: DataFrame) -> DataFrame:
                  F.sum("amount").alias("revenue")))
 
 
-def _pick_per_lead(pairs: DataFrame, order) -> DataFrame:
-    return (pairs.groupBy("lead_id", "amount", "status_id")
-            .agg(first_by_order(order, SESSION_KEY).alias("_t")).select("lead_id", "amount", "status_id", "_t.*"))
-
-
 def first_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each lead wholly to its earliest touch; leads, purchases and revenue per UTM key."""
-    return _credit_by_key(_pick_per_lead(lead_touches(sessions, leads), asc_last("visit_date", *SESSION_KEY)))
+    """Each lead wholly to its earliest touch; leads, purchases and revenue per UTM key.
+
+    That is the visitor's first visit, if it isn't later than the lead.
+    """
+    return _credit_by_key(first_visits(sessions).join(attributable_leads(leads), "visitor_id")
+                          .where(F.col("visit_date") <= F.col("created_at")))
 
 
 def last_non_direct_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Each lead to its latest touch with a medium, or its latest touch when none has one."""
-    order = [(F.col("medium").isNull(), "asc", "last"), (epoch_micros("visit_date"), "desc", "last"),
-             *asc_last(*SESSION_KEY)]
-    return _credit_by_key(_pick_per_lead(lead_touches(sessions, leads), order))
+    return _credit_by_key(last_visit_before(sessions, attributable_leads(leads), preferred=F.col("medium").isNotNull()))
+
 
+def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Timelines of touches and leads, with ``n``, the number of touches so far."""
+    rows = timeline(touches(sessions), attributable_leads(leads).withColumn("amount", F.coalesce("amount", F.lit(0))))
+    return running(rows, {"n": (~F.col("is_lead")).cast("int")}, ties=TOUCH_ORDER[1:])
 
-def _split_credit(per_key: DataFrame, weight: str) -> DataFrame:
-    return (per_key.groupBy(*_key_out())
-            .agg(F.sum(weight).alias("credited_leads"),
-                 F.sum(F.col(weight) * F.coalesce(F.col("amount"), F.lit(0))).alias("credited_revenue")))
 
+def _credited(rows: DataFrame, weight: Column, revenue: Column) -> DataFrame:
+    """Sums of what touches with a later lead are credited with, per UTM key."""
+    return (rows.where(~F.col("is_lead") & (F.col("later") > 0)).groupBy(*_key_out())
+            .agg(F.sum(weight).alias("credited_leads"), F.sum(revenue).alias("credited_revenue")))
 
-def _per_lead() -> Window:
-    """A lead's rows of a per-(lead, UTM key) aggregate: at most one per distinct key it touched."""
-    return Window.partitionBy("lead_id")
+
+def _lead_share(share: Column) -> dict[str, Column]:
+    """What the leads after a touch add up to: their number, a share of each, and that share of each amount."""
+    share = F.when(F.col("is_lead") & (F.col("n") > 0), share)
+    return {"later": F.col("is_lead").cast("int"), "share": share, "money": share * F.col("amount")}
 
 
 def linear_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Each lead split equally over its touches; credited leads and revenue per UTM key.
 
-    Touches are first counted per lead and UTM key (a partial aggregate, so a
-    busy visitor's pairs shrink map-side); the lead's total then comes from a
-    window over those few rows per lead, without a second pass over the pairs.
+    A lead after n touches gives each of them 1/n, so a touch gets the sum of that share over
+    all later leads.
     """
-    pairs = lead_touches(sessions, leads)
-    per_key = pairs.groupBy("lead_id", "amount", *SESSION_KEY).agg(F.count(F.lit(1)).alias("_c"))
-    return _split_credit(per_key.withColumn("_w", F.col("_c") / F.sum("_c").over(_per_lead())), "_w")
+    rows = running(_journeys(sessions, leads), _lead_share(1 / F.col("n")), backwards=True)
+    return _credited(rows, F.col("share"), F.col("money"))
 
 
 def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
-    """Each lead split over its touches with weights halving every ``half_life_days`` before it."""
-    pairs = lead_touches(sessions, leads).withColumn(
-        "_raw", F.pow(F.lit(2.0), -days_between("visit_date", "created_at") / F.lit(half_life_days)))
-    per_key = pairs.groupBy("lead_id", "amount", *SESSION_KEY).agg(F.sum("_raw").alias("_s"))
-    return _split_credit(per_key.withColumn("_w", F.col("_s") / F.sum("_s").over(_per_lead())), "_w")
+    """Each lead split over its touches with weights halving every ``half_life_days`` before it.
+
+    Weights are taken against the first visit of all, not against each lead: that scales all
+    weights of a lead alike, so their shares stay the same.
+    """
+    rows = _journeys(sessions, leads)
+    start = sessions.agg(F.min("visit_date").alias("start")).scalar()
+    grown = F.pow(F.lit(2.0), days_between(start, "at") / F.lit(half_life_days))
+    rows = running(rows.withColumn("_grown", grown), {"_sum": F.when(~F.col("is_lead"), F.col("_grown"))})
+    rows = running(rows, _lead_share(1 / F.nullif(F.col("_sum"), F.lit(0.0))), backwards=True)
+    return _credited(rows, F.col("share") * F.col("_grown"), F.col("money") * F.col("_grown"))
 
 
 def position_based_attribution(sessions: DataFrame, leads: DataFrame, ends: float = 0.4) -> DataFrame:
     """40% of each lead to its first and last touches and 20% spread over the touches between.
 
-    One touch takes 1 and two touches 0.5 each.  Each (lead, UTM key) row
-    carries its count and its earliest and latest touch; the lead's count,
-    first and last touch then come from a window over those rows, so the
-    pairs are aggregated once and no per-visit window is needed.
+    One touch takes 1 and two touches 0.5 each.  The visitor's first touch is first for all later
+    leads.  Another touch is last for the leads before the next touch, whose number of touches
+    equals its own, and a middle one for all leads after those.
     """
-    pairs = lead_touches(sessions, leads)
-    order = asc_last(*TOUCH_ORDER)
-    per_key = pairs.groupBy("lead_id", "amount", *SESSION_KEY).agg(
-        F.count(F.lit(1)).alias("_c"), _ordered(F.min, order).alias("_lo"), _ordered(F.max, order).alias("_hi"))
-    lead = _per_lead()
-    rows = (per_key.withColumn("_n", F.sum("_c").over(lead))
-            .withColumn("_first", F.min("_lo").over(lead)["_key"])
-            .withColumn("_last", F.max("_hi").over(lead)["_key"]))
-    this = F.struct(*SESSION_KEY)
-    is_first = this.eqNullSafe(F.col("_first")).cast("double")
-    is_last = this.eqNullSafe(F.col("_last")).cast("double")
-    middle = (1.0 - 2 * ends)
-    weight = (F.when(F.col("_n") == 1, F.lit(1.0))
-              .when(F.col("_n") == 2, 0.5 * is_first + 0.5 * is_last)
-              .otherwise(ends * is_first + ends * is_last
-                         + (F.col("_c") - is_first - is_last) * F.lit(middle) / (F.col("_n") - 2)))
-    return _split_credit(rows.withColumn("_w", weight), "_w")
-
-
-def _ordered(agg, order):
-    """First (``F.min``) or last (``F.max``) touch in ``order`` as a struct ending in its UTM key."""
-    return agg(F.struct(*order_fields(order), F.struct(*SESSION_KEY).alias("_key")))
+    n = F.col("n")
+    first = F.when(n == 1, 1.0).when(n == 2, 0.5).otherwise(ends)
+    last = F.when(n == 1, 0.0).when(n == 2, 0.5).otherwise(ends)
+    middle = F.when(n > 2, (1.0 - 2 * ends) / (n - 2)).otherwise(0.0)
+    rows = _journeys(sessions, leads)
+    own = (rows.where("is_lead and n > 0").groupBy("visitor_id", "n")
+           .agg(F.sum(last - middle).alias("own_share"), F.sum((last - middle) * F.col("amount")).alias("own_money")))
+    inner = {"between": F.when(F.col("is_lead"), middle), "between_money": F.when(F.col("is_lead"), middle * F.col("amount"))}
+    rows = running(rows, _lead_share(first) | inner, backwards=True).where("not is_lead").join(own, ["visitor_id", "n"], "left")
+    pick = lambda all_leads, rest, own_leads: F.when(n == 1, F.col(all_leads)).otherwise(
+        F.col(rest) + F.coalesce(own_leads, F.lit(0.0)))
+    return _credited(rows, pick("share", "between", "own_share"), pick("money", "between_money", "own_money"))
 
 
 def assisted_conversions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per UTM key: leads it closed as last touch, and leads it only assisted earlier."""
-    pairs = lead_touches(sessions, leads)
-    order = [(epoch_micros("visit_date"), "desc", "last"), *asc_last(*SESSION_KEY)]
-    last = pairs.groupBy("lead_id").agg(first_by_order(order, SESSION_KEY).alias("_last"))
-    keys = pairs.select("lead_id", *SESSION_KEY).distinct()
-    rows = keys.join(last, "lead_id").withColumn("_is_last", F.struct(*SESSION_KEY).eqNullSafe(F.col("_last")))
-    return (rows.groupBy(*_key_out())
-            .agg(F.count(F.when(F.col("_is_last"), 1)).alias("last_touch_leads"),
-                 F.count(F.when(~F.col("_is_last"), 1)).alias("assisted_leads")))
+    """Per UTM key: leads it closed as last touch, and leads it only assisted earlier.
+
+    A key takes part in all leads after a visitor's first touch with it.
+    """
+    rows = attributable_leads(leads)
+    part = (later_leads(sessions.select("visitor_id", "visit_date", *SESSION_KEY), rows, {"later": F.lit(1)})
+            .groupBy("visitor_id", *SESSION_KEY).agg(F.max("later").alias("later")).where("later > 0"))
+    last = last_visit_before(sessions, rows).select(*_key_out(), F.lit(0).alias("later"), F.lit(1).alias("last"))
+    return (part.select(*_key_out(), "later", F.lit(0).alias("last")).union(last)
+            .groupBy("utm_source", "utm_medium", "utm_campaign")
+            .agg(F.sum("last").alias("last_touch_leads"), (F.sum("later") - F.sum("last")).alias("assisted_leads")))
 
 
 def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) -> DataFrame:
@@ -162,7 +156,9 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
     Run starts are found once per visitor with the skew-safe previous-row
     operator; a lead's path is the run starts at or before it.
     """
-    t = touches(sessions).withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM)))
+    with_lead = attributable_leads(leads).select("visitor_id").distinct()
+    t = (touches(sessions.join(with_lead, "visitor_id", "left_semi"))
+         .withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM))))
     busy = busy_visitors(sessions)
     t = time_buckets(t, "visitor_id", "visit_date", busy)
     marked = with_previous(t, "visitor_id", TOUCH_ORDER, "_m", F.col("_time_bucket"), "_pm")

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from clickcredit.session import exists, new_id, rename
 
-#: CSV format of exported reports: UTF-8, header line, millisecond timestamps, empty nulls.
+#: CSV format of exported reports: UTF-8, header line, millisecond timestamps, empty nulls, and
+#: quotes doubled inside quoted text, as other tools expect.
 #: Spark's writer trims text by default; tags such as `` cpm`` must keep their spaces.
 CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
@@ -17,6 +18,7 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "sep": ",",
+    "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
     "dateFormat": "yyyy-MM-dd",
@@ -53,4 +55,4 @@ def write_csv_report(df: DataFrame, target: str) -> str:
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported report back with its schema (ids stay text, timestamps zoneless)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).options(mode="FAILFAST", multiLine="true").csv(path)

@@ -21,9 +21,10 @@ BUCKETS = 64
 BUCKET = "_bucket"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A Parquet file stream with a fixed schema, ``max_files`` new files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet file stream with a fixed schema; ``max_files`` may bound the new files of a micro-batch."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
 def run_to_completion(writer, checkpoint: str) -> None:

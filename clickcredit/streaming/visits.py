@@ -13,14 +13,17 @@ from clickcredit.streaming.runner import (merge_buckets, read_bucketed, read_par
                                           run_to_completion, write_batch_part)
 
 
-
 def _valid() -> F.Column:
     return F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
 
 
 def row_fingerprint(cols: list[str]) -> F.Column:
-    """SHA-256 of a row's values; the dedupe state keeps 32 bytes per distinct row, not the row."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    """SHA-256 of a row's values; the dedupe state keeps 32 bytes per distinct row, not the row.
+
+    Times count to the microsecond, and null differs from empty text.
+    """
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+    return F.sha2(F.to_json(F.struct(*cols), exact), 256)
 
 
 def dedup_sessions_stream(visits: DataFrame, target: str, quarantine: str, checkpoint: str) -> None:
