@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from clickcredit.plans import analytics, approx, attribution, crm, models, quality, refresh, reports
+from clickcredit.plans import analytics, approx, attribution, crm, models, outcomes, quality, refresh, reports
 from clickcredit.session import exists, run_dir, shared_dir
 from clickcredit.sources import ingest
 from clickcredit.sources import tables as t
@@ -187,6 +187,50 @@ def visitor_cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.visitor_cohort_conversion(t.read_sessions(spark, folder), t.read_leads(spark, folder))
 
 
+# --- outcomes of leads ---------------------------------------------------------
+
+def deal_close_p90(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.deal_close_p90(*_two(spark, folder), t.read_lead_updates(spark, folder))
+
+
+def channel_funnel_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.channel_funnel_by_period(*_two(spark, folder))
+
+
+def offline_conversion_upload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Won deals with the click behind them, also written as the CSV file to upload to the ad networks."""
+    target = (out or run_dir(spark, "offline_conversion_upload")) + "/conversions"
+    publish(outcomes.offline_conversions(*_two(spark, folder), t.read_lead_updates(spark, folder)), target)
+    result = spark.read.parquet(target)
+    write_csv_report(result.coalesce(1), target + "_csv")
+    return result
+
+
+def landing_page_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.landing_page_conversion(*_two(spark, folder))
+
+
+def crm_channel_check(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.crm_channel_check(*_two(spark, folder), t.read_table(spark, folder, "lead_forms"))
+
+
+def revenue_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.revenue_maturity(t.read_leads(spark, folder), t.read_lead_updates(spark, folder))
+
+
+def ad_clicks_to_visits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ad delivery beside visits; stats rows without a spend row are set aside in ``unmatched_stats``."""
+    delivered, unmatched = zip(*[outcomes.split_ad_stats(t.read_table(spark, folder, f"{n}_ads"), t.read_table(spark, folder, f"{n}_ad_stats"))
+                                 for n in ("vk", "ya")])
+    publish(unmatched[0].union(unmatched[1]), (out or run_dir(spark, "ad_clicks_to_visits")) + "/unmatched_stats")
+    return outcomes.ad_clicks_to_visits(t.read_sessions(spark, folder), delivered[0].union(delivered[1]))
+
+
+def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return outcomes.budget_reallocation(*_four(spark, folder))
+
+
 # --- data quality -------------------------------------------------------------
 
 def lead_purchase_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,15 +147,6 @@ def latest_paid_visit(sessions: DataFrame, media: Sequence[str] = PAID_MEDIA) ->
         F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"))
 
 
-LATEST_PAID_VISIT_SQL = f"""
-WITH latest AS (
-  SELECT visitor_id, max(visit_date) AS visit_date FROM sessions
-  WHERE lower(medium) IN {PAID_LIST_SQL} AND visitor_id IS NOT NULL AND visit_date IS NOT NULL
-  GROUP BY visitor_id)
-SELECT s.visitor_id, s.visit_date, s.source AS utm_source, s.medium AS utm_medium, s.campaign AS utm_campaign
-FROM latest x JOIN sessions s ON x.visitor_id = s.visitor_id AND x.visit_date = s.visit_date
-"""
-
 FIRST_TOUCH_COLUMNS = ("visit_date", "source", "medium", "campaign", "content", "landing_page")
 
 
@@ -260,36 +251,6 @@ def weekly_campaign_performance(sessions: DataFrame, leads: DataFrame, vk_ads: D
         "week_start", *UTM_KEY, "visitors_count", "total_cost", "leads_count", "purchases_count", "revenue")
 
 
-WEEKLY_CAMPAIGN_PERFORMANCE_SQL = f"""
-WITH latest AS (
-  SELECT visitor_id, max(visit_date) AS visit_date FROM sessions
-  WHERE lower(medium) IN {PAID_LIST_SQL} AND visitor_id IS NOT NULL AND visit_date IS NOT NULL
-  GROUP BY visitor_id),
-pairs AS (
-  SELECT s.visitor_id, s.visit_date, s.source, s.medium, s.campaign, l.lead_id, l.amount, l.closing_reason,
-         l.status_id
-  FROM latest x JOIN sessions s ON x.visitor_id = s.visitor_id AND x.visit_date = s.visit_date
-  LEFT JOIN leads l ON s.visitor_id = l.visitor_id AND s.visit_date <= l.created_at),
-agg AS (
-  SELECT CAST(date_trunc('week', visit_date) AS DATE) AS week_start, source AS utm_source,
-         medium AS utm_medium, campaign AS utm_campaign, count(DISTINCT visitor_id) AS visitors_count,
-         count(lead_id) AS leads_count,
-         count(lead_id) FILTER (WHERE closing_reason = 'Успешно реализовано' OR status_id = 142)
-           AS purchases_count,
-         sum(amount) AS revenue
-  FROM pairs GROUP BY 1, 2, 3, 4),
-spend AS (
-  SELECT CAST(date_trunc('week', campaign_date) AS DATE) AS w, utm_source, utm_medium, utm_campaign,
-         sum(daily_spent) AS total_cost
-  FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) GROUP BY 1, 2, 3, 4)
-SELECT a.week_start, a.utm_source, a.utm_medium, a.utm_campaign, a.visitors_count,
-       CAST(s.total_cost AS BIGINT) AS total_cost, a.leads_count, a.purchases_count,
-       CAST(a.revenue AS BIGINT) AS revenue
-FROM agg a LEFT JOIN spend s ON a.week_start = s.w AND a.utm_source = s.utm_source
-  AND a.utm_medium = s.utm_medium AND a.utm_campaign = s.utm_campaign
-"""
-
-
 def spend_reconciliation(sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame,
                          ya_ads: DataFrame) -> DataFrame:
     """Per day: total spend, spend that reaches campaign performance rows, and the rest."""
@@ -307,25 +268,6 @@ def spend_reconciliation(sessions: DataFrame, leads: DataFrame, vk_ads: DataFram
     return out.withColumn("unattributed_spend", F.col("total_spend") - F.col("attributed_spend"))
 
 
-SPEND_RECONCILIATION_SQL = f"""
-WITH perf AS (SELECT DISTINCT visit_date, utm_source, utm_medium, utm_campaign FROM ({reports.CAMPAIGN_TOTALS_SQL}) t),
-g AS (
-  SELECT 'vk' AS network, {day_text_sql('campaign_date')} AS d, utm_source, utm_medium, utm_campaign,
-         sum(daily_spent) AS total_cost FROM vk_ads GROUP BY 1, 2, 3, 4, 5
-  UNION ALL
-  SELECT 'yandex', {day_text_sql('campaign_date')}, utm_source, utm_medium, utm_campaign, sum(daily_spent)
-  FROM ya_ads GROUP BY 1, 2, 3, 4, 5),
-m AS (
-  SELECT g.*, EXISTS (SELECT 1 FROM perf p WHERE p.visit_date = g.d AND p.utm_source = g.utm_source
-                      AND p.utm_medium = g.utm_medium AND p.utm_campaign = g.utm_campaign) AS hit
-  FROM g)
-SELECT CAST(d AS DATE) AS campaign_date, CAST(sum(coalesce(total_cost, 0)) AS BIGINT) AS total_spend,
-       CAST(sum(CASE WHEN hit THEN coalesce(total_cost, 0) ELSE 0 END) AS BIGINT) AS attributed_spend,
-       CAST(sum(CASE WHEN hit THEN 0 ELSE coalesce(total_cost, 0) END) AS BIGINT) AS unattributed_spend
-FROM m GROUP BY 1
-"""
-
-
 def campaign_roi(sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame, ya_ads: DataFrame,
                  days: int = 30) -> DataFrame:
     """Whole-period spend, credited leads, purchases, revenue, cost per lead and ROI per UTM key.
@@ -514,6 +456,13 @@ FROM p GROUP BY 1, 2, 3 HAVING count(*) >= 5 AND count(DISTINCT spend) >= 2
 """
 
 
+def mean_daily_spend(vk_ads: DataFrame, ya_ads: DataFrame) -> DataFrame:
+    """Per UTM key, its mean spend over both networks on the days it had any."""
+    return (stacked_ads(_ads(vk_ads, ya_ads)).groupBy("campaign_date", *UTM_KEY)
+            .agg(F.sum("daily_spent").alias("spend")).where(F.col("spend") > 0)
+            .groupBy(*UTM_KEY).agg(F.avg("spend").alias("mean_daily_spend")))
+
+
 def marginal_cost_per_lead(sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame,
                            ya_ads: DataFrame) -> DataFrame:
     """What the next rouble buys per UTM key, from its fitted spend response curve.
@@ -526,9 +475,7 @@ def marginal_cost_per_lead(sessions: DataFrame, leads: DataFrame, vk_ads: DataFr
     moves from keys with a high marginal cost to keys with a low one.
     """
     curves = spend_response_curve(sessions, leads, vk_ads, ya_ads)
-    daily = (stacked_ads(_ads(vk_ads, ya_ads)).groupBy("campaign_date", *UTM_KEY)
-             .agg(F.sum("daily_spent").alias("spend")).where(F.col("spend") > 0)
-             .groupBy(*UTM_KEY).agg(F.avg("spend").alias("mean_daily_spend")))
+    daily = mean_daily_spend(vk_ads, ya_ads)
     s, a, b = F.col("mean_daily_spend"), F.col("a"), F.col("b")
     predicted = a * F.pow(s, b)
     marginal = F.when(b > 0, F.lit(1.0) / (a * b * F.pow(s, b - F.lit(1.0))))
@@ -564,15 +511,6 @@ def campaign_daily_rank(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return grouped.select("visit_day", *UTM_KEY, "visitors", "revenue", F.rank().over(w).alias("revenue_rank"))
 
 
-CAMPAIGN_DAILY_RANK_SQL = f"""
-WITH m AS ({reports.LAST_PAID_CLICK_TABLE_SQL}),
-g AS (SELECT CAST(visit_date AS DATE) AS visit_day, utm_source, utm_medium, utm_campaign, count(*) AS visitors,
-             CAST(sum(amount) AS BIGINT) AS revenue FROM m WHERE visit_date IS NOT NULL GROUP BY 1, 2, 3, 4)
-SELECT *, CAST(rank() OVER (PARTITION BY visit_day ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
-FROM g
-"""
-
-
 def cumulative_campaign_revenue(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Per UTM key and lead day: credited revenue and its running total over the month."""
     mart = last_paid_click_mart(sessions, leads).where(F.col("created_at").isNotNull())
@@ -582,17 +520,6 @@ def cumulative_campaign_revenue(sessions: DataFrame, leads: DataFrame) -> DataFr
     return daily.withColumn("cumulative_revenue", F.sum("revenue").over(w))
 
 
-CUMULATIVE_CAMPAIGN_REVENUE_SQL = f"""
-WITH m AS ({reports.LAST_PAID_CLICK_TABLE_SQL}),
-d AS (SELECT CAST(created_at AS DATE) AS lead_day, utm_source, utm_medium, utm_campaign,
-             sum(coalesce(amount, 0)) AS revenue FROM m WHERE created_at IS NOT NULL GROUP BY 1, 2, 3, 4)
-SELECT lead_day, utm_source, utm_medium, utm_campaign, CAST(revenue AS BIGINT) AS revenue,
-       CAST(sum(revenue) OVER (PARTITION BY utm_source, utm_medium, utm_campaign ORDER BY lead_day) AS BIGINT)
-         AS cumulative_revenue
-FROM d
-"""
-
-
 # --------------------------------------------------------------------------
 # First-touch funnels
 # --------------------------------------------------------------------------

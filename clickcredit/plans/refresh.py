@@ -52,6 +52,11 @@ def nightly_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
     def four():
         return clean_sessions(), current_leads(), spend("vk"), spend("yandex")
+
+    def report(name: str, build: Callable[[], DataFrame]) -> tuple[str, Callable[[], object], str]:
+        path = f"{out}/reports/{name}"
+        return name, lambda: publish(build(), path), path
+
     steps: list[tuple[str, Callable[[], object], str]] = [
         ("ingest_sessions", lambda: ingest.ingest_sessions(spark, t.table_path(folder, "sessions"), tables["sessions"],
                                                            f"{out}/quarantine/sessions"), tables["sessions"]),
@@ -70,14 +75,15 @@ def nightly_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
         ("campaign_performance_csv", lambda: write_csv_report(reports.campaign_performance(*four()),
                                                               f"{out}/reports/campaign_performance_csv"),
          f"{out}/reports/campaign_performance_csv"),
-        ("unit_economics", lambda: publish(reports.unit_economics(*four()), f"{out}/reports/unit_economics"),
-         f"{out}/reports/unit_economics"),
-        ("daily_channel_funnel", lambda: publish(reports.daily_channel_funnel(clean_sessions(), current_leads()),
-                                                 f"{out}/reports/daily_channel_funnel"),
-         f"{out}/reports/daily_channel_funnel"),
-        ("paid_source_summary", lambda: publish(reports.paid_source_summary(*four()),
-                                                f"{out}/reports/paid_source_summary"),
-         f"{out}/reports/paid_source_summary"),
+        *[report(name, build) for name, build in (
+            ("unit_economics", lambda: reports.unit_economics(*four())),
+            ("daily_channel_funnel", lambda: reports.daily_channel_funnel(clean_sessions(), current_leads())),
+            ("overall_conversion", lambda: reports.overall_conversion(clean_sessions(), current_leads())),
+            ("channel_cost_revenue", lambda: reports.channel_cost_revenue(*four())),
+            ("first_touch_ltv", lambda: reports.first_touch_ltv(clean_sessions(), current_leads())),
+            ("visit_lead_timeline", lambda: reports.visit_lead_timeline(clean_sessions(), current_leads())),
+            ("lead_close_p90", lambda: reports.lead_close_p90(clean_sessions(), current_leads())),
+            ("paid_source_summary", lambda: reports.paid_source_summary(*four())))],
     ]
     done = _done(spark, ledger)
     status = []

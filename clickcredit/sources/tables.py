@@ -51,6 +51,24 @@ ADS_SCHEMA = T.StructType([
     T.StructField("daily_spent", T.LongType()),
 ])
 
+LEAD_FORMS_SCHEMA = T.StructType([
+    T.StructField("lead_id", T.StringType()),
+    T.StructField("form_id", T.StringType()),
+    T.StructField("utm_source", T.StringType()),
+    T.StructField("utm_medium", T.StringType()),
+    T.StructField("utm_campaign", T.StringType()),
+])
+
+AD_STATS_SCHEMA = T.StructType([
+    T.StructField("ad_id", T.LongType()),
+    T.StructField("campaign_date", T.DateType()),
+    T.StructField("impressions", T.LongType()),
+    T.StructField("clicks", T.LongType()),
+])
+
+#: Tables that only some installations deliver.
+EXTRA_SCHEMAS = {"lead_forms": LEAD_FORMS_SCHEMA, "vk_ad_stats": AD_STATS_SCHEMA, "ya_ad_stats": AD_STATS_SCHEMA}
+
 SCHEMAS = {
     "sessions": SESSIONS_SCHEMA,
     "leads": LEADS_SCHEMA,
@@ -70,7 +88,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema((SCHEMAS | EXTRA_SCHEMAS)[name]).parquet(table_path(folder, name))
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
