@@ -461,7 +461,9 @@ def streaming_bot_alerts(spark: SparkSession, folder: str, out: str | None = Non
 def streaming_windowed_visits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "streaming_windowed_visits")
     visits.windowed_visits_stream(_stream(spark, folder, "sessions"), out + "/table", out + "/checkpoint")
-    return spark.read.parquet(out + "/table")
+    result = spark.read.parquet(out + "/table")
+    publish(visits.visits_missed(t.read_sessions(spark, folder), result), out + "/missed")
+    return result
 
 
 # --- approximate views and sampling -------------------------------------------------

@@ -29,6 +29,8 @@ MIN_HOT_ROWS = 1_000
 SALT_BUCKETS = 32
 #: Rows one salt bucket of a hot key should hold at most.
 ROWS_PER_BUCKET = 1_000_000
+#: Salt buckets of rows without a key: they never match, so they may go anywhere.
+NULL_BUCKETS = 4096
 SALT = "_salt"
 BUCKETS = "_buckets"
 
@@ -61,19 +63,25 @@ def _flag(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 def salt(df: DataFrame, hot: DataFrame | None, key: str = "visitor_id",
          hash_cols: Sequence[str] | None = None) -> DataFrame:
-    """Add a salt column: a row hash modulo the key's bucket count for hot keys, else 0."""
+    """Add a salt column: a row hash modulo the bucket count for hot and null keys, else 0."""
     if hot is None:
         return df.withColumn(SALT, F.lit(0))
+    spread = F.when(F.col(key).isNull(), NULL_BUCKETS).otherwise(F.col("_hot_buckets"))
     cols = [F.col(c) for c in (hash_cols or df.columns)]
     return (_flag(df, hot, key)
-            .withColumn(SALT, F.pmod(F.xxhash64(*cols), F.col("_hot_buckets")).cast("int"))
+            .withColumn(SALT, F.pmod(F.xxhash64(*cols), spread).cast("int"))
             .drop("_hot_buckets"))
 
 
 def replicate(df: DataFrame, hot: DataFrame | None, key: str = "visitor_id") -> DataFrame:
-    """Copy the rows of hot keys once per bucket of the key; other rows get salt 0."""
+    """Copy the rows of hot keys once per bucket of the key; other rows get salt 0.
+
+    Rows without a key are spread, not copied.
+    """
     if hot is None:
         return df.withColumn(SALT, F.lit(0))
+    own = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_BUCKETS)).cast("int")
     return (_flag(df, hot, key)
-            .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("_hot_buckets") - 1)))
+            .withColumn(SALT, F.explode(F.when(F.col(key).isNull(), F.array(own)).otherwise(
+                F.sequence(F.lit(0), F.col("_hot_buckets") - 1))))
             .drop("_hot_buckets"))

@@ -198,6 +198,8 @@ def attribution_model_comparison(sessions: DataFrame, leads: DataFrame) -> DataF
 # --------------------------------------------------------------------------
 
 START, CONVERSION, NULL_STATE = "(start)", "(conversion)", "(null)"
+#: Precedes a medium's name as a state, so that no medium is taken for one of the others.
+MEDIUM = "medium "
 
 
 def markov_transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -206,7 +208,7 @@ def markov_transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     A visitor converts when a lead of theirs is created at or after their
     first visit; their path stops at the first such lead.
     """
-    t = touches(sessions).withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM)))
+    t = touches(sessions).withColumn("_m", F.concat(F.lit(MEDIUM), F.coalesce("medium", F.lit(NO_MEDIUM))))
     first = t.groupBy("visitor_id").agg(F.min("visit_date").alias("_first"))
     lead_rows = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).select(
         F.col("visitor_id").alias("_lv"), "created_at")
@@ -269,7 +271,7 @@ def markov_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     base = _conversion_probability(counts, states, None)
     effects = {m: (1.0 - _conversion_probability(counts, states, m) / base) if base > 0 else 0.0 for m in mediums}
     total = sum(effects.values())
-    out = [(m, effects[m], converted * effects[m] / total if total > 0 else 0.0) for m in mediums]
+    out = [(m.removeprefix(MEDIUM), effects[m], converted * effects[m] / total if total > 0 else 0.0) for m in mediums]
     return spark.createDataFrame(out, MARKOV_SCHEMA)
 
 

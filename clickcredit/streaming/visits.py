@@ -161,8 +161,9 @@ def windowed_visits_stream(visits: DataFrame, target: str, checkpoint: str, wind
                            lateness: str = "1 hour") -> None:
     """Visits per medium in tumbling windows, appended once the watermark closes each window.
 
-    Rows later than ``lateness`` behind the newest event time are dropped by
+    Rows later than ``lateness`` behind the newest event time are left out by
     the watermark, which bounds the state; windows are final when written.
+    :func:`visits_missed` tells how many were left out.
     """
     ts = F.col("visit_date").cast("timestamp")
     counts = (visits.where(F.col("visit_date").isNotNull()).withColumn("_ts", ts)
@@ -174,6 +175,22 @@ def windowed_visits_stream(visits: DataFrame, target: str, checkpoint: str, wind
     run_to_completion(counts.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
 
 
+def visits_missed(visits: DataFrame, windows: DataFrame, window: str = "15 minutes", lateness: str = "1 hour") -> DataFrame:
+    """Per closed window and medium: visits that arrived too late to be in ``windows``.
+
+    Compares the final counts with all visits that have arrived by now, so nothing that the
+    lateness bound leaves out goes unnoticed.
+    """
+    ts = F.col("visit_date").cast("timestamp")
+    closed = visits.agg(F.max(ts) - F.expr(f"interval {lateness}")).scalar()
+    arrived = (visits.where(F.col("visit_date").isNotNull())
+               .groupBy(F.window(ts, window).alias("w"), F.col("medium").alias("utm_medium")).agg(F.count(F.lit(1)).alias("visits"))
+               .where(F.col("w.end") <= closed)
+               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "utm_medium", "visits"))
+    counted = windows.select("window_start", "utm_medium", -F.col("visits"))
+    return (arrived.union(counted).groupBy("window_start", "utm_medium").agg(F.sum("visits").alias("missed")).where("missed > 0"))
+
+
 DAILY_VISITORS_SQL = """
 SELECT CAST(visit_date AS DATE) AS visit_day, medium AS utm_medium, count(*) AS visits,
        count(DISTINCT visitor_id) AS visitors

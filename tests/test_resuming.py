@@ -84,3 +84,14 @@ def test_visits_a_microsecond_apart_are_two(spark):
     rows = [("v", at + dt.timedelta(microseconds=i), "p", "s", medium, None, None) for i in range(2) for medium in (None, "")]
     df = spark.createDataFrame(rows * 2, t.SESSIONS_SCHEMA)
     assert df.select(visits.row_fingerprint(ingest.SESSION_COLUMNS)).distinct().count() == 4
+
+
+def test_late_visits_are_counted(spark, tmp_path):
+    """Invented visits: the second file's first visit comes hours after its window closed."""
+    visit = lambda hm: ("v", ts("06-01", hm), "p", "s", "cpc", None, None)
+    for rows in ([visit("08:00"), visit("12:00")], [visit("08:05"), visit("14:00")], [visit("16:00")]):
+        spark.createDataFrame(rows, t.SESSIONS_SCHEMA).write.mode("append").parquet(f"{tmp_path}/in/sessions.parquet")
+        windows = jobs.streaming_windowed_visits(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    missed = {r["window_start"]: r["missed"] for r in spark.read.parquet(f"{tmp_path}/out/missed").collect()}
+    counted = {r["window_start"]: r["visits"] for r in windows.collect()}
+    assert counted[ts("06-01", "08:00")] == 1 and missed == {ts("06-01", "08:00"): 1}
