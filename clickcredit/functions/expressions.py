@@ -139,11 +139,6 @@ def rounded_ratio(num: str | Column, den: str | Column, scale: int = 2,
         signed.cast("double") / F.lit(float(unit)))
 
 
-def round_half_up(c: str | Column, scale: int = 0) -> Column:
-    """Round a double half away from zero through a wide decimal."""
-    return F.round(col(c).cast("decimal(38,12)"), scale).cast("double")
-
-
 # --- ordering ------------------------------------------------------------------
 
 def order_fields(keys: Iterable[tuple[str | Column, str, str]]) -> list[Column]:

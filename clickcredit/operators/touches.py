@@ -19,12 +19,6 @@ from clickcredit.operators.skew import SALT, hot_keys, replicate, salt
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
 
 
-def project_utm(df: DataFrame, *extra: str) -> DataFrame:
-    """Rename session tags to ``utm_source``, ``utm_medium``, ``utm_campaign``."""
-    return df.select(*extra, F.col("source").alias("utm_source"),
-                     F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"))
-
-
 def paid_sessions(sessions: DataFrame, media: Sequence[str] = PAID_MEDIA,
                   any_case: bool = False, sources: Sequence[str] | None = None) -> DataFrame:
     """Sessions whose medium is paid (case-sensitive unless ``any_case``), optionally of ``sources``."""

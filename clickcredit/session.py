@@ -15,6 +15,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Deduplication keeps a fingerprint of every row, more than fits in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -63,19 +66,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/clickcredit-runs/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file calls can use the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_path(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
-
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -95,14 +85,5 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def delete_own(spark: SparkSession, uri: str) -> None:
-    """Delete a folder that this run created itself (never user input)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        fs.delete(path, True)
-
-
 def new_id() -> str:
     return uuid.uuid4().hex

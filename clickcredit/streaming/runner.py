@@ -38,9 +38,12 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     run_to_completion(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's output as partition ``batch_id``, replacing a replayed copy."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def write_batch_part(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Write one micro-batch's output as partition ``batch_id``, replacing a replayed copy.
+
+    Partitioned further ``by`` columns, later batches read only the parts that they touch.
+    """
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

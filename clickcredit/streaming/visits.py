@@ -60,7 +60,7 @@ def daily_visitors_stream(visits: DataFrame, parts: str, result: str, checkpoint
         part = (batch.where(_valid())
                 .groupBy(F.to_date("visit_date").alias("visit_day"), F.col("medium").alias("utm_medium"), "visitor_id")
                 .agg(F.count(F.lit(1)).alias("visits")))
-        write_batch_part(part, parts, batch_id)
+        write_batch_part(part, parts, batch_id, "visit_day")
         days = [r[0] for r in part.select("visit_day").distinct().collect()]
         if days:
             totals = daily_visitor_totals(read_parts(spark, parts, DAILY_PART).where(F.col("visit_day").isin(days)))
@@ -75,9 +75,10 @@ def daily_visitor_totals(parts: DataFrame) -> DataFrame:
             .agg(F.sum("visits").alias("visits"), F.count_distinct("visitor_id").alias("visitors")))
 
 
-ALERT_PART = T.StructType([T.StructField("visitor_id", T.StringType()),
-                           T.StructField("window_start", T.TimestampNTZType()),
-                           T.StructField("visits", T.LongType())])
+ALERT = T.StructType([T.StructField("visitor_id", T.StringType()),
+                      T.StructField("window_start", T.TimestampNTZType()),
+                      T.StructField("visits", T.LongType())])
+ALERT_PART = T.StructType([*ALERT.fields, T.StructField("day", T.DateType())])
 
 
 def bot_alerts_stream(visits: DataFrame, parts: str, alerts: str, checkpoint: str, threshold: int = 20) -> None:
@@ -92,13 +93,14 @@ def bot_alerts_stream(visits: DataFrame, parts: str, alerts: str, checkpoint: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = (batch.where(_valid()).groupBy("visitor_id", F.date_trunc("hour", "visit_date").alias("window_start"))
-                .agg(F.count(F.lit(1)).alias("visits")))
-        write_batch_part(part, parts, batch_id)
+                .agg(F.count(F.lit(1)).alias("visits")).withColumn("day", F.to_date("window_start")))
+        write_batch_part(part, parts, batch_id, "day")
         touched = part.select("visitor_id", "window_start")
-        totals = (read_parts(spark, parts, ALERT_PART).join(touched, ["visitor_id", "window_start"], "left_semi")
+        days = [r[0] for r in part.select("day").distinct().collect()]
+        totals = (read_parts(spark, parts, ALERT_PART).where(F.col("day").isin(days)).join(touched, ["visitor_id", "window_start"], "left_semi")
                   .groupBy("visitor_id", "window_start").agg(F.sum("visits").alias("visits"))
                   .where(F.col("visits") >= threshold))
-        earlier = read_parts(spark, alerts, ALERT_PART)
+        earlier = read_parts(spark, alerts, ALERT)
         if "batch_id" in earlier.columns:
             earlier = earlier.where(F.col("batch_id") != batch_id)
         fresh = totals.join(earlier.select("visitor_id", "window_start"), ["visitor_id", "window_start"], "left_anti")

@@ -10,7 +10,6 @@ import math
 import os
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from clickcredit import jobs
