@@ -21,6 +21,7 @@ from clickcredit.operators.skew import hot_keys
 from clickcredit.operators.timeline import last_visit_before, later_leads, running, timeline
 from clickcredit.operators.touches import following_leads
 from clickcredit.plans.analytics import distinct_leads, first_visits, lookback_last_paid_click
+from clickcredit.session import shared_dir
 
 TOUCH_ORDER = ("visit_date", "source", "medium", "campaign", "content", "landing_page")
 NO_MEDIUM = "(none)"
@@ -74,8 +75,15 @@ def last_non_direct_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Timelines of touches and leads, with ``n``, the number of touches so far."""
-    rows = timeline(touches(sessions), attributable_leads(leads).withColumn("amount", F.coalesce("amount", F.lit(0))))
+    """Timelines of touches and leads, with ``n``, the number of touches so far.
+
+    Each running total reads the timeline twice, so it is checkpointed: it holds only
+    the visits of visitors with a lead.
+    """
+    shared_dir(sessions.sparkSession)
+    with_lead = attributable_leads(leads).select("visitor_id").distinct()
+    rows = timeline(touches(sessions.join(with_lead, "visitor_id", "left_semi")),
+                    attributable_leads(leads).withColumn("amount", F.coalesce("amount", F.lit(0)))).checkpoint()
     return running(rows, {"n": (~F.col("is_lead")).cast("int")}, ties=TOUCH_ORDER[1:])
 
 
