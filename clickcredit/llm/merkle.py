@@ -2,7 +2,8 @@
 
 A passage is part of a sentence, at most ``PASSAGE`` characters long; a line's hash comes from
 its passages' hashes, and the root from its lines' hashes.  Equal roots mean equal texts, and
-where roots differ, the differing lines and passages show what was edited.
+where roots differ, the differing lines and passages show what was edited.  A text's first
+``HEAD`` characters are cut finer, so that short texts have several passages too.
 """
 
 from __future__ import annotations
@@ -10,17 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 PASSAGE = 48
-PASSAGES = rf"[^.!?]{{1,{PASSAGE}}}[.!?]*|[.!?]+"
+
+#: Characters at the start of a text whose passages are at most ``HEAD_PASSAGE`` long.
+HEAD = 72
+HEAD_PASSAGE = 8
 
 #: Rows that a stretch of neighbouring ids should hold, and the most stretches there may be.
 STRETCH_ROWS = 1024
 STRETCHES = 200_000
 
 
+def passages(line: Column, size: int) -> Column:
+    return F.regexp_extract_all(line, F.lit(rf"[^.!?]{{1,{size}}}[.!?]*|[.!?]+"), F.lit(0))
+
+
 def tree(text: str | Column) -> Column:
     """Hashes of a text's passages, in an array for each line."""
-    return F.transform(F.split(text, "\n"), lambda line: F.transform(
-        F.regexp_extract_all(line, F.lit(PASSAGES), F.lit(0)), lambda passage: F.xxhash64(passage)))
+    def branch(line: Column, number: Column) -> Column:
+        rest = F.right(line, F.greatest(F.char_length(line) - HEAD, F.lit(0)))
+        first = F.concat(passages(F.left(line, F.lit(HEAD)), HEAD_PASSAGE), passages(rest, PASSAGE))
+        return F.transform(F.when(number == 0, first).otherwise(passages(line, PASSAGE)), lambda p: F.xxhash64(p))
+
+    return F.transform(F.split(text, "\n"), branch)
 
 
 def fingerprint(branches: str | Column) -> Column:

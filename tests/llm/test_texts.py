@@ -68,3 +68,9 @@ def test_fingerprints_locate_edits(spark):
         assert rows[i]["near_next"] < rows[i]["near_edited"] < 1 and rows[i]["fingerprint"] != rows[i]["edited_fingerprint"]
     same = merkle.compare_with_edits(spark.createDataFrame([(1, "Same."), (2, "Same.")], "doc_id long, text string")).collect()
     assert same[0]["fingerprint"] == same[1]["fingerprint"] and same[0]["near_next"] == 1
+
+
+def test_short_texts_resemble_their_edits(spark):
+    texts = ["A note of some forty characters, no more", "Quite another remark, as short as that one", "twenty-four letters here"]
+    rows = merkle.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r["near_next"] < r["near_edited"] < 1 for r in rows)
