@@ -16,7 +16,7 @@ from clickcredit.plans import analytics, approx, attribution, crm, models, outco
 from clickcredit.session import exists, run_dir, shared_dir
 from clickcredit.sources import ingest
 from clickcredit.sources import tables as t
-from clickcredit.sources.publish import publish, read_csv_report, write_csv_report
+from clickcredit.sources.publish import finish_publishing, publish, read_csv_report, write_csv_report
 from clickcredit.streaming import crm as stream_crm
 from clickcredit.streaming import runner, visits
 
@@ -384,6 +384,8 @@ def lead_status_history(spark: SparkSession, folder: str, out: str | None = None
     """Build the status history, or bring the one stored in ``out`` up to date with new events."""
     out = out or run_dir(spark, "lead_status_history")
     history, log = out + "/history", out + "/events"
+    for table in (history, log):
+        finish_publishing(spark, table)
     events = crm.distinct_events(t.read_lead_updates(spark, folder))
     if exists(spark, history) and exists(spark, log):
         # The log is published last: after a stop between the two, its missing events are applied again.

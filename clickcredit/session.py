@@ -74,6 +74,16 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
+def names_beside(spark: SparkSession, uri: str) -> set[str]:
+    """Names in a path's folder that start with the path's own name; none if the folder doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path.getParent()):
+        return set()
+    names = {status.getPath().getName() for status in fs.listStatus(path.getParent())}
+    return {name for name in names if name.startswith(path.getName())}
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic rename within one file system (used to publish finished output)."""
     jvm = spark.sparkContext._jvm

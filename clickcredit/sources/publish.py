@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clickcredit.session import exists, new_id, rename
+from clickcredit.session import exists, names_beside, new_id, rename
 
 #: CSV format of exported reports: UTF-8, header line, millisecond timestamps, empty nulls, and
 #: quotes doubled inside quoted text, as other tools expect.
@@ -30,9 +30,10 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", options: dict | No
             partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` to a staging folder, then move it to ``target`` by rename.
 
-    Readers of ``target`` see either the previous complete folder or the new
-    complete one, never a half-written one.  A previous folder is moved aside
-    to ``<target>.previous-<id>`` (kept for rollback) rather than deleted.
+    Readers of ``target`` never see a half-written folder.  A previous folder is moved
+    aside to ``<target>.previous-<id>`` (kept for rollback) rather than deleted, and moved
+    back if the new one can't take its place.  If the run stops between the two moves,
+    ``finish_publishing`` does the second.
     """
     spark = df.sparkSession
     run = new_id()
@@ -41,13 +42,31 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", options: dict | No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    if exists(spark, target):
-        rename(spark, target, f"{target}.previous-{run}")
+    previous = f"{target}.previous-{run}"
+    replaces = exists(spark, target)
+    if replaces and not rename(spark, target, previous):
+        raise RuntimeError(f"could not move {target} aside")
     if not rename(spark, staging, target):
+        if replaces:
+            rename(spark, previous, target)
         raise RuntimeError(f"could not publish {staging} to {target}")
     return target
 
 
+def finish_publishing(spark: SparkSession, target: str) -> None:
+    """Put the new folder in place if a run stopped after it had moved the previous one aside.
+
+    Jobs that build on their own earlier output call this before they look for it.
+    """
+    if exists(spark, target):
+        return
+    names = names_beside(spark, target)
+    for run in [n.rpartition(".previous-")[2] for n in names if ".previous-" in n]:
+        staging = f"{target}.staging-{run}"
+        if staging.rpartition("/")[2] in names and not rename(spark, staging, target):
+            raise RuntimeError(f"could not publish {staging} to {target}")
+
+
 def write_csv_report(df: DataFrame, target: str) -> str:
     """Export a report as CSV files with a header into ``target``, replacing it in one step."""
     return publish(df, target, fmt="csv", options=CSV_OPTIONS)
