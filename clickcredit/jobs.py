@@ -439,12 +439,12 @@ def streaming_lead_attribution(spark: SparkSession, folder: str, out: str | None
 
 def streaming_lead_status_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "streaming_lead_status_upsert")
-    table = out + "/leads"
+    table, changes = out + "/leads", out + "/changes"
     if not exists(spark, table):
         stream_crm.seed_leads_table(t.read_leads(spark, folder), table)
-    stream_crm.lead_status_stream(_stream(spark, folder, "lead_updates"), table, out + "/unknown",
+    stream_crm.lead_status_stream(_stream(spark, folder, "lead_updates"), table, changes, out + "/unknown",
                                   out + "/checkpoint")
-    return stream_crm.read_leads_table(spark, table)
+    return stream_crm.read_leads_table(spark, table, changes)
 
 
 def streaming_visit_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from clickcredit.functions.expressions import UTM_KEY, day_key
 from clickcredit.plans import crm
 from clickcredit.plans.analytics import lookback_last_paid_click
 from clickcredit.sources import tables as t
+from clickcredit.sources.publish import publish
 from clickcredit.streaming.runner import (merge_buckets, read_bucketed, read_parts, run_batches,
                                           write_batch_part)
 
@@ -46,32 +47,31 @@ UPSERT_STORED = T.StructType([*t.LEADS_SCHEMA.fields, T.StructField("updated_at"
 
 
 def seed_leads_table(leads: DataFrame, table: str) -> None:
-    """Write the starting leads table in the bucketed layout the streaming merge updates."""
-    spark = leads.sparkSession
-    merge_buckets(spark, table, leads.select("lead_id"), "lead_id",
-                  lambda current: crm.as_stored(leads), UPSERT_STORED)
+    """Publish the starting leads table, which the stream never rewrites."""
+    publish(crm.as_stored(leads), table)
 
 
-def lead_status_stream(events: DataFrame, table: str, unknown: str, checkpoint: str) -> None:
-    """Merge each micro-batch of the change feed into the bucketed leads table.
+def lead_status_stream(events: DataFrame, table: str, changes: str, unknown: str, checkpoint: str) -> None:
+    """Store the latest event of each lead in a micro-batch of the change feed under the batch id.
 
-    Older and repeated events change nothing (see
-    :func:`clickcredit.plans.crm.apply_lead_updates`), so a replayed batch is
-    harmless; events of unknown leads are set aside under the batch id.
+    A batch writes as much as it holds, and a replayed batch replaces its own output.
+    Events of leads that ``table`` lacks are also set aside in ``unknown``.
     """
     spark = events.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = read_bucketed(spark, table, UPSERT_STORED)
-        write_batch_part(batch.join(stored.select("lead_id"), "lead_id", "left_anti"), unknown, batch_id)
-        merge_buckets(spark, table, batch.select("lead_id").distinct(), "lead_id",
-                      lambda current: crm.apply_lead_updates(current, batch)[0], UPSERT_STORED)
+        known = spark.read.schema(UPSERT_STORED).parquet(table).select("lead_id")
+        write_batch_part(batch.join(known, "lead_id", "left_anti"), unknown, batch_id)
+        write_batch_part(crm.latest_events(batch), changes, batch_id)
 
     run_batches(events, handle, checkpoint)
 
 
-def read_leads_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_bucketed(spark, table, UPSERT_STORED).select(*crm.UPSERT_COLUMNS)
+def read_leads_table(spark: SparkSession, table: str, changes: str) -> DataFrame:
+    """The starting leads with the latest of all stored events applied."""
+    events = read_parts(spark, changes, t.LEAD_UPDATES_SCHEMA).select(*t.LEAD_UPDATES_SCHEMA.fieldNames())
+    merged, _ = crm.apply_lead_updates(spark.read.schema(UPSERT_STORED).parquet(table), events)
+    return merged.select(*crm.UPSERT_COLUMNS)
 
 
 LOOKBACK_SCHEMA = T.StructType([
