@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 #: Places of each shard on the ring.
 REPLICAS = 512
 
+#: Positions that are numbered together.
+STRETCH = 16_384
+
 
 def virtual_nodes(shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Places on the ring, in order, and the shard that each belongs to."""
@@ -119,6 +122,23 @@ def assign(docs: DataFrame, ring: Ring) -> DataFrame:
     return docs.withColumn("shard", shards[ring.stretch(ring_key(docs))])
 
 
+def assign_in_order(docs: DataFrame, ring: Ring, position: str) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``, a row's number in its shard in the order of ``position``.
+
+    Slots have no gaps and start from 0.  ``position`` is dropped, and columns named ``shard``
+    or ``slot`` are replaced.  Rows are numbered within stretches of positions, so no task
+    orders a whole shard.
+    """
+    placed = assign(docs, ring).withColumn("_stretch", F.floor(F.col(position) / STRETCH))
+    before = Window.partitionBy("shard").orderBy("_stretch")
+    starts = (placed.groupBy("shard", "_stretch").count()
+              .select("shard", "_stretch", (F.sum("count").over(before) - F.col("count")).alias("_start")))
+    inside = Window.partitionBy("shard", "_stretch").orderBy(position)
+    return (placed.withColumn("_rank", F.row_number().over(inside)).join(starts, ["shard", "_stretch"])
+            .select(*[c for c in docs.columns if c not in ("shard", "slot", position)], "shard",
+                    (F.col("_start") + F.col("_rank") - 1).alias("slot")))
+
+
 def with_slots(docs: DataFrame, ring: Ring) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, a row's number in its shard, without gaps from 0.
 

@@ -11,6 +11,9 @@ from clickcredit.llm.scratch import stored
 
 SHARDS = 40
 
+#: Column that carries the mixed order to the shards, since tables don't keep the order of their rows.
+PLACE = "mix_position"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon, learned from the table of labels, doesn't call toxic."""
@@ -29,13 +32,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in files whose order interleaves the sources in their target weights."""
-    return mixing.in_order(mixing.mix(docs, mixing.softened_weights(docs)))
+    """All documents, with their place in an order that interleaves the sources in their target weights."""
+    return mixing.mix(docs, mixing.softened_weights(docs), position=PLACE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard, still in mixed order, so that each shard is mixed too."""
-    return sharding.assign(docs, sharding.balanced_ring(docs.select("doc_id"), SHARDS))
+    """The documents with their shard and their slot in it; read by slot, each shard is mixed too."""
+    return sharding.assign_in_order(docs, sharding.balanced_ring(docs.select("doc_id"), SHARDS), PLACE)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

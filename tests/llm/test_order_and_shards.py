@@ -4,7 +4,9 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from clickcredit.llm import mixing, sharding
+from clickcredit.llm.scratch import stored
 
 
 def test_sources_stay_within_a_block_of_their_weights():
@@ -40,3 +42,20 @@ def test_shards_are_even_and_keys_stay_when_one_is_added(spark):
         assert {r["doc_id"]: r["shard"] for r in sharding.assign(docs, ring).collect()} == shards[n]
     moved = sum(shards[8][i] != shards[9][i] for i in shards[8]) / len(shards[8])
     assert moved < 0.25  # a ninth has to move
+
+
+def test_shards_of_a_stored_corpus_are_mixed_by_slot(spark):
+    docs = spark.createDataFrame([(i, "big" if i % 10 else "small") for i in range(40_000)], "doc_id long, source string")
+    mixed = stored(corpus_pipeline.mix_sources(spark, docs, ""), "test-mix")
+    rows = stored(corpus_pipeline.shard(spark, mixed, ""), "test-shards").collect()
+    shards = {}
+    for r in rows:
+        shards.setdefault(r["shard"], {})[r["slot"]] = r["source"]
+    assert len({r["doc_id"] for r in rows}) == 40_000 and len(shards) == corpus_pipeline.SHARDS
+    # The weights are 3 to 1, and the small source lasts for 16,000 of the 40,000 rows.
+    early = Counter()
+    for slots in shards.values():
+        assert sorted(slots) == list(range(len(slots)))
+        assert "small" not in [slots[i] for i in range(len(slots) // 2, len(slots))]
+        early.update(slots[i] for i in range(300))
+    assert abs(early["small"] / early.total() - 0.25) < 0.02
