@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
-
-#: Documents of a block, the unit that the schedule deals out.
-BLOCK_ROWS = 16
-
-#: Slots after which the schedule repeats; weights are rounded to this fraction.
-PERIOD = 1000
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Sources that get a weight of their own; the rest are pooled.
 NAMED = 500
+
+#: Name under which a dictionary of weights holds that of all sources it doesn't name.
 REST = "(rest)"
 
-#: Rows of a source that are numbered together.
+#: Rows that are numbered together, on average.
 BUCKET_ROWS = 4096
 
+#: Most stretches of the order that are numbered apart.
+STRETCHES = 10_000
+
+#: Stands for a weight of 0, so that such a source comes last.
+LEAST = 1e-100
+
 
 def softened_weights(docs: DataFrame, power: float = 0.5, source: str = "source") -> dict[str, float]:
     """Target weights that grow with the ``power`` of a source's size, for the largest ``NAMED`` sources."""
@@ -29,124 +30,82 @@ def softened_weights(docs: DataFrame, power: float = 0.5, source: str = "source"
     return {r[source]: r["count"] ** power for r in counts}
 
 
-def shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period: its weight's share, rounded so that the sum is right, at least 1."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    slots = {s: int(x) + 1 for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
+def never_null(name: Column) -> Column:
+    """A key for joins that tells null from every name."""
+    return F.coalesce(F.concat(F.lit("="), name.cast("string")), F.lit(""))
 
 
-def one_period(slots: dict[str, int]) -> list[str]:
-    """The source of each slot of a period.
-
-    Block k of a source with n slots in a period of P is released at slot floor(k P / n) and due by
-    ceil((k + 1) P / n).  Of the released blocks the one due first comes next.  All
-    deadlines are met, so at any time each source is less than one block from its target.
-    """
-    period = sum(slots.values())
-    released: list[list[tuple[int, str]]] = [[] for _ in range(period)]
-    for source, n in slots.items():
-        for k in range(n):
-            released[k * period // n].append((-(-(k + 1) * period // n), source))
-    waiting: list[tuple[int, str]] = []
-    order = []
-    for blocks in released:
-        for block in blocks:
-            heapq.heappush(waiting, block)
-        order.append(heapq.heappop(waiting)[1])
-    return order
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, list[tuple[int, int, int, np.ndarray]]]:
-    """When all blocks of all sources come.
-
-    Whole periods follow each other until a source has too few blocks for another; it ends in the
-    next period, and the remaining sources go on with their weights scaled up.  Each
-    source gets stretches of blocks: number of the first, first slot, slots in a period, and the places
-    of its blocks in a period.
-    """
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done = dict.fromkeys(left, 0)
-    plan: dict[str, list] = {s: [] for s in left}
-    now = 0
-    while left:
-        slots = shares({s: weights[s] for s in left}, max(PERIOD, 20 * len(left)))
-        order = one_period(slots)
-        places = {s: np.flatnonzero(np.array([x == s for x in order])) for s in left}
-        whole = min(left[s] // slots[s] for s in left)
-        if whole:
-            for s in left:
-                plan[s].append((done[s], now, len(order), places[s]))
-                done[s] += whole * slots[s]
-                left[s] -= whole * slots[s]
-            now += whole * len(order)
-        taken: dict[str, list[int]] = {s: [] for s in left}
-        slot = 0
-        for s in order:
-            if len(taken[s]) < left[s]:
-                taken[s].append(slot)
-                slot += 1
-        for s, at in taken.items():
-            if at:
-                plan[s].append((done[s], now, len(order), np.array(at)))
-                done[s] += len(at)
-        now += slot
-        left = {s: left[s] - len(taken[s]) for s in left if left[s] > len(taken[s])}
-    return plan
-
-
-def mix(docs: DataFrame, weights: dict[str, float], source: str = "source", position: str = "position") -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame | dict[str, float], source: str = "source", position: str = "position") -> DataFrame:
     """``docs`` with a ``position``: ordered by it, the sources interleave in their target weights.
 
-    Every row stays.  A source's documents come in the order of a hash of their ids, in blocks
-    of ``BLOCK_ROWS``.  When a source is used up, the others go on in proportion.  Sources that ``weights``
-    doesn't name, null among them, are pooled under ``REST``, with the smallest weight unless
-    it is given.  Positions grow from 0 with gaps where a source's last block isn't full.  No
-    weights and no rows are fine.  Other columns are kept; one named ``position`` is replaced.
+    Every row stays.  A source's documents come in the order of a hash of their ids, and its
+    k-th document is due at k / weight; the document due first comes next.  When a source is
+    used up, the others go on in proportion.  Due times come from the exact weights, so
+    a source's distance from its target doesn't grow with the corpus.  It is at most one
+    document and the source's share of one document for each other source.
+
+    ``weights`` is a table ``(source, weight)``, in which the source may be null, or a
+    dictionary.  Sources that a dictionary doesn't name, null among them, are pooled under
+    ``REST``.  Sources and pools without a weight get what the others have for as many rows.
+    Positions count from 0 without gaps.  No weights and no rows are fine.  Other columns are
+    kept; one named ``position`` is replaced.
 
-    Sources are numbered in buckets of about ``BUCKET_ROWS`` rows, so a source may hold most of the
-    corpus; the driver sees a count for each named source.
+    Both sources and the whole order are numbered in small parts, so a source may hold most of
+    the corpus, and there may be any number of sources.
     """
     columns = [c for c in docs.columns if c != position]
-    names = list(weights)
-    weights = {REST: min(weights.values(), default=1.0)} | weights
-    name = F.when(F.col(source).isin(names), F.col(source)).otherwise(REST) if names else F.lit(REST)
-    named = docs.withColumn("_name", name)
-    counts = {r["_name"]: r["count"] for r in named.groupBy("_name").count().collect()}
-    plan = schedule({s: -(-n // BLOCK_ROWS) for s, n in counts.items()}, weights)
-    if not counts:
-        return docs.withColumn(position, F.lit(0).cast("long"))
-    buckets = F.create_map(*[F.lit(x) for s, n in counts.items() for x in (s, -(-n // BUCKET_ROWS))])
+    name = F.col(source)
+    if isinstance(weights, dict):
+        name = F.when(name.isin([s for s in weights if s != REST]), name).otherwise(REST)
+        weights = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    weights = weights.select(never_null(F.col("source")).alias("_name"), F.col("weight").cast("double").alias("_weight"))
     # Rows without an id are spread by all their columns.
     key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(*columns))
-    placed = named.withColumn("_key", key).withColumn("_bucket", F.pmod("_key", buckets[F.col("_name")]))
-    before = Window.partitionBy("_name").orderBy("_bucket")
+    named = docs.select(*columns, never_null(name).alias("_name"), key.alias("_key"))
+    rated = F.col("_weight").isNotNull()
+    total, known, weight = (
+        named.groupBy("_name").count().join(weights, "_name", "left")
+        .agg(F.sum("count"), F.sum(F.when(rated, F.col("count"))), F.sum("_weight")).first())
+    if not total:
+        return docs.select(*columns, F.lit(0).cast("long").alias(position))
+    usual = weight / known if known and weight else 1.0
+
+    placed = named.withColumn("_bucket", F.pmod("_key", F.lit(-(-total // BUCKET_ROWS))))
+    whole = Window.partitionBy("_name")
     starts = (placed.groupBy("_name", "_bucket").count()
-              .select("_name", "_bucket", (F.sum("count").over(before) - F.col("count")).alias("_start")))
+              .withColumn("_start", F.sum("count").over(whole.orderBy("_bucket")) - F.col("count"))
+              .withColumn("_size", F.sum("count").over(whole))
+              .join(weights, "_name", "left")
+              .select("_name", "_bucket", "_start",
+                      F.greatest(F.coalesce("_weight", F.col("_size") * usual), F.lit(LEAST)).alias("_weight")))
     inside = Window.partitionBy("_name", "_bucket").orderBy("_key", "doc_id")
-    ranked = (placed.join(starts, ["_name", "_bucket"])
-              .withColumn("_rank", F.col("_start") + F.row_number().over(inside) - 1))
-
-    @F.pandas_udf("long")
-    def slot(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for source_name, rank in batches:
-            out = np.zeros(len(rank), np.int64)
-            for s, rows in pd.Series(np.arange(len(rank))).groupby(source_name.to_numpy()):
-                ranks = rank.to_numpy()[rows]
-                block = ranks // BLOCK_ROWS
-                stretch = np.searchsorted([first for first, *_ in plan[s]], block, "right") - 1
-                for i in np.unique(stretch):
-                    first, start, period, places = plan[s][i]
-                    here = stretch == i
-                    turn, place = np.divmod(block[here] - first, len(places))
-                    slots = start + turn * period + places[place]
-                    out[rows.to_numpy()[here]] = slots * BLOCK_ROWS + ranks[here] % BLOCK_ROWS
-            yield pd.Series(out)
-
-    return ranked.withColumn(position, slot("_name", "_rank")).select(*columns, position)
+    # Sources start at different times within their first document's, or equal ones would come in turns of all.
+    offset = F.pmod(F.xxhash64("_name", F.lit("offset")), F.lit(1 << 20)) / (1 << 20)
+    due = (placed.withColumn("_rank", F.row_number().over(inside) - 1)
+           .join(starts, ["_name", "_bucket"])
+           .withColumn("_due", (F.col("_start") + F.col("_rank") + offset) / F.col("_weight"))
+           .select(*columns, "_name", "_key", "_due"))
+    return numbered(due, ["_due", "_name", "_key", "doc_id"], min(STRETCHES, -(-total // BUCKET_ROWS)), position).select(*columns, position)
+
+
+def numbered(rows: DataFrame, order: list[str], stretches: int, position: str) -> DataFrame:
+    """``rows`` with their number in an ``order`` whose first column is a double, counted in stretches of similar size."""
+    first = order[0]
+    cuts = [i / stretches for i in range(1, stretches)]
+    edges = np.unique(rows.agg(F.percentile_approx(first, cuts, 20 * stretches)).first()[0]) if cuts else np.array([])
+
+    @F.pandas_udf("int")
+    def stretch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for values in batches:
+            yield pd.Series(np.searchsorted(edges, values.to_numpy()).astype(np.int32))
+
+    cut = rows.withColumn("_stretch", stretch(first))
+    sizes = np.zeros(len(edges) + 1, int)
+    for row in cut.groupBy("_stretch").count().collect():
+        sizes[row["_stretch"]] = row["count"]
+    starts = F.array(*[F.lit(int(n)) for n in np.cumsum(sizes) - sizes])
+    inside = Window.partitionBy("_stretch").orderBy(*order)
+    return cut.withColumn(position, (starts[F.col("_stretch")] + F.row_number().over(inside) - 1).cast("long"))
 
 
 def in_order(mixed: DataFrame, position: str = "position") -> DataFrame:

@@ -9,13 +9,23 @@ from clickcredit.llm import mixing, sharding
 from clickcredit.llm.scratch import stored
 
 
-def test_sources_stay_within_a_block_of_their_weights():
-    slots = mixing.shares({"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.001}, 1000)
-    order = mixing.one_period(slots)
-    assert sum(slots.values()) == 1000 and Counter(order) == slots
-    for source, n in slots.items():
-        done = np.cumsum([s == source for s in order])
-        assert (abs(done - np.arange(1, 1001) * n / 1000) < 1).all()
+def distance_from_target(mixed, weights, rows):
+    """The most documents by which a source is off its exact weight anywhere in the first ``rows`` positions."""
+    order = np.array([r["source"] for r in mixed.where(mixed.position < rows).orderBy("position").select("source").collect()])
+    assert len(order) == rows
+    share = {s: w / sum(weights.values()) for s, w in weights.items()}
+    return max(abs(np.cumsum(order == s) - np.arange(1, rows + 1) * w).max() for s, w in share.items())
+
+
+def test_sources_stay_close_to_their_exact_weights(spark):
+    few = {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.001}
+    # One source is ten times as large as each of 20 others; weights are the roots of the sizes.
+    many = {"big": 10**0.5} | {f"s{i}": 1.0 for i in range(20)}
+    for weights, rows in ((few, 60_000), (many, 160_000)):
+        total = sum(weights.values())
+        docs = [(s, ) for s, w in weights.items() for _ in range(int(rows * w / total) + 20)]
+        table = spark.createDataFrame([(i, s) for i, (s, ) in enumerate(docs)], "doc_id long, source string")
+        assert distance_from_target(mixing.mix(table, weights), weights, rows) < 16
 
 
 def test_every_row_has_its_place_and_weights_hold_while_all_sources_last(spark):
