@@ -8,9 +8,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-#: Sources that get a weight of their own; the rest are pooled.
-NAMED = 500
-
 #: Name under which a dictionary of weights holds that of all sources it doesn't name.
 REST = "(rest)"
 
@@ -24,10 +21,9 @@ STRETCHES = 10_000
 LEAST = 1e-100
 
 
-def softened_weights(docs: DataFrame, power: float = 0.5, source: str = "source") -> dict[str, float]:
-    """Target weights that grow with the ``power`` of a source's size, for the largest ``NAMED`` sources."""
-    counts = docs.groupBy(source).count().where(F.col(source).isNotNull()).orderBy(F.desc("count"), source).limit(NAMED).collect()
-    return {r[source]: r["count"] ** power for r in counts}
+def softened_weights(docs: DataFrame, power: float = 0.5, source: str = "source") -> DataFrame:
+    """Target weights ``(source, weight)`` that grow with the ``power`` of a source's size; rows without a source are one too."""
+    return docs.groupBy(F.col(source).alias("source")).agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
 
 
 def never_null(name: Column) -> Column:

@@ -28,6 +28,16 @@ def test_sources_stay_close_to_their_exact_weights(spark):
         assert distance_from_target(mixing.mix(table, weights), weights, rows) < 16
 
 
+def test_many_small_sources_and_rows_without_one_are_spread_over_the_order(spark):
+    # 2,000 sources of 10 rows have a weight of 10 ** 0.5 each, the 10,000 rows without a source one of 100.
+    rows = [(i, f"s{i % 2000}") for i in range(20_000)] + [(i, None) for i in range(20_000, 30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    mixed = mixing.mix(docs, mixing.softened_weights(docs)).where("position < 10000")
+    early = Counter(r["source"] for r in mixed.collect())
+    assert len(early) == 2001 and abs(early[None] / 10_000 - 100 / (100 + 2000 * 10**0.5)) < 0.005
+    assert {n for s, n in early.items() if s} <= {4, 5, 6}
+
+
 def test_every_row_has_its_place_and_weights_hold_while_all_sources_last(spark):
     rows = [(i, "big" if i % 10 else "small") for i in range(40_000)] + [(40_000, None), (40_001, "unnamed")]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string"), {"big": 3.0, "small": 1.0, mixing.REST: 0.01})
