@@ -90,17 +90,22 @@ def tiled(shifts: dict[int, list[int]], length: int) -> int:
     return int(item_used.sum())
 
 
-def blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The items of ``benchmark(item_id, text)`` in blocks of about ``BLOCK_WORDS`` words."""
-    held, words = [], 0
-    for row in benchmark.where("text is not null and item_id is not null").select("item_id", "text").toLocalIterator():
-        held.append((row["item_id"], row["text"]))
+def blocks(benchmark: DataFrame) -> Iterator[tuple[list[int | None], Benchmark]]:
+    """The distinct rows of ``benchmark(item_id, text)`` in blocks of about ``BLOCK_WORDS`` words.
+
+    A block knows its items by their number in it, since ids may be missing or stand for
+    several texts; the ids come in a list beside it.
+    """
+    ids, texts, words = [], [], 0
+    for row in benchmark.where("text is not null").select("item_id", "text").distinct().toLocalIterator():
+        ids.append(row["item_id"])
+        texts.append(row["text"])
         words += row["text"].count(" ") + 1
         if words >= BLOCK_WORDS:
-            yield Benchmark(held)
-            held, words = [], 0
-    if held:
-        yield Benchmark(held)
+            yield ids, Benchmark(list(enumerate(texts)))
+            ids, texts, words = [], [], 0
+    if texts:
+        yield ids, Benchmark(list(enumerate(texts)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -110,14 +115,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8)
     its words; case and punctuation don't count.  Every whole text is compared with all items,
     block by block; tasks hold one block, so memory doesn't grow with the benchmark.  Null and empty
     texts hold nothing, and items of fewer than ``SEED`` words are held by nothing.  Repeated
-    rows are reported as often as they come.  Extra columns are ignored.
+    documents are reported as often as they come, repeated items once.  Texts that share an
+    item_id are items of their own, and so are those without one.  Extra columns are ignored.
     """
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
     found = texts.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
-    for i, block in enumerate(blocks(benchmark)):
-        def compare(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
+    for i, (ids, block) in enumerate(blocks(benchmark)):
+        def compare(batches: Iterator[pa.RecordBatch], ids: list[int | None] = ids, block: Benchmark = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [(doc, item, share) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                rows = [(doc, ids[item], share) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
                         for item, share in block.coverage(text.as_py()).items() if share >= threshold]
                 columns = list(zip(*rows)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays(
@@ -134,7 +140,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, threshold: float =
     Rows are judged where they are read, so no text is shuffled.
     """
     kept = docs
-    for block in blocks(benchmark):
+    for _, block in blocks(benchmark):
         def judged(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 shares = (max(block.coverage(text.as_py() or "").values(), default=0) for text in batch.column("text"))

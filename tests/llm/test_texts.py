@@ -56,6 +56,15 @@ def test_a_large_benchmark_is_compared_in_blocks(spark, monkeypatch):
     assert [r["doc_id"] for r in tiling.without_benchmark(docs, benchmark).collect()] == [9]
 
 
+def test_benchmark_rows_with_shared_missing_and_repeated_ids(spark):
+    texts = ["one two three four five six", "red green blue white black grey", "north south east west up down"]
+    benchmark = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[2])], "item_id long, text string")
+    docs = spark.createDataFrame([*enumerate(texts), (3, "red green blue white black"), (9, "clean text of more than five words")], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], round(r["coverage"], 3)) for r in tiling.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 1, 1.0), (1, 1, 1.0), (2, None, 1.0), (3, 1, 0.833)}
+    assert [r["doc_id"] for r in tiling.without_benchmark(docs, benchmark).collect()] == [9]
+
+
 def test_fingerprints_locate_edits(spark):
     texts = {i: "\n".join(f"Line {i * j} has a sentence of its own. And one more." for j in range(30)) for i in range(5000, 0, -7)}
     rows = {r["doc_id"]: r for r in merkle.compare_with_edits(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
