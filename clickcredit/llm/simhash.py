@@ -169,6 +169,13 @@ def hex_digits(bits: str) -> Column:
     return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
 
+def rooted(distinct: DataFrame, radius: int) -> DataFrame:
+    """``distinct(bits, ...)`` with ``root``, which is equal for all fingerprints linked within ``radius`` bits."""
+    roots = connected_components(near_links(distinct.select("bits"), radius))
+    return (distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+            .withColumn("root", F.coalesce("root", "bits")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -181,19 +188,24 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFra
     costs no more than one document.
     """
     hashed = stored(fingerprints(docs, width), "simhash-fingerprints")
-    distinct = hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("bits"), radius))
-    placed = (distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
-              .withColumn("root", F.coalesce("root", "bits")))
+    placed = rooted(hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id")), radius)
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (hashed.join(placed.join(firsts, "root").select("bits", "component_id"), "bits")
             .select("doc_id", hex_digits("bits").alias("fingerprint"), "component_id"))
 
 
 def keep_first(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component, the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate component, one with the smallest doc_id.
 
-    Rows without a doc_id stay.
+    Rows are told apart by a stored number, so of rows that share an id, or have none, one stays too.
+    Rows without a doc_id stay only where no other row of the component has one.
     """
-    dropped = near_duplicates(docs, width, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    # The fingerprints carry the number in place of the id.
+    bits = fingerprints(numbered.select(F.col("_row").alias("doc_id"), "text"), width).withColumnRenamed("doc_id", "_row")
+    hashed = stored(bits.join(numbered.select("_row", F.col("doc_id").cast("long")), "_row"), "simhash-fingerprints")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    placed = rooted(hashed.groupBy("bits").agg(F.min(rank).alias("first")), radius)
+    kept = placed.groupBy("root").agg(F.min("first").alias("first")).select("first._row")
+    dropped = hashed.select("_row").join(kept, "_row", "left_anti")
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)

@@ -26,7 +26,7 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def items(spark):
-    return spark.createDataFrame([(1, None), (None, "an item without an id is left out"), (2, "short"), (3, "a stupid copy of the same text")],
+    return spark.createDataFrame([(1, None), (None, "an item without an id takes part"), (2, "short"), (3, "a stupid copy of the same text")],
                                  "item_id long, text string")
 
 
@@ -65,8 +65,8 @@ def test_filters_keep_rows_without_text_or_id(docs, items):
     assert ids(toxicity.keep_harmless(docs, lexicon)) == clean
     assert ids(tiling.without_benchmark(docs, items)) == clean
     assert {r[0] for r in tiling.contaminated(docs, items).select("doc_id").collect()} == {7}
-    # Texts without words have one fingerprint, so one of them stands for all; copies of an id are one document.
-    assert ids(simhash.keep_first(docs)) == ["-6", "1", "4", "5", "7", "7", "7", "None", "None"]
+    # Texts without words have one fingerprint, so one of them stands for all; of repeated rows one stays.
+    assert ids(simhash.keep_first(docs)) == ["-6", "1", "4", "5", "7", "None"]
     assert simhash.keep_first(docs).columns == docs.columns
 
 
