@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from clickcredit.llm import chat, identifiers, language, merkle, mixing, repeats, sharding, simhash, tiling, toxicity
+from clickcredit.llm import (chat, divergence, identifiers, language, merkle, mixing, negatives, packing, repeats, sharding, simhash, tiling,
+                             toxicity)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +93,28 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations with their turns in a legal order, rendered for training."""
     return chat.format_chats(read(spark, folder, "conversations"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its most particular ones."""
+    return divergence.audit_sources(read(spark, folder, "documents"), least_docs=30, top=50)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as the positives of each hundredth row.
+
+    A seventh of the rows get the next label first, which stands in for wrong labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return negatives.mine_negatives(rows, anchors="id % 100 = 0", positives=5, negatives=5, least_percent=80)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents in sequences of 1024 tokens, with a checksum of each piece's ids.
+
+    ``tokenizers`` is a folder with the file ``byte_bpe_50k.json``; by default the environment variable TOKENIZER_DIR names it.
+    """
+    vocabulary = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    pieces = packing.pack_documents(read(spark, folder, "documents"), vocabulary, size=1024, end=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
