@@ -15,7 +15,7 @@ from clickcredit.llm.scratch import stored
 CELLS = 1 << 21
 
 #: Rows of a node that is compared row by row, and the most children of one that isn't.
-LEAF, CHILDREN = 128, 32
+LEAF, CHILDREN = 2048, 16
 
 
 @dataclass

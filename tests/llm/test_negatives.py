@@ -48,7 +48,8 @@ def test_large_components_have_exact_scores(spark):
     assert found == {(0, 1, 1, 2, square + 3 * 65536, square + 2 * 65536)}
 
 
-def test_nodes_cover_their_rows_and_lie_apart():
+def test_nodes_cover_their_rows_and_lie_apart(monkeypatch):
+    monkeypatch.setattr(negatives, "LEAF", 64)
     points = np.random.default_rng(1).normal(size=(3000, 3))
     rows, nodes = [], [negatives.cover_tree(points, np.arange(3000))]
     for node in nodes:
