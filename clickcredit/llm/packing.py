@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -30,6 +31,8 @@ def encoder(vocabulary: str) -> Callable[[str], bytes]:
     ``vocabulary`` is the JSON text of a byte-level tokenizer.  Words and their spaces are encoded once and
     remembered, since a corpus repeats them.
     """
+    # A task has one core, and threads of its own would only wait for it.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
