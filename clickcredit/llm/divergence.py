@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,11 @@ from clickcredit.llm.scratch import stored
 #: A term is a run of ASCII letters and other characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Different chunks of documents, over all groups, that one block of documents holds.
-BLOCK_CHUNKS = 1 << 19
+#: Chunks in the documents of a block, counted once for each document.
+BLOCK_CHUNKS = 1 << 21
+
+#: Bytes up to which a table of terms is sent to all tasks; a larger one is joined by shuffling.
+SENT_BYTES = 1 << 26
 
 #: Probabilities that one task compares at a time.
 CELLS = 1 << 21
@@ -36,30 +40,40 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
         from pyspark import TaskContext
 
         block = TaskContext.get().partitionId() << 32
-        found: dict[tuple, list] = {}
-        doc = held = 0
+        numbers: dict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        groups: dict[tuple, int] = defaultdict()
+        groups.default_factory = groups.__len__
+        chunks, counts, sizes, owners = array("q"), array("q"), [], []
 
         def emptied() -> pa.RecordBatch:
-            lang, source, chunk = zip(*found)
-            counts, members = zip(*((v[0], v[1:]) for v in found.values()))
-            columns = [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(chunk, pa.binary()).cast(pa.string()),
-                       pa.array([block] * len(found), pa.int64()), pa.array(members, pa.list_(pa.int32())), pa.array(counts, pa.int64())]
+            doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+            key = np.asarray(owners)[doc] * len(numbers) + np.frombuffer(chunks, np.int64)
+            order = np.argsort(key, kind="stable")
+            starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+            group, chunk = np.divmod(key[order][starts], len(numbers))
+            lang, source = (pa.array(names, pa.string()).take(pa.array(group)) for names in zip(*groups))
+            members = pa.ListArray.from_arrays(pa.array(np.append(starts, len(key)), pa.int32()), pa.array(doc[order]))
+            columns = [lang, source, pa.array(list(numbers), pa.binary()).take(pa.array(chunk)).cast(pa.string()),
+                       pa.array(np.full(len(starts), block)), members, pa.array(np.add.reduceat(np.frombuffer(counts, np.int64)[order], starts))]
             return pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "block", "members", "occurrences"])
 
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                counts = Counter(text.as_py().lower().split())
-                for chunk, n in counts.items():
-                    entry = found.setdefault((lang, source, chunk), [0])
-                    entry[0] += n
-                    entry.append(doc)
-                doc += 1
-                held += len(counts)
-                if held > BLOCK_CHUNKS:
+                found = Counter(text.as_py().lower().split())
+                if not found:
+                    continue
+                chunks.extend(map(numbers.__getitem__, found))
+                counts.extend(found.values())
+                sizes.append(len(found))
+                owners.append(groups[lang, source])
+                if len(chunks) > BLOCK_CHUNKS:
                     yield emptied()
-                    found.clear()
-                    block, doc, held = block + 1, 0, 0
-        if found:
+                    block += 1
+                    numbers.clear()
+                    groups.clear()
+                    chunks, counts, sizes, owners = array("q"), array("q"), [], []
+        if sizes:
             yield emptied()
 
     # Bytes split at ASCII white space only, which no term holds.
@@ -67,14 +81,26 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
             .mapInArrow(counted, "lang string, source string, chunk string, block long, members array<int>, occurrences long"))
 
 
-def term_counts(chunks: DataFrame) -> DataFrame:
-    """``(lang, source, term, docs, occurrences)`` from :func:`chunk_counts`; each different chunk is cut into terms once."""
-    # Stored, so that the join can split the rows of a chunk that most documents have.
-    terms = stored(chunks.select("chunk").distinct()
-                   .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-                   .groupBy("chunk", "term").agg(F.count("*").alias("times")), "divergence-dictionary")
+def sent(table: DataFrame) -> DataFrame:
+    """The stored ``table``, marked to be sent to all tasks if its checked size allows that."""
+    size = table.agg(F.sum(sum((F.octet_length(c) for c, kind in table.dtypes if kind == "string"), F.lit(64)))).first()[0]
+    return F.broadcast(table) if (size or 0) <= SENT_BYTES else table
+
+
+def term_counts(chunks: DataFrame, least_docs: int) -> DataFrame:
+    """``(lang, source, term, docs, occurrences)`` from :func:`chunk_counts`, of all terms that may be in ``least_docs`` documents of a language.
+
+    Each different chunk of a language is cut into terms once.  A term can't be in more documents than its chunks are,
+    added up, so rare terms are left out before documents are told apart.
+    """
+    pieces = stored(chunks.groupBy("lang", "chunk").agg(F.sum(F.size("members")).alias("docs"))
+                    .select("lang", "chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+                    .groupBy("lang", "chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "divergence-pieces")
+    common = stored(pieces.groupBy("lang", "term").agg(F.sum("docs").alias("most")).where(F.col("most") >= least_docs)
+                    .select("lang", "term"), "divergence-common")
+    terms = stored(pieces.join(sent(common), ["lang", "term"]).select("lang", "chunk", "term", "times"), "divergence-dictionary")
     # Chunks of a document that share a term are in one block, so its documents can be told apart there.
-    in_blocks = (chunks.join(terms, "chunk").groupBy("lang", "source", "block", "term")
+    in_blocks = (chunks.join(sent(terms), ["lang", "chunk"]).groupBy("lang", "source", "block", "term")
                  .agg(F.sum(F.col("occurrences") * F.col("times")).alias("occurrences"), F.collect_list("members").alias("members")))
     different = F.when(F.size("members") == 1, F.size(F.col("members")[0])).otherwise(F.size(F.array_distinct(F.flatten("members"))))
     return (in_blocks.select("lang", "source", "term", "occurrences", different.alias("docs"))
@@ -129,7 +155,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataF
     like others.  An empty table gives no rows.
     """
     read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(stored(chunk_counts(read), "divergence-chunks")), "divergence-terms")
+    counts = stored(term_counts(chunk_counts(read), least_docs), "divergence-terms")
     in_lang = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("all"))
                .where(F.col("docs") >= least_docs).select("lang", "term", "all"))
     kept = stored(counts.join(in_lang, ["lang", "term"]).select("lang", "source", "term", "occurrences", "all"), "divergence-kept")

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from clickcredit.llm import divergence
 
 
@@ -33,7 +35,9 @@ def audited(rows, least_docs, top):
     return result
 
 
-def test_distances_equal_plain_counting(spark, monkeypatch):
+@pytest.mark.parametrize("sent_bytes", [0, 1 << 20])
+def test_distances_equal_plain_counting(spark, monkeypatch, sent_bytes):
+    monkeypatch.setattr(divergence, "SENT_BYTES", sent_bytes)
     monkeypatch.setattr(divergence, "CELLS", 40)  # several tasks for each language
     rng = random.Random(1)
     # Invented words; those with signs are other chunks with the same terms.
@@ -50,5 +54,5 @@ def test_distances_equal_plain_counting(spark, monkeypatch):
 def test_documents_are_counted_right_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK_CHUNKS", 3)
     docs = spark.createDataFrame([("en", "a", "one One, two")] * 9, "lang string, source string, text string").coalesce(1)
-    counts = divergence.term_counts(divergence.chunk_counts(docs)).collect()
+    counts = divergence.term_counts(divergence.chunk_counts(docs), 1).collect()
     assert {(r["term"], r["docs"], r["occurrences"]) for r in counts} == {("one", 9, 18), ("two", 9, 9)}
