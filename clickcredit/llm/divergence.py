@@ -87,24 +87,29 @@ def sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if (size or 0) <= SENT_BYTES else table
 
 
-def term_counts(chunks: DataFrame, least_docs: int) -> DataFrame:
-    """``(lang, source, term, docs, occurrences)`` from :func:`chunk_counts`, of all terms that may be in ``least_docs`` documents of a language.
+def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
+    """``(lang, source, term, occurrences)`` of ``docs(lang, source, text)``, for terms in at least ``least_docs`` documents of the language.
 
-    Each different chunk of a language is cut into terms once.  A term can't be in more documents than its chunks are,
-    added up, so rare terms are left out before documents are told apart.
+    Each different chunk of a language is cut into terms once, and its terms are joined to the counts of the chunk.
+    A term is in no more documents than its chunks are, added up, and in no fewer than one of them.
+    Documents are told apart only where these bounds don't settle it.
     """
+    chunks = chunk_counts(docs.withColumn("source", F.lit("")))
     pieces = stored(chunks.groupBy("lang", "chunk").agg(F.sum(F.size("members")).alias("docs"))
                     .select("lang", "chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
                     .groupBy("lang", "chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "divergence-pieces")
-    common = stored(pieces.groupBy("lang", "term").agg(F.sum("docs").alias("most")).where(F.col("most") >= least_docs)
-                    .select("lang", "term"), "divergence-common")
-    terms = stored(pieces.join(sent(common), ["lang", "term"]).select("lang", "chunk", "term", "times"), "divergence-dictionary")
+    common = stored(pieces.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"))
+                    .where(F.col("most") >= least_docs).select("lang", "term", (F.col("least") < least_docs).alias("open")), "divergence-common")
+    terms = stored(pieces.join(sent(common), ["lang", "term"]).select("lang", "chunk", "term", "times", "open"), "divergence-dictionary")
+    used = stored(chunk_counts(docs).join(sent(terms), ["lang", "chunk"])
+                  .select("lang", "source", "term", (F.col("occurrences") * F.col("times")).alias("occurrences"),
+                          F.when(F.col("open"), F.col("block")).alias("block"), F.when(F.col("open"), F.col("members")).alias("members")),
+                  "divergence-used")
     # Chunks of a document that share a term are in one block, so its documents can be told apart there.
-    in_blocks = (chunks.join(sent(terms), ["lang", "chunk"]).groupBy("lang", "source", "block", "term")
-                 .agg(F.sum(F.col("occurrences") * F.col("times")).alias("occurrences"), F.collect_list("members").alias("members")))
-    different = F.when(F.size("members") == 1, F.size(F.col("members")[0])).otherwise(F.size(F.array_distinct(F.flatten("members"))))
-    return (in_blocks.select("lang", "source", "term", "occurrences", different.alias("docs"))
-            .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences")))
+    rare = (used.where("block is not null").groupBy("lang", "term", "block")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("members")))).alias("docs"))
+            .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") < least_docs))
+    return used.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("occurrences")).join(rare, ["lang", "term"], "left_anti")
 
 
 def probability(count: Column, total: Column, terms: Column) -> Column:
@@ -155,10 +160,9 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataF
     like others.  An empty table gives no rows.
     """
     read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(chunk_counts(read), least_docs), "divergence-terms")
-    in_lang = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("all"))
-               .where(F.col("docs") >= least_docs).select("lang", "term", "all"))
-    kept = stored(counts.join(in_lang, ["lang", "term"]).select("lang", "source", "term", "occurrences", "all"), "divergence-kept")
+    counts = stored(term_counts(read, least_docs), "divergence-terms")
+    in_lang = counts.groupBy("lang", "term").agg(F.sum("occurrences").alias("all"))
+    kept = stored(counts.join(in_lang, ["lang", "term"]), "divergence-kept")
 
     langs = kept.groupBy("lang", "term").agg(F.first("all").alias("all")).groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("all").alias("lang_total"))

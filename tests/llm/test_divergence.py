@@ -51,8 +51,10 @@ def test_distances_equal_plain_counting(spark, monkeypatch, sent_bytes):
     assert divergence.audit_sources(docs.limit(0)).count() == 0
 
 
-def test_documents_are_counted_right_across_blocks(spark, monkeypatch):
+def test_documents_are_told_apart_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK_CHUNKS", 3)
-    docs = spark.createDataFrame([("en", "a", "one One, two")] * 9, "lang string, source string, text string").coalesce(1)
-    counts = divergence.term_counts(divergence.chunk_counts(docs), 1).collect()
-    assert {(r["term"], r["docs"], r["occurrences"]) for r in counts} == {("one", 9, 18), ("two", 9, 9)}
+    # "one" is in nine documents by two chunks each, "two" in five by one and in four by another.
+    docs = spark.createDataFrame([("en", "a", "one One, two")] * 5 + [("en", "b", "one One, two,")] * 4, "lang string, source string, text string").coalesce(1)
+    found = lambda least: {(r["source"], r["term"], r["occurrences"]) for r in divergence.term_counts(docs, least).collect()}
+    assert found(9) == {("a", "one", 10), ("b", "one", 8), ("a", "two", 5), ("b", "two", 4)}
+    assert found(10) == set()
