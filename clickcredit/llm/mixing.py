@@ -57,7 +57,8 @@ def mix(docs: DataFrame, weights: DataFrame | dict[str, float], source: str = "s
     weights = weights.select(never_null(F.col("source")).alias("_name"), F.col("weight").cast("double").alias("_weight"))
     # Rows without an id are spread by all their columns.
     key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(*columns))
-    named = docs.select(*columns, never_null(name).alias("_name"), key.alias("_key"))
+    # Documents travel as one column, so that theirs can't clash with those made here.
+    named = docs.select(F.struct(*columns).alias("_doc"), F.col("doc_id").alias("_id"), never_null(name).alias("_name"), key.alias("_key"))
     rated = F.col("_weight").isNotNull()
     total, known, weight = (
         named.groupBy("_name").count().join(weights, "_name", "left")
@@ -74,14 +75,14 @@ def mix(docs: DataFrame, weights: DataFrame | dict[str, float], source: str = "s
               .join(weights, "_name", "left")
               .select("_name", "_bucket", "_start",
                       F.greatest(F.coalesce("_weight", F.col("_size") * usual), F.lit(LEAST)).alias("_weight")))
-    inside = Window.partitionBy("_name", "_bucket").orderBy("_key", "doc_id")
+    inside = Window.partitionBy("_name", "_bucket").orderBy("_key", "_id")
     # Sources start at different times within their first document's, or equal ones would come in turns of all.
     offset = F.pmod(F.xxhash64("_name", F.lit("offset")), F.lit(1 << 20)) / (1 << 20)
     due = (placed.withColumn("_rank", F.row_number().over(inside) - 1)
            .join(starts, ["_name", "_bucket"])
            .withColumn("_due", (F.col("_start") + F.col("_rank") + offset) / F.col("_weight"))
-           .select(*columns, "_name", "_key", "_due"))
-    return numbered(due, ["_due", "_name", "_key", "doc_id"], min(STRETCHES, -(-total // BUCKET_ROWS)), position).select(*columns, position)
+           .select("_doc", "_name", "_key", "_id", "_due"))
+    return numbered(due, ["_due", "_name", "_key", "_id"], min(STRETCHES, -(-total // BUCKET_ROWS)), position).select("_doc.*", position)
 
 
 def numbered(rows: DataFrame, order: list[str], stretches: int, position: str) -> DataFrame:
@@ -99,14 +100,7 @@ def numbered(rows: DataFrame, order: list[str], stretches: int, position: str) -
     sizes = np.zeros(len(edges) + 1, int)
     for row in cut.groupBy("_stretch").count().collect():
         sizes[row["_stretch"]] = row["count"]
-    starts = F.array(*[F.lit(int(n)) for n in np.cumsum(sizes) - sizes])
+    starts = rows.sparkSession.createDataFrame(pd.DataFrame({"_stretch": np.arange(len(sizes), dtype=np.int32), "_before": np.cumsum(sizes) - sizes}))
     inside = Window.partitionBy("_stretch").orderBy(*order)
-    return cut.withColumn(position, (starts[F.col("_stretch")] + F.row_number().over(inside) - 1).cast("long"))
-
-
-def in_order(mixed: DataFrame, position: str = "position") -> DataFrame:
-    """``mixed`` in the order of its positions, without that column, so that files written from it follow the schedule."""
-    rows = mixed.agg(F.max(position)).first()[0]
-    parts = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.floor(F.col(position) * parts / ((rows or 0) + 1)).cast("int")
-    return mixed.repartitionById(parts, part).sortWithinPartitions(position).drop(position)
+    return (cut.withColumn("_rank", F.row_number().over(inside)).join(F.broadcast(starts), "_stretch")
+            .withColumn(position, (F.col("_before") + F.col("_rank") - 1).cast("long")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +56,14 @@ def fill(counts: np.ndarray, owners: np.ndarray, shards: int) -> list[list[tuple
     return parts
 
 
+def free(name: str, columns: list[str]) -> str:
+    """``name``, with underscores before it until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 @dataclass
 class Ring:
     """Stretches of the ring by the largest key in each, and the shard of each."""
@@ -64,16 +71,21 @@ class Ring:
     ends: np.ndarray
     shards: np.ndarray
 
-    def stretch(self, key: Column) -> Column:
-        """Number of the stretch that a key falls into."""
-        ends = self.ends
-
-        @F.pandas_udf("int")
-        def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for keys in batches:
-                yield pd.Series(np.searchsorted(ends, keys.to_numpy()).astype(np.int32))
+    def place(self, docs: DataFrame, key: str, shard: str, stretch: str) -> DataFrame:
+        """``docs`` with the ``stretch`` that a column ``key`` falls into, and the ``shard`` of that.
 
-        return found(key)
+        The ring is sent to the tasks as a table: for each of 4096 ranges of keys, the stretches that reach into it.
+        """
+        cells = np.arange(-(1 << 11), 1 << 11)
+        low = np.searchsorted(self.ends, cells << 52)
+        high = np.searchsorted(self.ends, (cells << 52) + ((1 << 52) - 1))
+        rows = [(int(cell), [(int(self.ends[i]), int(self.shards[i]), i) for i in range(a, b + 1)])
+                for cell, a, b in zip(cells, low.tolist(), high.tolist())]
+        cell, near = free("_cell", docs.columns), free("_near", docs.columns)
+        table = docs.sparkSession.createDataFrame(rows, f"{cell} long, {near} array<struct<end: long, shard: int, number: int>>")
+        found = docs.join(F.broadcast(table), F.shiftright(F.col(key), 52) == F.col(cell))
+        hit = found.withColumn(near, F.filter(near, lambda x: x["end"] >= F.col(key)))
+        return hit.select(*docs.columns, F.col(near)[0]["shard"].alias(shard), F.col(near)[0]["number"].alias(stretch))
 
 
 def ring_key(docs: DataFrame) -> Column:
@@ -91,8 +103,7 @@ def balanced_ring(docs: DataFrame, shards: int) -> Ring:
     """
     places, owners = virtual_nodes(shards)
     ends, owners = np.append(places, 2**63 - 1), np.append(owners, owners[0])
-    arcs = Ring(ends, owners)
-    keyed = docs.select(ring_key(docs).alias("key")).withColumn("arc", arcs.stretch(F.col("key")))
+    keyed = Ring(ends, owners).place(docs.select(ring_key(docs).alias("key")), "key", "shard", "arc")
     counts = np.zeros(len(ends), int)
     for row in keyed.groupBy("arc").count().collect():
         counts[row["arc"]] = row["count"]
@@ -118,8 +129,9 @@ def balanced_ring(docs: DataFrame, shards: int) -> Ring:
 
 def assign(docs: DataFrame, ring: Ring) -> DataFrame:
     """``docs`` with the column ``shard``, new or replaced; rows stay where they are and in their order."""
-    shards = F.array(*[F.lit(int(s)) for s in ring.shards])
-    return docs.withColumn("shard", shards[ring.stretch(ring_key(docs))])
+    kept = [c for c in docs.columns if c != "shard"]
+    key, shard, stretch = (free(name, docs.columns) for name in ("_key", "_shard", "_stretch"))
+    return ring.place(docs.withColumn(key, ring_key(docs)), key, shard, stretch).select(*kept, F.col(shard).alias("shard"))
 
 
 def assign_in_order(docs: DataFrame, ring: Ring, position: str) -> DataFrame:
@@ -127,16 +139,19 @@ def assign_in_order(docs: DataFrame, ring: Ring, position: str) -> DataFrame:
 
     Slots have no gaps and start from 0.  ``position`` is dropped, and columns named ``shard``
     or ``slot`` are replaced.  Rows are numbered within stretches of positions, so no task
-    orders a whole shard.
+    orders a whole shard.  Rows with equal positions come in any order, those without one first.  An
+    empty table stays empty.
     """
-    placed = assign(docs, ring).withColumn("_stretch", F.floor(F.col(position) / STRETCH))
-    before = Window.partitionBy("shard").orderBy("_stretch")
-    starts = (placed.groupBy("shard", "_stretch").count()
-              .select("shard", "_stretch", (F.sum("count").over(before) - F.col("count")).alias("_start")))
-    inside = Window.partitionBy("shard", "_stretch").orderBy(position)
-    return (placed.withColumn("_rank", F.row_number().over(inside)).join(starts, ["shard", "_stretch"])
+    stretch, rank, start = (free(name, docs.columns) for name in ("_part", "_rank", "_start"))
+    part = F.coalesce(F.floor(F.col(position) / STRETCH), F.lit(-2**62))
+    before = Window.partitionBy("shard").orderBy(stretch)
+    placed = assign(docs, ring).withColumn(stretch, part)
+    starts = (placed.groupBy("shard", stretch).count()
+              .select("shard", stretch, (F.sum("count").over(before) - F.col("count")).alias(start)))
+    inside = Window.partitionBy("shard", stretch).orderBy(position)
+    return (placed.withColumn(rank, F.row_number().over(inside)).join(starts, ["shard", stretch])
             .select(*[c for c in docs.columns if c not in ("shard", "slot", position)], "shard",
-                    (F.col("_start") + F.col("_rank") - 1).alias("slot")))
+                    (F.col(start) + F.col(rank) - 1).alias("slot")))
 
 
 def with_slots(docs: DataFrame, ring: Ring) -> DataFrame:
@@ -147,18 +162,18 @@ def with_slots(docs: DataFrame, ring: Ring) -> DataFrame:
     Rows are numbered within their stretch of the ring, of which a shard has hundreds, and
     stretches by their order, so no task orders a whole shard.
     """
-    keyed = docs.withColumn("_key", ring_key(docs)).withColumn("_stretch", ring.stretch(F.col("_key")))
+    key, shard, stretch, rank, start = (free(name, docs.columns) for name in ("_key", "_shard", "_stretch", "_rank", "_start"))
+    keyed = ring.place(docs.withColumn(key, ring_key(docs)), key, shard, stretch)
     sizes = np.zeros(len(ring.ends), int)
-    for row in keyed.groupBy("_stretch").count().collect():
-        sizes[row["_stretch"]] = row["count"]
+    for row in keyed.groupBy(stretch).count().collect():
+        sizes[row[stretch]] = row["count"]
     starts = np.zeros(len(sizes), int)
     used: dict[int, int] = {}
-    for i, (size, shard) in enumerate(zip(sizes.tolist(), ring.shards.tolist())):
-        starts[i] = used.get(shard, 0)
-        used[shard] = int(starts[i]) + size
-    table = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"_stretch": np.arange(len(sizes), dtype=np.int32), "_shard": ring.shards.astype(np.int32), "_start": starts}))
-    inside = Window.partitionBy("_stretch").orderBy("_key", "doc_id")
-    return (keyed.withColumn("_rank", F.row_number().over(inside)).join(F.broadcast(table), "_stretch")
-            .select(*[c for c in docs.columns if c not in ("shard", "slot")], F.col("_shard").alias("shard"),
-                    (F.col("_start") + F.col("_rank") - 1).alias("slot")))
+    for i, (size, owner) in enumerate(zip(sizes.tolist(), ring.shards.tolist())):
+        starts[i] = used.get(owner, 0)
+        used[owner] = int(starts[i]) + size
+    table = docs.sparkSession.createDataFrame(pd.DataFrame({stretch: np.arange(len(sizes), dtype=np.int32), start: starts}))
+    inside = Window.partitionBy(stretch).orderBy(key, "doc_id")
+    return (keyed.withColumn(rank, F.row_number().over(inside)).join(F.broadcast(table), stretch)
+            .select(*[c for c in docs.columns if c not in ("shard", "slot")], F.col(shard).alias("shard"),
+                    (F.col(start) + F.col(rank) - 1).alias("slot")))

@@ -200,12 +200,13 @@ def keep_first(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
     Rows are told apart by a stored number, so of rows that share an id, or have none, one stays too.
     Rows without a doc_id stay only where no other row of the component has one.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    # Documents travel as one column, so that theirs can't clash with those made here.
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "simhash-rows")
     # The fingerprints carry the number in place of the id.
-    bits = fingerprints(numbered.select(F.col("_row").alias("doc_id"), "text"), width).withColumnRenamed("doc_id", "_row")
-    hashed = stored(bits.join(numbered.select("_row", F.col("doc_id").cast("long")), "_row"), "simhash-fingerprints")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    bits = fingerprints(numbered.select(F.col("row").alias("doc_id"), "doc.text"), width).withColumnRenamed("doc_id", "row")
+    hashed = stored(bits.join(numbered.select("row", F.col("doc.doc_id").cast("long").alias("doc_id")), "row"), "simhash-fingerprints")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     placed = rooted(hashed.groupBy("bits").agg(F.min(rank).alias("first")), radius)
-    kept = placed.groupBy("root").agg(F.min("first").alias("first")).select("first._row")
-    dropped = hashed.select("_row").join(kept, "_row", "left_anti")
-    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
+    kept = placed.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    dropped = hashed.select("row").join(kept, "row", "left_anti")
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")

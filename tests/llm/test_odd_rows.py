@@ -33,7 +33,7 @@ def items(spark):
 LABELS = "doc_id long, toxic int"
 
 OPERATORS = {
-    "mix": lambda d, i: mixing.in_order(mixing.mix(d, mixing.softened_weights(d))),
+    "mix": lambda d, i: mixing.mix(d, mixing.softened_weights(d)),
     "language": lambda d, i: language.identify(d, language.train(["the cat", "der Hund"], ["en", "de"], epochs=1)),
     "no language": lambda d, i: language.identify(d, None),
     "fingerprints": lambda d, i: merkle.compare_with_edits(d),
@@ -82,3 +82,14 @@ def test_chats_with_odd_turns(spark):
     # Giving the system's turn to the user costs less than adding a turn between the two.
     assert "".join(r["text"] for r in parts) == "<|user|>\n<|end|>\n<|assistant|>\nlate<|end|>\n"
     assert chat.format_chats(turns.limit(0)).count() == 0
+
+
+def test_columns_named_like_inner_ones_come_through(spark):
+    # Columns that documents bring along keep their values, whatever they are called.
+    names = ["_key", "_row", "row", "doc", "_doc", "_name", "_id", "_stretch", "_shard", "_cell", "_rank", "_start", "_due", "bits"]
+    docs = spark.createDataFrame([(i, f"text number {i} of some", "a", *names) for i in range(20)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    ring = sharding.balanced_ring(docs, 3)
+    for result in (mixing.mix(docs, mixing.softened_weights(docs)), simhash.keep_first(docs, radius=0), sharding.with_slots(docs, ring),
+                   sharding.assign_in_order(mixing.mix(docs, {"a": 1.0}), ring, "position")):
+        assert {tuple(r) for r in result.select(*names).collect()} == {tuple(names)}

@@ -45,8 +45,6 @@ def test_every_row_has_its_place_and_weights_hold_while_all_sources_last(spark):
     assert len(found) == len({p for p, _ in found}) == len(rows)
     early = Counter(s for p, s in found if p < 12_000)
     assert abs(early["small"] / early["big"] - 1 / 3) < 0.01
-    ordered = mixing.in_order(mixed)
-    assert [r["source"] for r in ordered.collect()] == [s for _, s in found] and ordered.columns == ["doc_id", "source"]
 
 
 def test_shards_are_even_and_keys_stay_when_one_is_added(spark):
