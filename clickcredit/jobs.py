@@ -29,6 +29,9 @@ LAST_PAID_CLICK_SCHEMA = T.StructType([
     T.StructField("closing_reason", T.StringType()), T.StructField("status_id", T.IntegerType()),
 ])
 
+#: Conversions that one upload file holds at most.
+UPLOAD_ROWS = 100_000
+
 
 def _four(spark: SparkSession, folder: str):
     return (t.read_sessions(spark, folder), t.read_leads(spark, folder),
@@ -198,11 +201,11 @@ def channel_funnel_by_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offline_conversion_upload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Won deals with the click behind them, also written as the CSV file to upload to the ad networks."""
+    """Won deals with the click behind them, also written as CSV files of bounded size to upload to the ad networks."""
     target = (out or run_dir(spark, "offline_conversion_upload")) + "/conversions"
     publish(outcomes.offline_conversions(*_two(spark, folder), t.read_lead_updates(spark, folder)), target)
     result = spark.read.parquet(target)
-    write_csv_report(result.coalesce(1), target + "_csv")
+    write_csv_report(result, target + "_csv", rows_per_file=UPLOAD_ROWS)
     return result
 
 

@@ -36,15 +36,15 @@ def timeline(visits: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def running(rows: DataFrame, sums: dict[str, Column] | None = None, latest: dict[str, Column] | None = None,
-            ties: Sequence[str] = (), backwards: bool = False) -> DataFrame:
+            ties: Sequence[str] = (), backwards: bool = False, earliest: dict[str, Column] | None = None) -> DataFrame:
     """Add totals over a visitor's rows up to and including each row of a timeline.
 
-    ``sums`` are added up; of ``latest`` the greatest value counts, which must grow with time.
-    With ``backwards`` totals run from the visitor's last row.  Rows of one instant are ordered by
+    ``sums`` are added up; of ``latest`` the greatest value counts and of ``earliest`` the least, which must
+    grow with time.  With ``backwards`` totals run from the visitor's last row.  Rows of one instant are ordered by
     kind, then by ``ties``, nulls last.
     """
-    sums, latest = sums or {}, latest or {}
-    values = {**{name: F.sum(c) for name, c in sums.items()}, **{name: F.max(c) for name, c in latest.items()}}
+    totals = {name: total for group, total in ((sums, F.sum), (latest, F.max), (earliest, F.min)) for name in group or {}}
+    values = {name: totals[name](c) for group in (sums, latest, earliest) for name, c in (group or {}).items()}
     parts = rows.groupBy(KEY, BUCKET).agg(*[value.alias(f"_{name}") for name, value in values.items()])
     columns = ["at", "is_lead", *ties]
     order = [F.desc_nulls_first(c) if backwards else F.asc_nulls_last(c) for c in columns]
@@ -52,11 +52,12 @@ def running(rows: DataFrame, sums: dict[str, Column] | None = None, latest: dict
     earlier = (Window.partitionBy(KEY).orderBy(F.desc(BUCKET) if backwards else F.asc(BUCKET))
                .rowsBetween(Window.unboundedPreceding, -1))
     before = parts.select(F.col(KEY).alias("_key"), F.col(BUCKET).alias("_part"),
-                          *[(F.sum if name in sums else F.max)(f"_{name}").over(earlier).alias(f"_{name}") for name in values])
+                          *[totals[name](f"_{name}").over(earlier).alias(f"_{name}") for name in values])
     joined = rows.withColumns({name: value.over(inside) for name, value in values.items()}).join(
         before, (F.col(KEY) == F.col("_key")) & (F.col(BUCKET) == F.col("_part")))
-    done = {name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0)) if name in sums
-            else F.coalesce(name, f"_{name}") for name in values}
+    whole = {F.sum: lambda own, before: F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0)),
+             F.max: F.coalesce, F.min: lambda own, before: F.coalesce(before, own)}
+    done = {name: whole[total](F.col(name), F.col(f"_{name}")) for name, total in totals.items()}
     return joined.withColumns(done).drop("_key", "_part", *[f"_{name}" for name in values])
 
 

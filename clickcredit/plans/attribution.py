@@ -11,7 +11,7 @@ later lead.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,12 +19,13 @@ from clickcredit.functions.expressions import SESSION_KEY, asc_last, days_betwee
 from clickcredit.operators.sequence import time_buckets, with_previous
 from clickcredit.operators.skew import hot_keys
 from clickcredit.operators.timeline import last_visit_before, later_leads, running, timeline
-from clickcredit.operators.touches import following_leads
 from clickcredit.plans.analytics import distinct_leads, first_visits, lookback_last_paid_click
 from clickcredit.session import shared_dir
 
 TOUCH_ORDER = ("visit_date", "source", "medium", "campaign", "content", "landing_page")
 NO_MEDIUM = "(none)"
+#: Half-lives in an era of time-decay weights; 2 to that power has to fit a floating-point number.
+ERA = 128
 
 
 def _key_out():
@@ -75,7 +76,7 @@ def last_non_direct_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Timelines of touches and leads, with ``n``, the number of touches so far.
+    """Timelines of touches and leads, with ``n``, the number of touches so far, and ``seen``, the time of the last one.
 
     Each running total reads the timeline twice, so it is checkpointed: it holds only
     the visits of visitors with a lead.
@@ -84,7 +85,7 @@ def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     with_lead = attributable_leads(leads).select("visitor_id").distinct()
     rows = timeline(touches(sessions.join(with_lead, "visitor_id", "left_semi")),
                     attributable_leads(leads).withColumn("amount", F.coalesce("amount", F.lit(0)))).checkpoint()
-    return running(rows, {"n": (~F.col("is_lead")).cast("int")}, ties=TOUCH_ORDER[1:])
+    return running(rows, {"n": (~F.col("is_lead")).cast("int")}, {"seen": F.when(~F.col("is_lead"), F.col("at"))}, ties=TOUCH_ORDER[1:])
 
 
 def _credited(rows: DataFrame, weight: Column, revenue: Column) -> DataFrame:
@@ -112,14 +113,20 @@ def linear_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Each lead split over its touches with weights halving every ``half_life_days`` before it.
 
-    Weights are taken against the first visit of all, not against each lead: that scales all
-    weights of a lead alike, so their shares stay the same.
+    Only the distances between a lead's touches matter for their shares, so weights are taken against the
+    start of an era of ERA half-lives, and fit a floating-point number however long the history is.  A lead
+    belongs to the era of its last touch.  It is shared by touches of that era and the one before; older ones
+    would get less than a number's precision.
     """
-    rows = _journeys(sessions, leads)
-    start = sessions.agg(F.min("visit_date").alias("start")).scalar()
-    grown = F.pow(F.lit(2.0), days_between(start, "at") / F.lit(half_life_days))
-    rows = running(rows.withColumn("_grown", grown), {"_sum": F.when(~F.col("is_lead"), F.col("_grown"))})
-    rows = running(rows, _lead_share(1 / F.nullif(F.col("_sum"), F.lit(0.0))), backwards=True)
+    rows = _journeys(sessions, leads).where("seen is not null")
+    age = lambda c: days_between(F.lit("1970-01-01").cast("timestamp_ntz"), c) / F.lit(half_life_days)
+    rows = rows.withColumn("_era", F.floor(age("seen") / ERA))
+    last = sessions.agg(F.floor(age(F.max("visit_date")) / ERA)).scalar()
+    rows = rows.union(rows.where(~F.col("is_lead") & (F.col("_era") < last)).withColumn("_era", F.col("_era") + 1))
+    rows = (rows.withColumn("_grown", F.pow(F.lit(2.0), age("at") - F.col("_era") * ERA))
+            .withColumn("visitor_id", F.struct("visitor_id", "_era")))
+    rows = running(rows, {"_sum": F.when(~F.col("is_lead"), F.col("_grown"))})
+    rows = running(rows, _lead_share(1 / F.col("_sum")), backwards=True)
     return _credited(rows, F.col("share") * F.col("_grown"), F.col("money") * F.col("_grown"))
 
 
@@ -161,22 +168,31 @@ def assisted_conversions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most common medium paths to a lead, runs of one medium collapsed.
 
-    Run starts are found once per visitor with the skew-safe previous-row
-    operator; a lead's path is the run starts at or before it.
+    Steps are the starts of runs, numbered along each visitor's timeline.  A path's key is the number of its
+    steps with two sums of hashes of each step's medium and number, which are running totals too.
+    So leads are counted by short keys, and only paths that reach the last rank, ties included, are spelled
+    out, each from one lead that has it.
     """
-    with_lead = attributable_leads(leads).select("visitor_id").distinct()
-    t = (touches(sessions.join(with_lead, "visitor_id", "left_semi"))
+    shared_dir(sessions.sparkSession)
+    rows = attributable_leads(leads)
+    t = (touches(sessions.join(rows.select("visitor_id").distinct(), "visitor_id", "left_semi"))
          .withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM))))
-    busy = busy_visitors(sessions)
-    t = time_buckets(t, "visitor_id", "visit_date", busy)
+    t = time_buckets(t, "visitor_id", "visit_date", busy_visitors(sessions))
     marked = with_previous(t, "visitor_id", TOUCH_ORDER, "_m", F.col("_time_bucket"), "_pm")
-    starts = marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select(
-        "visitor_id", "visit_date", F.struct(*order_fields(asc_last(*TOUCH_ORDER)), F.col("_m").alias("m")).alias("_step"))
-    pairs = following_leads(starts, attributable_leads(leads).select("visitor_id", "lead_id", "created_at", "amount"),
-                            "inner", hot=busy)
-    paths = (pairs.groupBy("lead_id", "amount").agg(F.array_sort(F.collect_list("_step")).alias("_steps"))
-             .select("amount", F.array_join(F.transform("_steps", lambda s: s["m"]), " > ").alias("path")))
-    return (paths.groupBy("path").agg(F.count(F.lit(1)).alias("leads_count"), F.sum("amount").alias("revenue"))
+    starts = marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select("visitor_id", *TOUCH_ORDER, "_m")
+    ties = TOUCH_ORDER[1:]
+    steps = running(timeline(starts, rows.select("visitor_id", "created_at", "amount")).checkpoint(),
+                    {"steps": (~F.col("is_lead")).cast("int")}, ties=ties).checkpoint()
+    part = lambda seed: F.when(~F.col("is_lead"), F.pmod(F.xxhash64("_m", "steps", F.lit(seed)), F.lit(1 << 40)))
+    keyed = running(steps, {"_a": part(1), "_b": part(2)}, ties=ties).where("is_lead and steps > 0")
+    counts = (keyed.groupBy("steps", "_a", "_b")
+              .agg(F.count(F.lit(1)).alias("leads_count"), F.sum("amount").alias("revenue"), F.min(F.struct("visitor_id", "steps")).alias("_lead"))
+              .withColumn("_rank", F.rank().over(Window.orderBy(F.desc("leads_count")))).where(F.col("_rank") <= k)
+              .select("_a", "_b", "leads_count", "revenue", "_lead.*").withColumnRenamed("steps", "_length"))
+    spelled = (steps.where("not is_lead").select("visitor_id", "steps", "_m").join(counts, "visitor_id").where("steps <= _length")
+               .groupBy("_a", "_b", "_length", "leads_count", "revenue")
+               .agg(F.array_sort(F.collect_list(F.struct("steps", "_m"))).alias("_steps")))
+    return (spelled.select(F.array_join("_steps._m", " > ").alias("path"), "leads_count", "revenue")
             .orderBy(F.desc("leads_count"), F.asc("path")).limit(k))
 
 

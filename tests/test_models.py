@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from clickcredit import jobs
+from clickcredit.operators.touches import following_leads
+from clickcredit.plans import models
 from clickcredit.sources import tables as t
 
 HOLDOUT_START = pd.Timestamp("2023-06-21")
@@ -99,3 +101,20 @@ def test_leads_forecast_beats_the_history_mean_on_the_last_week(spark, sf001):
               .where(F.to_date("created_at") > F.date_sub(F.lit(last_week), 7)).count())
     assert got["actual_leads"].sum() <= recent
     assert (got["mae"] * got["days"]).sum() < (got["baseline_mae"] * got["days"]).sum()
+
+
+def test_totals_up_to_leads_equal_all_pairs_of_visits_and_leads(spark, odd):
+    sessions, units = t.read_sessions(spark, odd), models.lead_units(t.read_leads(spark, odd), t.read_lead_updates(spark, odd))
+    pairs = following_leads(models.valid_visits(sessions), units.select("lead_id", "visitor_id", "created_at"), "inner")
+    medium = F.coalesce(F.lower(F.trim("medium")), F.lit("direct"))
+    recent = F.col("visit_date") >= F.col("created_at") - F.expr("INTERVAL 1 DAY")
+    expected = pairs.groupBy("lead_id").agg(*models.behaviour_aggregates(), F.max(F.struct("visit_date", medium.alias("m")))["m"].alias("last_medium"),
+                                            F.count_if(recent).alias("visits_last_day"))
+    found = models.visits_up_to(sessions, units).where("visits > 0").select(expected.columns)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert len(rows(expected)) > 100 and rows(found) == rows(expected)
+
+    days = pairs.groupBy("lead_id", "created_at").agg(F.max(F.struct("visit_date", medium.alias("m")))["m"].alias("m"))
+    expected = (models.distinct_leads(t.read_leads(spark, odd)).where("created_at is not null").select("lead_id", "created_at")
+                .join(days.select("lead_id", "m"), "lead_id", "left").select(F.to_date("created_at"), F.coalesce("m", F.lit("(none)"))))
+    assert rows(models.lead_media(sessions, t.read_leads(spark, odd))) == rows(expected)

@@ -1,4 +1,6 @@
-"""Published folders when a rename fails or the run stops between two renames."""
+"""Published folders when a rename fails or the run stops between two renames, and files of bounded size."""
+
+import os
 
 import pytest
 
@@ -54,3 +56,9 @@ def test_status_history_survives_a_stop_between_renames(spark, tmp_path, monkeyp
     found = jobs.lead_status_history(spark, f"{tmp_path}/two", out)
     expected = crm.lead_status_history(spark.createDataFrame(first + second, t.LEAD_UPDATES_SCHEMA)).select(*crm.HISTORY_COLUMNS)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_reports_are_cut_into_files_of_bounded_size(spark, scratch_dir):
+    p.write_csv_report(spark.range(25).coalesce(1), f"{scratch_dir}/report", rows_per_file=10)
+    files = [f for f in os.listdir(f"{scratch_dir}/report") if f.endswith(".csv")]
+    assert sorted(len(open(f"{scratch_dir}/report/{f}").readlines()) - 1 for f in files) == [5, 10, 10]

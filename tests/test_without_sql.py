@@ -5,14 +5,17 @@ round trip, windowed counts against a batch count, and the nightly refresh."""
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import glob
 import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickcredit import jobs
+from clickcredit.plans import attribution
 from clickcredit.sources import tables as t
 
 PATH_ORDER = ["visit_date", "source", "medium", "campaign"]
@@ -226,3 +229,17 @@ def test_nightly_refresh_resumes(spark, odd, scratch_dir):
     funnel = spark.read.parquet(os.path.join(out, "reports", "daily_channel_funnel"))
     assert funnel.count() > 0
 
+
+
+def test_time_decay_with_visits_decades_apart(spark):
+    """Invented visits: one of 1970 by a visitor without leads, and a visitor with leads in 1971, 2023 and long after the last visit."""
+    visits = [("old", "1970-01-02", "x"), ("a", "1970-06-01", "early"), ("a", "1970-06-08", "later"), ("a", "2023-06-01", "new"), ("a", "2023-06-15", "newer"),
+              ("b", "2023-06-10", "newer")]
+    leads = [("1", "a", "1971-01-01", 300), ("2", "a", "2023-07-01", 500), ("3", "a", "2060-01-01", 1000), ("4", "b", "2023-06-11", 7)]
+    day = lambda d: dt.datetime.fromisoformat(d)
+    sessions = spark.createDataFrame([(v, day(d), "p", "s", "m", c, None) for v, d, c in visits], t.SESSIONS_SCHEMA)
+    table = spark.createDataFrame([(i, v, day(d), amount, None, 142, None) for i, v, d, amount in leads], t.LEADS_SCHEMA)
+    found = {r["utm_campaign"]: (r["credited_leads"], r["credited_revenue"]) for r in attribution.time_decay_attribution(sessions, table).collect()}
+    assert found["early"] == pytest.approx((1 / 3, 100)) and found["later"] == pytest.approx((2 / 3, 200))
+    assert found["new"] == pytest.approx((2 / 5, 300)) and found["newer"] == pytest.approx((8 / 5 + 1, 1207))
+    assert set(found) == {"early", "later", "new", "newer"}
