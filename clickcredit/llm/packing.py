@@ -47,7 +47,7 @@ def encoder(vocabulary: str) -> Callable[[str], bytes]:
     def learn(units: list[str]) -> None:
         """Encodes units that begin with a space as one text, and cuts its ids by their bytes."""
         ids = np.array(tokenizer.encode_batch_fast(["".join(units)], add_special_tokens=False)[0].ids, "<u4")
-        ends = 4 * np.searchsorted(width[ids].cumsum(), np.cumsum([len(unit.encode()) for unit in units])) + 4
+        ends = 4 * np.searchsorted(width[ids].cumsum(), np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in units])) + 4
         ends, raw = ends.tolist(), ids.tobytes()
         known.update((unit, raw[a:b]) for unit, a, b in zip(units, [0, *ends], ends))
 
@@ -57,7 +57,7 @@ def encoder(vocabulary: str) -> Callable[[str], bytes]:
             known.clear()
             held = 0
         first, *units = UNIT.split(text)
-        new = [unit for unit in set(units) if unit not in known]
+        new = list(set(units).difference(known))
         held += sum(map(len, new))
         for at in range(0, len(new), POOL):
             learn(new[at:at + POOL])
