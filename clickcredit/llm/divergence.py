@@ -19,9 +19,6 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Chunks in the documents of a block, counted once for each document.
 BLOCK_CHUNKS = 1 << 21
 
-#: Bytes up to which a table of terms is sent to all tasks; a larger one is joined by shuffling.
-SENT_BYTES = 1 << 26
-
 #: Probabilities that one task compares at a time.
 CELLS = 1 << 21
 
@@ -81,12 +78,6 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
             .mapInArrow(counted, "lang string, source string, chunk string, block long, members array<int>, occurrences long"))
 
 
-def sent(table: DataFrame) -> DataFrame:
-    """The stored ``table``, marked to be sent to all tasks if its checked size allows that."""
-    size = table.agg(F.sum(sum((F.octet_length(c) for c, kind in table.dtypes if kind == "string"), F.lit(64)))).first()[0]
-    return F.broadcast(table) if (size or 0) <= SENT_BYTES else table
-
-
 def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     """``(lang, source, term, occurrences)`` of ``docs(lang, source, text)``, for terms in at least ``least_docs`` documents of the language.
 
@@ -100,8 +91,9 @@ def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
                     .groupBy("lang", "chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "divergence-pieces")
     common = stored(pieces.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"))
                     .where(F.col("most") >= least_docs).select("lang", "term", (F.col("least") < least_docs).alias("open")), "divergence-common")
-    terms = stored(pieces.join(sent(common), ["lang", "term"]).select("lang", "chunk", "term", "times", "open"), "divergence-dictionary")
-    used = stored(chunk_counts(docs).join(sent(terms), ["lang", "chunk"])
+    terms = stored(pieces.join(common, ["term", "lang"]).select("lang", "chunk", "term", "times", "open"), "divergence-dictionary")
+    # Joins compare the key with more values first.
+    used = stored(chunk_counts(docs).join(terms, ["chunk", "lang"])
                   .select("lang", "source", "term", (F.col("occurrences") * F.col("times")).alias("occurrences"),
                           F.when(F.col("open"), F.col("block")).alias("block"), F.when(F.col("open"), F.col("members")).alias("members")),
                   "divergence-used")
