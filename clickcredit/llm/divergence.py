@@ -27,11 +27,11 @@ SMOOTHING, SCALE = 5, 1_000_000_000
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``(lang, source, chunk, block, members, occurrences)``: the chunks between white space, counted per document.
+    """``(lang, chunk, block, docs, members, uses)``: the chunks between white space, counted per document.
 
-    A row stands for a chunk in a block of documents of one group; ``members`` are its documents' numbers in
-    the block.  So a chunk that every document has costs a row for a block, not one for a document.
-    A-Z are in lower case.
+    A row stands for a chunk in a block of documents: ``docs`` of the language have it, ``members`` are their numbers in
+    the block, and ``uses`` tells how often each source has it.  So a chunk that every document has costs a row
+    for a block, not one for a document.  A-Z are in lower case.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -44,16 +44,25 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
         chunks, counts, sizes, owners = array("q"), array("q"), [], []
 
         def emptied() -> pa.RecordBatch:
+            names, sources = zip(*groups)
+            langs, lang = np.unique(np.array(names, object), return_inverse=True)
             doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-            key = np.asarray(owners)[doc] * len(numbers) + np.frombuffer(chunks, np.int64)
-            order = np.argsort(key, kind="stable")
-            starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-            group, chunk = np.divmod(key[order][starts], len(numbers))
-            lang, source = (pa.array(names, pa.string()).take(pa.array(group)) for names in zip(*groups))
-            members = pa.ListArray.from_arrays(pa.array(np.append(starts, len(key)), pa.int32()), pa.array(doc[order]))
-            columns = [lang, source, pa.array(list(numbers), pa.binary()).take(pa.array(chunk)).cast(pa.string()),
-                       pa.array(np.full(len(starts), block)), members, pa.array(np.add.reduceat(np.frombuffer(counts, np.int64)[order], starts))]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "block", "members", "occurrences"])
+            group = np.asarray(owners)[doc]
+            word = lang[group] * len(numbers) + np.frombuffer(chunks, np.int64)
+            order = np.argsort(word * len(groups) + group, kind="stable")
+            word, group = word[order], group[order]
+            new_word = np.diff(word, prepend=-1) != 0
+            uses = np.flatnonzero(new_word | (np.diff(group, prepend=-1) != 0))
+            rows = np.flatnonzero(new_word)
+            ends = lambda starts, size: pa.array(np.append(starts, size), pa.int32())
+            used = pa.StructArray.from_arrays([pa.array(sources, pa.string()).take(pa.array(group[uses])),
+                                               pa.array(np.add.reduceat(np.frombuffer(counts, np.int64)[order], uses))], ["source", "times"])
+            columns = [pa.array(langs, pa.string()).take(pa.array(word[rows] // len(numbers))),
+                       pa.array(list(numbers), pa.binary()).take(pa.array(word[rows] % len(numbers))).cast(pa.string()),
+                       pa.array(np.full(len(rows), block)), pa.array(np.diff(rows, append=len(word))),
+                       pa.ListArray.from_arrays(ends(rows, len(word)), pa.array(doc[order])),
+                       pa.ListArray.from_arrays(ends(np.searchsorted(uses, rows), len(uses)), used)]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "block", "docs", "members", "uses"])
 
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
@@ -74,8 +83,8 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
             yield emptied()
 
     # Bytes split at ASCII white space only, which no term holds.
-    return (docs.select("lang", "source", F.col("text").cast("binary"))
-            .mapInArrow(counted, "lang string, source string, chunk string, block long, members array<int>, occurrences long"))
+    return (docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
+        counted, "lang string, chunk string, block long, docs long, members array<int>, uses array<struct<source: string, times: long>>"))
 
 
 def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
@@ -85,23 +94,24 @@ def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     A term is in no more documents than its chunks are, added up, and in no fewer than one of them.
     Documents are told apart only where these bounds don't settle it.
     """
-    chunks = chunk_counts(docs.withColumn("source", F.lit("")))
-    pieces = stored(chunks.groupBy("lang", "chunk").agg(F.sum(F.size("members")).alias("docs"))
+    chunks = stored(chunk_counts(docs), "divergence-chunks")
+    pieces = stored(chunks.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
                     .select("lang", "chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
                     .groupBy("lang", "chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "divergence-pieces")
     common = stored(pieces.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"))
                     .where(F.col("most") >= least_docs).select("lang", "term", (F.col("least") < least_docs).alias("open")), "divergence-common")
-    terms = stored(pieces.join(common, ["term", "lang"]).select("lang", "chunk", "term", "times", "open"), "divergence-dictionary")
     # Joins compare the key with more values first.
-    used = stored(chunk_counts(docs).join(terms, ["chunk", "lang"])
-                  .select("lang", "source", "term", (F.col("occurrences") * F.col("times")).alias("occurrences"),
-                          F.when(F.col("open"), F.col("block")).alias("block"), F.when(F.col("open"), F.col("members")).alias("members")),
-                  "divergence-used")
+    terms = stored(pieces.join(common, ["term", "lang"]).select("lang", "chunk", "term", "times", "open"), "divergence-dictionary")
+    used = stored(chunks.join(terms, ["chunk", "lang"])
+                  .select("lang", "term", "times", "uses", F.when(F.col("open"), F.col("block")).alias("block"),
+                          F.when(F.col("open"), F.col("members")).alias("members")), "divergence-used")
     # Chunks of a document that share a term are in one block, so its documents can be told apart there.
     rare = (used.where("block is not null").groupBy("lang", "term", "block")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("members")))).alias("docs"))
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") < least_docs))
-    return used.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("occurrences")).join(rare, ["lang", "term"], "left_anti")
+    return (used.select("lang", "term", "times", F.explode("uses").alias("use"))
+            .groupBy("lang", "use.source", "term").agg(F.sum(F.col("use.times") * F.col("times")).alias("occurrences"))
+            .join(rare, ["term", "lang"], "left_anti"))
 
 
 def probability(count: Column, total: Column, terms: Column) -> Column:
