@@ -16,6 +16,9 @@ from clickcredit.llm.scratch import stored
 #: A term is a run of ASCII letters and other characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: ASCII characters that no term holds; chunks are counted without those at their ends.
+SIGNS = bytes(b for b in range(128) if not chr(b).isalpha())
+
 #: Chunks in the documents of a block, counted once for each document.
 BLOCK_CHUNKS = 1 << 21
 
@@ -31,7 +34,7 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
 
     A row stands for a chunk in a block of documents: ``docs`` of the language have it, ``members`` are their numbers in
     the block, and ``uses`` tells how often each source has it.  So a chunk that every document has costs a row
-    for a block, not one for a document.  A-Z are in lower case.
+    for a block, not one for a document.  A-Z are in lower case, and signs at a chunk's ends are left out.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -66,7 +69,8 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                found = Counter(text.as_py().lower().split())
+                found = Counter([chunk.strip(SIGNS) for chunk in text.as_py().lower().split()])
+                found.pop(b"", None)
                 if not found:
                     continue
                 chunks.extend(map(numbers.__getitem__, found))
@@ -94,7 +98,9 @@ def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     A term is in no more documents than its chunks are, added up, and in no fewer than one of them.
     Documents are told apart only where these bounds don't settle it.
     """
-    chunks = stored(chunk_counts(docs), "divergence-chunks")
+    # Where a chunk has this many documents in one block, its terms are settled.
+    members = F.when(F.col("docs") < least_docs, F.col("members"))
+    chunks = stored(chunk_counts(docs).withColumn("members", members), "divergence-chunks")
     pieces = stored(chunks.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
                     .select("lang", "chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
                     .groupBy("lang", "chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "divergence-pieces")
