@@ -124,22 +124,23 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, seed: int =
 
 
 def labelled_pieces(docs: DataFrame) -> list[tuple[str, str]]:
-    """Up to ``PER_LANGUAGE`` pieces of text for each language of ``docs(doc_id, text, lang)``.
+    """About ``PER_LANGUAGE`` pieces of text for each language of ``docs(doc_id, text, lang)``, or fewer where many languages share ``SAMPLE``.
 
     Documents are chosen by a hash of their id, and a piece starts at a place that the hash
     decides, so the same table gives the same pieces.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE // PER_LANGUAGE).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return []
-    chance = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], PER_LANGUAGE / r["count"])])
+    wanted = min(PER_LANGUAGE, SAMPLE / len(counts))
+    chance = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], wanted / r["count"])])
     spot = F.xxhash64("doc_id", F.lit("piece"))
     start = F.pmod(spot, F.greatest(F.lit(1), F.char_length("text") - WINDOW)) + 1
     rows = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance[F.col("lang")] * 1_000_000)
             .where(F.col("text").rlike(r"\p{L}"))
             .select("lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("piece"))
-            .limit(SAMPLE).collect())
+            .limit(2 * SAMPLE).collect())
     return sorted((r["lang"], r["piece"]) for r in rows)
 
 

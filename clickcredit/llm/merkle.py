@@ -76,7 +76,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows, low, high = docs.agg(F.count("doc_id"), F.min("doc_id"), F.max("doc_id")).first()
     count = max(1, min(STRETCHES, rows // STRETCH_ROWS))
-    width = max(1, ((high or 0) - (low or 0)) // count + 1)
+    width = min(2**63 - 1, ((high or 0) - (low or 0)) // count + 1)
     placed = docs.withColumn("stretch", F.coalesce(F.expr(f"doc_id div {width}L"), F.lit((low or 0) // width)))
     heads = placed.groupBy("stretch").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("stretch")

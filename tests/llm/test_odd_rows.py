@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,18 @@ def test_columns_named_like_inner_ones_come_through(spark):
     for result in (mixing.mix(docs, mixing.softened_weights(docs)), simhash.keep_first(docs, radius=0), sharding.with_slots(docs, ring),
                    sharding.assign_in_order(mixing.mix(docs, {"a": 1.0}), ring, "position")):
         assert {tuple(r) for r in result.select(*names).collect()} == {tuple(names)}
+
+
+def test_every_language_is_learned_however_many_there_are(spark):
+    # Invented languages, one of them with most documents.
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('some words of number ', id) as text", "concat('l', if(id < 3000, 0, id % 60)) as lang")
+    pieces = language.labelled_pieces(docs)
+    assert len({name for name, _ in pieces}) == 60 and len(pieces) <= 2 * language.SAMPLE
+
+
+def test_fingerprints_with_ids_over_the_whole_range(spark):
+    ids = [-2**63, -5, 0, 7, 2**63 - 1]
+    docs = spark.createDataFrame([(i, f"{i}".rjust(30, "x")) for i in ids], "doc_id long, text string")
+    found = {r["doc_id"]: r["edited_sha256"] for r in merkle.compare_with_edits(docs).collect()}
+    texts = {i: f"{i}".rjust(30, "x") for i in ids}
+    assert found == {i: hashlib.sha256((texts[i][:20] + texts[ids[n - 1]][:10]).encode()).hexdigest() for n, i in enumerate(ids)}
