@@ -179,9 +179,9 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
          .withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM))))
     t = time_buckets(t, "visitor_id", "visit_date", busy_visitors(sessions))
     marked = with_previous(t, "visitor_id", TOUCH_ORDER, "_m", F.col("_time_bucket"), "_pm")
-    starts = marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select("visitor_id", *TOUCH_ORDER, "_m")
+    starts = marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select("visitor_id", *TOUCH_ORDER, "_m").checkpoint()
     ties = TOUCH_ORDER[1:]
-    steps = running(timeline(starts, rows.select("visitor_id", "created_at", "amount")).checkpoint(),
+    steps = running(timeline(starts, rows.select("visitor_id", "created_at", "amount")),
                     {"steps": (~F.col("is_lead")).cast("int")}, ties=ties).checkpoint()
     part = lambda seed: F.when(~F.col("is_lead"), F.pmod(F.xxhash64("_m", "steps", F.lit(seed)), F.lit(1 << 40)))
     keyed = running(steps, {"_a": part(1), "_b": part(2)}, ties=ties).where("is_lead and steps > 0")
