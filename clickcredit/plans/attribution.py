@@ -20,7 +20,7 @@ from clickcredit.operators.sequence import time_buckets, with_previous
 from clickcredit.operators.skew import hot_keys
 from clickcredit.operators.timeline import last_visit_before, later_leads, running, timeline
 from clickcredit.plans.analytics import distinct_leads, first_visits, lookback_last_paid_click
-from clickcredit.session import shared_dir
+from clickcredit.session import written
 
 TOUCH_ORDER = ("visit_date", "source", "medium", "campaign", "content", "landing_page")
 NO_MEDIUM = "(none)"
@@ -78,13 +78,12 @@ def last_non_direct_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Timelines of touches and leads, with ``n``, the number of touches so far, and ``seen``, the time of the last one.
 
-    Each running total reads the timeline twice, so it is checkpointed: it holds only
+    Each running total reads the timeline twice, so it is written: it holds only
     the visits of visitors with a lead.
     """
-    shared_dir(sessions.sparkSession)
     with_lead = attributable_leads(leads).select("visitor_id").distinct()
-    rows = timeline(touches(sessions.join(with_lead, "visitor_id", "left_semi")),
-                    attributable_leads(leads).withColumn("amount", F.coalesce("amount", F.lit(0)))).checkpoint()
+    rows = written(timeline(touches(sessions.join(with_lead, "visitor_id", "left_semi")),
+                            attributable_leads(leads).withColumn("amount", F.coalesce("amount", F.lit(0)))), "journeys")
     return running(rows, {"n": (~F.col("is_lead")).cast("int")}, {"seen": F.when(~F.col("is_lead"), F.col("at"))}, ties=TOUCH_ORDER[1:])
 
 
@@ -173,16 +172,15 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
     So leads are counted by short keys, and only paths that reach the last rank, ties included, are spelled
     out, each from one lead that has it.
     """
-    shared_dir(sessions.sparkSession)
     rows = attributable_leads(leads)
     t = (touches(sessions.join(rows.select("visitor_id").distinct(), "visitor_id", "left_semi"))
          .withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM))))
     t = time_buckets(t, "visitor_id", "visit_date", busy_visitors(sessions))
     marked = with_previous(t, "visitor_id", TOUCH_ORDER, "_m", F.col("_time_bucket"), "_pm")
-    starts = marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select("visitor_id", *TOUCH_ORDER, "_m").checkpoint()
+    starts = written(marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select("visitor_id", *TOUCH_ORDER, "_m"), "path-starts")
     ties = TOUCH_ORDER[1:]
-    steps = running(timeline(starts, rows.select("visitor_id", "created_at", "amount")),
-                    {"steps": (~F.col("is_lead")).cast("int")}, ties=ties).checkpoint()
+    steps = written(running(timeline(starts, rows.select("visitor_id", "created_at", "amount")),
+                            {"steps": (~F.col("is_lead")).cast("int")}, ties=ties), "path-steps")
     part = lambda seed: F.when(~F.col("is_lead"), F.pmod(F.xxhash64("_m", "steps", F.lit(seed)), F.lit(1 << 40)))
     keyed = running(steps, {"_a": part(1), "_b": part(2)}, ties=ties).where("is_lead and steps > 0")
     counts = (keyed.groupBy("steps", "_a", "_b")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  Zoneless timestamps are rendered and
 #: truncated without a time zone only when the session zone has no
@@ -66,6 +66,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/clickcredit-runs/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from a table in a fresh shared folder; unlike a checkpoint, that computes it once."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
