@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from clickcredit.plans import analytics, approx, attribution, crm, models, outcomes, quality, refresh, reports
+from clickcredit.plans import analytics, approx, attribution, campaigns, crm, models, outcomes, quality, refresh, reports
 from clickcredit.session import exists, run_dir, shared_dir
 from clickcredit.sources import ingest
 from clickcredit.sources import tables as t
@@ -209,6 +209,35 @@ def offline_conversion_upload(spark: SparkSession, folder: str, out: str | None
     return result
 
 
+def _with_updates(spark: SparkSession, folder: str):
+    return *_two(spark, folder), t.read_lead_updates(spark, folder)
+
+
+def bid_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.bid_change_effects(*_four(spark, folder))
+
+
+def ad_variant_test(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.ad_variant_test(*_two(spark, folder))
+
+
+def campaign_payback(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.campaign_payback(*_with_updates(spark, folder), t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))
+
+
+def retargeting_audiences(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each visitor's audience, also written as one upload list per audience: CSV files of bounded size in a folder of its name."""
+    target = (out or run_dir(spark, "retargeting_audiences")) + "/audiences"
+    publish(campaigns.retargeting_audiences(*_with_updates(spark, folder)), target)
+    result = spark.read.parquet(target)
+    write_csv_report(result.select("audience", "visitor_id"), target + "_csv", rows_per_file=UPLOAD_ROWS, partition_by=["audience"])
+    return result
+
+
+def spend_on_known_leads(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.spend_on_known_leads(*_with_updates(spark, folder), t.read_vk_ads(spark, folder), t.read_ya_ads(spark, folder))
+
+
 def landing_page_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.landing_page_conversion(*_two(spark, folder))
 

@@ -67,13 +67,15 @@ def finish_publishing(spark: SparkSession, target: str) -> None:
             raise RuntimeError(f"could not publish {staging} to {target}")
 
 
-def write_csv_report(df: DataFrame, target: str, rows_per_file: int | None = None) -> str:
+def write_csv_report(df: DataFrame, target: str, rows_per_file: int | None = None,
+                     partition_by: Sequence[str] | None = None) -> str:
     """Export a report as CSV files with a header into ``target``, replacing it in one step.
 
-    Tasks write their own files, of at most ``rows_per_file`` rows if that is given.
+    Tasks write their own files, of at most ``rows_per_file`` rows if that is given, and in
+    folders of their own for the values of ``partition_by``.
     """
     limit = {} if rows_per_file is None else {"maxRecordsPerFile": str(rows_per_file)}
-    return publish(df, target, fmt="csv", options=CSV_OPTIONS | limit)
+    return publish(df, target, fmt="csv", options=CSV_OPTIONS | limit, partition_by=partition_by)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
