@@ -465,8 +465,8 @@ def streaming_spend_totals(spark: SparkSession, folder: str, out: str | None = N
 def streaming_lead_attribution(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "streaming_lead_attribution")
     stream_crm.lead_attribution_stream(_stream(spark, folder, "sessions"), _stream(spark, folder, "leads"),
-                                       out + "/store", out + "/result", out + "/checkpoint")
-    return stream_crm.read_lead_attribution(spark, out + "/result")
+                                       out + "/store", out + "/checkpoint")
+    return stream_crm.lead_attribution(spark, out + "/store")
 
 
 def streaming_lead_status_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -481,9 +481,8 @@ def streaming_lead_status_upsert(spark: SparkSession, folder: str, out: str | No
 
 def streaming_visit_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "streaming_visit_sessions")
-    visits.visit_sessions_stream(_stream(spark, folder, "sessions"), out + "/store", out + "/result",
-                                 out + "/checkpoint")
-    return visits.read_browsing_sessions(spark, out + "/result")
+    visits.visit_sessions_stream(_stream(spark, folder, "sessions"), out + "/pieces", out + "/checkpoint")
+    return visits.browsing_sessions(spark, out + "/pieces")
 
 
 def streaming_bot_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

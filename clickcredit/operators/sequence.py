@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.functions.expressions import asc_last, order_fields
+from clickcredit.functions.expressions import asc_last, epoch_micros, order_fields
 
 
 def time_buckets(df: DataFrame, key: str, ts: str, busy: DataFrame | None, out: str = "_time_bucket",
@@ -60,24 +60,24 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, buc
             .drop("_bucket", "_pos", "_lag", "_before", "_earlier"))
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Group each key's timestamps into sessions split by gaps longer than ``gap_seconds``.
+def session_pieces(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+    """Each key's rows in sections of time as long as the gap: ``key, section, piece_start, piece_end, visits``.
 
-    Returns ``key, session_start, session_end, visits``.  Sessions are first
-    built within (key, hour) and then merged across hours where the gap
-    between neighbours is within the limit, so no task orders a whole key.
+    Rows of one section are less than the gap apart, so they always belong to one session.
+    """
+    section = F.floor(epoch_micros(ts) / (gap_seconds * 1_000_000)).alias("section")
+    return df.groupBy(key, section).agg(F.min(ts).alias("piece_start"), F.max(ts).alias("piece_end"), F.count(F.lit(1)).alias("visits"))
+
+
+def join_pieces(pieces: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Sessions ``key, session_start, session_end, visits`` from pieces that are at most the gap apart.
+
+    A key has at most one piece for each section of time, however many rows it has.
     """
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    w = Window.partitionBy(key, "_hour").orderBy(ts)
-    local = (df.withColumn("_hour", F.date_trunc("hour", ts))
-             .withColumn("_new", F.coalesce(F.col(ts) - F.lag(ts).over(w) > gap, F.lit(True)))
-             .withColumn("_local", F.sum(F.col("_new").cast("int")).over(w)))
-    pieces = (local.groupBy(key, "_hour", "_local")
-              .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n")))
-    order = Window.partitionBy(key).orderBy("_s")
-    merged = (pieces.withColumn("_new", F.coalesce(F.col("_s") - F.lag("_e").over(order) > gap, F.lit(True)))
-              .withColumn("_sid", F.sum(F.col("_new").cast("int")).over(order)))
-    return (merged.groupBy(key, "_sid")
-            .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
-                 F.sum("_n").alias("visits"))
-            .drop("_sid"))
+    order = Window.partitionBy(key).orderBy("piece_start")
+    new = F.coalesce(F.col("piece_start") - F.lag("piece_end").over(order) > gap, F.lit(True))
+    return (pieces.withColumn("_new", new).withColumn("_session", F.sum(F.col("_new").cast("int")).over(order))
+            .groupBy(key, "_session").agg(F.min("piece_start").alias("session_start"), F.max("piece_end").alias("session_end"),
+                                          F.sum("visits").alias("visits"))
+            .drop("_session"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcredit.functions.expressions import UTM_KEY, day_key
+from clickcredit.functions.expressions import SESSION_KEY, UTM_KEY, asc_last, day_key, epoch_micros, first_by_order
+from clickcredit.operators.touches import paid_sessions
 from clickcredit.plans import crm
-from clickcredit.plans.analytics import lookback_last_paid_click
+from clickcredit.plans.analytics import distinct_leads
 from clickcredit.sources import tables as t
 from clickcredit.sources.publish import publish
-from clickcredit.streaming.runner import (merge_buckets, read_bucketed, read_parts, run_batches,
-                                          write_batch_part)
+from clickcredit.streaming.runner import read_parts, run_batches, write_batch_part
 
 SPEND_PART = T.StructType([T.StructField("network", T.StringType()), T.StructField("campaign_date", T.StringType()),
                            T.StructField("utm_source", T.StringType()), T.StructField("utm_medium", T.StringType()),
@@ -74,52 +74,40 @@ def read_leads_table(spark: SparkSession, table: str, changes: str) -> DataFrame
     return merged.select(*crm.UPSERT_COLUMNS)
 
 
-LOOKBACK_SCHEMA = T.StructType([
-    T.StructField("lead_id", T.StringType()), T.StructField("visitor_id", T.StringType()),
-    T.StructField("created_at", T.TimestampNTZType()), T.StructField("visit_date", T.TimestampNTZType()),
-    T.StructField("utm_source", T.StringType()), T.StructField("utm_medium", T.StringType()),
-    T.StructField("utm_campaign", T.StringType()), T.StructField("amount", T.LongType()),
-    T.StructField("status_id", T.IntegerType())])
+CREDITS = T.StructType([T.StructField("lead_id", T.StringType()), T.StructField("visit_date", T.TimestampNTZType()),
+                        *[T.StructField(c, T.StringType()) for c in SESSION_KEY]])
 
 
-def lead_attribution_stream(sessions: DataFrame, leads: DataFrame, store: str, result: str, checkpoint: str,
-                            days: int = 30) -> None:
-    """Attribute leads to the last paid click within ``days`` as visits and leads stream in.
+def best_click(clicks: DataFrame) -> DataFrame:
+    """Per lead its latest click; of several at one instant the one with the smallest tags, nulls last."""
+    order = [(epoch_micros("visit_date"), "desc", "last"), *asc_last(*SESSION_KEY)]
+    return clicks.groupBy("lead_id").agg(first_by_order(order, ("visit_date", *SESSION_KEY)).alias("_row")).select("lead_id", "_row.*")
 
-    Both streams go through one query so each micro-batch sees a consistent
-    store: its visits and leads are stored under the batch id, then the credit
-    of every lead of a visitor touched by the batch is recomputed from the
-    store and merged into the result by lead bucket.  A lead's credit is
-    revised when an earlier visit arrives late; nothing is dropped as late.
-    """
-    spark = sessions.sparkSession
-    s_cols = t.SESSIONS_SCHEMA.fieldNames()
-    l_cols = t.LEADS_SCHEMA.fieldNames()
-    tagged = (sessions.select(F.lit("s").alias("_kind"), F.struct(*s_cols).alias("_s"),
-                              F.lit(None).cast(t.LEADS_SCHEMA).alias("_l"))
-              .unionByName(leads.select(F.lit("l").alias("_kind"), F.lit(None).cast(t.SESSIONS_SCHEMA).alias("_s"),
-                                        F.struct(*l_cols).alias("_l"))))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_part(batch.where(F.col("_kind") == "s").select("_s.*"), f"{store}/sessions", batch_id)
-        write_batch_part(batch.where(F.col("_kind") == "l").select("_l.*"), f"{store}/leads", batch_id)
-        all_sessions = read_parts(spark, f"{store}/sessions", t.SESSIONS_SCHEMA).select(*s_cols)
-        all_leads = read_parts(spark, f"{store}/leads", t.LEADS_SCHEMA).select(*l_cols)
-        visitors = (batch.select(F.coalesce(F.col("_s.visitor_id"), F.col("_l.visitor_id")).alias("visitor_id"))
-                    .where(F.col("visitor_id").isNotNull()).distinct())
-        touched = (all_leads.join(visitors, "visitor_id", "left_semi")
-                   .unionByName(batch.where(F.col("_kind") == "l").select("_l.*")).select("lead_id").distinct())
-
-        def rebuild(current: DataFrame) -> DataFrame:
-            keep = current.join(touched, "lead_id", "left_anti")
-            redo = lookback_last_paid_click(all_sessions.join(visitors, "visitor_id", "left_semi"),
-                                            all_leads.join(touched, "lead_id", "left_semi"), days)
-            return keep.unionByName(redo)
 
-        merge_buckets(spark, result, touched, "lead_id", rebuild, LOOKBACK_SCHEMA)
+def lead_attribution_stream(sessions: DataFrame, leads: DataFrame, store: str, checkpoint: str, days: int = 30) -> None:
+    """Credit leads to the last paid click within ``days`` as visits and leads stream in.
 
-    run_batches(tagged, handle, checkpoint)
-
-
-def read_lead_attribution(spark: SparkSession, result: str) -> DataFrame:
-    return read_bucketed(spark, result, LOOKBACK_SCHEMA)
+    Both streams meet in Spark's join state, in any order and however late.  A micro-batch writes the
+    best of its new clicks per lead, and :func:`lead_attribution` takes the best of all, so a
+    credit is revised without rereading visits.  They meet by visitor and day: a lead is
+    few rows, and a visitor with a large share of all visits is spread over many keys.
+    """
+    clicks = (paid_sessions(sessions).where("visitor_id is not null and visit_date is not null")
+              .select(F.col("visitor_id").alias("_visitor"), F.to_date("visit_date").alias("_visit_day"), "visit_date", *SESSION_KEY))
+    day = F.to_date("created_at")
+    waiting = (leads.where("visitor_id is not null and created_at is not null")
+               .select("lead_id", "visitor_id", "created_at", F.explode(F.sequence(F.date_sub(day, days), day)).alias("_day")))
+    since = F.col("created_at") - F.make_dt_interval(F.lit(days))
+    met = waiting.join(clicks, (F.col("visitor_id") == F.col("_visitor")) & (F.col("_day") == F.col("_visit_day"))
+                       & (F.col("visit_date") <= F.col("created_at")) & (F.col("visit_date") >= since))
+    run_batches(leads, lambda batch, batch_id: write_batch_part(batch, f"{store}/leads", batch_id), f"{checkpoint}/leads")
+    run_batches(met.select("lead_id", "visit_date", *SESSION_KEY),
+                lambda batch, batch_id: write_batch_part(best_click(batch), f"{store}/credits", batch_id), f"{checkpoint}/credits")
+
+
+def lead_attribution(spark: SparkSession, store: str) -> DataFrame:
+    """All leads so far with the click that each is credited to, if any."""
+    leads = distinct_leads(read_parts(spark, f"{store}/leads", t.LEADS_SCHEMA).select(*t.LEADS_SCHEMA.fieldNames()))
+    credits = best_click(read_parts(spark, f"{store}/credits", CREDITS))
+    return leads.join(credits, "lead_id", "left").select(
+        "lead_id", "visitor_id", "created_at", "visit_date", *[F.col(c).alias(f"utm_{c}") for c in SESSION_KEY], "amount", "status_id")

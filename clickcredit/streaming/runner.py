@@ -2,9 +2,8 @@
 
 Micro-batch outputs written from ``foreachBatch`` are keyed by the batch id
 (a partition ``batch_id=N`` overwritten as a whole), so a batch replayed after
-a restart rewrites its own output instead of adding to it.  Tables merged by
-key are split into hash buckets; a batch rewrites only the buckets it touches,
-through Spark's dynamic partition overwrite.
+a restart rewrites its own output instead of adding to it.  Readers combine the
+parts, so no batch rewrites what earlier ones wrote.
 """
 
 from __future__ import annotations
@@ -12,13 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcredit.session import exists, shared_dir
-
-BUCKETS = 64
-BUCKET = "_bucket"
+from clickcredit.session import exists
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -51,33 +46,3 @@ def read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
-
-
-def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_buckets(spark: SparkSession, table: str, touched: DataFrame, key: str,
-                  rebuild: Callable[[DataFrame], DataFrame], schema: T.StructType,
-                  buckets: int = BUCKETS) -> None:
-    """Rewrite the buckets of ``table`` that hold the keys in ``touched``.
-
-    ``rebuild`` receives the current rows of those buckets and returns their
-    new rows.  The new rows are checkpointed to the shared folder before the
-    overwrite, so the write never reads the partitions it replaces.  Only the
-    distinct bucket numbers (at most ``buckets``) reach the driver.
-    """
-    shared_dir(spark)
-    ids = [r[0] for r in touched.select(bucket_of(key, buckets)).distinct().collect()]
-    if not ids:
-        return
-    current = read_parts(spark, table, T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]))
-    current = current.where(F.col(BUCKET).isin(ids)).drop(BUCKET)
-    fresh = rebuild(current).withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
-
-
-def read_bucketed(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-    return read_parts(spark, table, full).select(*[f.name for f in schema.fields])

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcredit.operators.sequence import sessionize
+from clickcredit.operators.sequence import join_pieces, session_pieces
 from clickcredit.sources.ingest import SESSION_COLUMNS, split_sessions
-from clickcredit.streaming.runner import (merge_buckets, read_bucketed, read_parts, run_batches,
-                                          run_to_completion, write_batch_part)
+from clickcredit.streaming.runner import read_parts, run_batches, run_to_completion, write_batch_part
 
 
 def _valid() -> F.Column:
@@ -115,48 +114,30 @@ def bot_alert_totals(spark: SparkSession, parts: str, threshold: int = 20) -> Da
             .agg(F.sum("visits").alias("visits")).where(F.col("visits") >= threshold))
 
 
-VISIT_ROWS = T.StructType([T.StructField("visitor_id", T.StringType()),
-                           T.StructField("visit_date", T.TimestampNTZType()),
-                           T.StructField("_fp", T.StringType())])
-BROWSING_SESSIONS = T.StructType([T.StructField("visitor_id", T.StringType()),
-                                  T.StructField("session_start", T.TimestampNTZType()),
-                                  T.StructField("session_end", T.TimestampNTZType()),
-                                  T.StructField("visits", T.LongType())])
+PIECES = T.StructType([T.StructField("visitor_id", T.StringType()), T.StructField("section", T.LongType()),
+                       T.StructField("piece_start", T.TimestampNTZType()), T.StructField("piece_end", T.TimestampNTZType()),
+                       T.StructField("visits", T.LongType())])
 
 
-def browsing_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Browsing sessions from distinct visit rows (visitor_id, visit_date, fingerprint)."""
-    distinct = rows.dropDuplicates(["visitor_id", "_fp"])
-    return sessionize(distinct.select("visitor_id", "visit_date"), "visitor_id", "visit_date", gap_minutes * 60)
+def visit_sessions_stream(visits: DataFrame, pieces: str, checkpoint: str, gap_minutes: int = 30) -> None:
+    """Keep the pieces of browsing sessions current as visits arrive; :func:`browsing_sessions` joins them.
 
-
-def visit_sessions_stream(visits: DataFrame, store: str, result: str, checkpoint: str, gap_minutes: int = 30) -> None:
-    """Maintain browsing sessions (30-minute inactivity gap) as visits arrive.
-
-    Visit fingerprints are stored per batch; the sessions of visitors touched
-    by a batch are rebuilt from all their stored visits and merged into the
-    result by visitor bucket, so late rows merge or extend sessions.
+    Spark's state holds the fingerprints of known visits and one row for each visitor and half hour.
+    A micro-batch writes only the pieces that its visits changed, so it reads nothing of what
+    came before, and late visits extend or connect sessions however late they are.
     """
-    spark = visits.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(_valid()).select("visitor_id", "visit_date", row_fingerprint(SESSION_COLUMNS).alias("_fp"))
-        write_batch_part(rows.dropDuplicates(["visitor_id", "_fp"]), store, batch_id)
-        touched = rows.select("visitor_id").distinct()
-        stored = read_parts(spark, store, VISIT_ROWS)
-
-        def rebuild(current: DataFrame) -> DataFrame:
-            keep = current.join(touched, "visitor_id", "left_anti")
-            redo = browsing_sessions(stored.join(touched, "visitor_id", "left_semi"), gap_minutes)
-            return keep.unionByName(redo.select(*[f.name for f in BROWSING_SESSIONS.fields]))
-
-        merge_buckets(spark, result, touched, "visitor_id", rebuild, BROWSING_SESSIONS)
-
-    run_batches(visits, handle, checkpoint)
-
-
-def read_browsing_sessions(spark: SparkSession, result: str) -> DataFrame:
-    return read_bucketed(spark, result, BROWSING_SESSIONS)
+    known = (visits.where(_valid()).select("visitor_id", "visit_date", row_fingerprint(SESSION_COLUMNS).alias("_fp"))
+             .dropDuplicates(["visitor_id", "_fp"]))
+    changed = session_pieces(known, "visitor_id", "visit_date", gap_minutes * 60)
+    writer = changed.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch_part(batch, pieces, batch_id))
+    run_to_completion(writer, checkpoint)
+
+
+def browsing_sessions(spark: SparkSession, pieces: str, gap_minutes: int = 30) -> DataFrame:
+    """Browsing sessions from the latest state of all pieces; a piece only ever grows."""
+    latest = (read_parts(spark, pieces, PIECES).groupBy("visitor_id", "section")
+              .agg(F.min("piece_start").alias("piece_start"), F.max("piece_end").alias("piece_end"), F.max("visits").alias("visits")))
+    return join_pieces(latest, "visitor_id", gap_minutes * 60)
 
 
 def windowed_visits_stream(visits: DataFrame, target: str, checkpoint: str, window: str = "15 minutes",
