@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from clickcredit.llm.scratch import stored
 
 ROLES = ("system", "user", "assistant")
 START = 3
@@ -17,7 +19,7 @@ FOLLOWS = {START: ("system", "user"), 0: ("user",), 1: ("assistant",), 2: ("user
 MERGE, RELABEL, NAME, INSERT = 1, 2, 1, 3
 NEVER = 10**12
 
-#: Turn numbers that are repaired together; longer conversations are cut and joined again.
+#: Turns that are repaired together; longer conversations are cut and joined again.
 PART_TURNS = 256
 
 Move = tuple[int, int, tuple[int, ...], bool]
@@ -129,21 +131,37 @@ def render(turns: list[tuple[str | None, str | None]], path: list[Move], final:
     return "".join(out)
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Different ``rows(conv_id, turn, role, text)`` with their ``part``: their place in the conversation by ``PART_TURNS``.
+
+    Rows are ordered in ranges of similar size and counted on from the ranges before, so a
+    conversation may hold most rows, and its turns may all have one number or none.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    ranged = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "chat-ranges")
+    before = Window.partitionBy("conv_id").orderBy("_range")
+    starts = (ranged.groupBy("conv_id", "_range").count()
+              .select(F.col("conv_id").alias("_conv"), F.col("_range").alias("_at"), (F.sum("count").over(before) - F.col("count")).alias("_start")))
+    inside = Window.partitionBy("conv_id", "_range").orderBy(*order[1:])
+    return (ranged.withColumn("_rank", F.row_number().over(inside) - 1)
+            .join(starts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_range") == F.col("_at")))
+            .select(*order, F.floor((F.col("_start") + F.col("_rank")) / PART_TURNS).alias("part")))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """``turns(conv_id, turn, role, text)`` as rendered conversations with legal turns.
 
     Legal is a system turn or none, then user and assistant in alternation, the assistant last.
     Of all repairs (joining turns, giving them other roles, adding empty ones) the cheapest is
     taken.  Returns ``(conv_id, part, n_turns, n_merged, n_relabelled, n_inserted, cost, text)``.
-    A conversation's text is that of its parts in order; parts hold ``PART_TURNS`` turn numbers,
+    A conversation's text is that of its parts in order; parts hold ``PART_TURNS`` turns,
     so nearly all conversations have one, and none has to fit into one task.  Turns are taken
     in the order of turn, role and text; repeated rows count once; null turn numbers come first,
     null and unknown roles get the role that fits best, null texts are empty.  Rows without a
     conv_id form one conversation.  Extra columns are ignored.
     """
-    part = F.coalesce(F.expr(f"cast(turn as long) div {PART_TURNS}"), F.lit(0)).cast("long")
     rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
-    parts = (rows.withColumn("part", part).groupBy("conv_id", "part")
+    parts = (in_parts(rows).groupBy("conv_id", "part")
              .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text"))).alias("turns")))
 
     @F.udf("array<array<long>>", useArrow=True)
