@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from clickcredit.llm.scratch import stored
 
@@ -209,12 +209,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     else, in the same text or another, is removed; what is left is ``kept``, as binary, since a
     cut may fall inside a character.  All occurrences go, the first too.  Texts are judged as
     they came in.  Null texts count as empty; a repeated row is a copy, so its text goes if it is
-    long enough.  Rows with one doc_id must hold the same text; a row without one is known by its
-    text.  Extra columns are ignored.
+    long enough.  Different texts may share a doc_id or have none.  Extra columns are ignored.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM} bytes")
-    texts = docs.select(F.col("doc_id").cast("long"), _key().alias("key"), "text")
+    # Ids tell texts apart as long as none is used twice; otherwise texts are known by a hash of both.
+    ids = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long")).count()
+    unique = ids.where("count > 1").isEmpty()
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")) if unique else F.xxhash64(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), key.alias("key"), "text")
     # Both joins with the texts move the same columns, so that the texts are shuffled once.
     spans = (repeated_spans(texts, length)
              .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
@@ -237,7 +240,3 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     return (texts.join(spans, "key", "left")
             .mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
-
-
-def _key() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))

@@ -21,11 +21,11 @@ WORD = re.compile(r"\w+")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
-def rolled(words: np.ndarray) -> np.ndarray:
-    """Karp-Rabin style hashes of all stretches of ``SEED`` word numbers."""
-    count = max(0, len(words) - SEED + 1)
+def rolled(words: np.ndarray, size: int = SEED) -> np.ndarray:
+    """Karp-Rabin style hashes of all stretches of ``size`` word numbers, at most ``SEED``."""
+    count = max(0, len(words) - size + 1)
     total = np.zeros(count, np.uint64)
-    for i, factor in enumerate(FACTORS):
+    for i, factor in enumerate(FACTORS[:size]):
         total = total * np.uint64(0x100000001B3) + words[i:i + count].astype(np.uint64) * factor
     return total
 
@@ -37,28 +37,37 @@ class Benchmark:
         self.numbers: dict[str, int] = {}
         self.items = {}
         self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        #: Items too short for a seed, by their length and their words.
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
         for item, text in items:
             words = WORD.findall(text.lower())
             numbers = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64)
             self.items[item] = numbers
+            if 0 < len(numbers) < SEED:
+                self.short[len(numbers)][tuple(numbers.tolist())].append(item)
             for at, seed in enumerate(rolled(numbers).tolist()):
                 self.seeds[seed].append((item, at))
         self.hashes = np.sort(np.fromiter(self.seeds, np.uint64, len(self.seeds)))
+        self.short = {size: dict(found) for size, found in self.short.items()}
+        self.short_hashes = {size: np.concatenate([rolled(np.array(words), size) for words in found]) for size, found in self.short.items()}
 
     def coverage(self, text: str) -> dict[int, float]:
-        """The share of each item's words that tiles from the text cover, for items that share a seed."""
+        """The share of each item's words that tiles from the text cover, for items that share a seed or are shorter and held as a whole."""
         words = WORD.findall(text.lower())
         numbers = np.fromiter((self.numbers.get(w, 0) for w in words), np.int64, len(words))
+        whole = {item: 1.0 for size, known in self.short_hashes.items()
+                 for at in np.flatnonzero(np.isin(rolled(numbers, size), known)).tolist()
+                 for item in self.short[size].get(tuple(numbers[at:at + size].tolist()), ())}
         hashes = rolled(numbers)
         if not len(hashes) or not len(self.hashes):
-            return {}
+            return whole
         near = self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)]
         shared: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for at in np.flatnonzero(near == hashes).tolist():
             for item, place in self.seeds[int(hashes[at])]:
                 if np.array_equal(numbers[at:at + SEED], self.items[item][place:place + SEED]):
                     shared[item][at - place].append(place)
-        return {item: tiled(lines, len(self.items[item])) / len(self.items[item]) for item, lines in shared.items()}
+        return whole | {item: tiled(lines, len(self.items[item])) / len(self.items[item]) for item, lines in shared.items()}
 
 
 def tiled(shifts: dict[int, list[int]], length: int) -> int:
@@ -114,7 +123,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8)
     An item is held if tiles of at least ``SEED`` words, in any order, cover ``threshold`` of
     its words; case and punctuation don't count.  Every whole text is compared with all items,
     block by block; tasks hold one block, so memory doesn't grow with the benchmark.  Null and empty
-    texts hold nothing, and items of fewer than ``SEED`` words are held by nothing.  Repeated
+    texts hold nothing, and items of fewer than ``SEED`` words are held only as a whole.  Repeated
     documents are reported as often as they come, repeated items once.  Texts that share an
     item_id are items of their own, and so are those without one.  Extra columns are ignored.
     """

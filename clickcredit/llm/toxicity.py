@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame, functions as F
 #: Labelled documents to learn from.
 SAMPLE = 20_000
 
-#: Entries that the learned lexicon may hold, the heaviest first.
-ENTRIES = 5000
-
 #: Insults with their weights, for use where labelled text is missing or too small to judge them.
 INSULTS = {
     "clown": 2.0, "disgusting": 2.0, "idiot": 4.0, "loser": 3.0, "moron": 4.0, "pathetic": 3.0,
@@ -89,7 +86,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     Words are weighted by the log odds of standing in toxic against other documents, less an
     allowance for small counts.  Phrases that hold an entry, but occur in harmless documents
     alone, become exceptions.  At most about ``SAMPLE`` labelled documents are used, chosen by
-    a hash of their id; null labels and texts are left out.  Without labels of both kinds the
+    a hash of their id, which also bounds the lexicon; null labels and texts are left out.  Without labels of both kinds the
     built-in lexicon is returned.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
@@ -118,7 +115,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     weight = odds - 1.64 * F.sqrt(1 / (t + 0.5) + 1 / (n + 0.5))
     counts = texts.mapInArrow(counted, "word string, t long, n long").groupBy("word").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
     learned = (counts.where("t >= 3 and length(word) >= 3").withColumn("weight", weight).where("weight >= 2")
-               .orderBy(F.desc("weight"), "word").limit(ENTRIES).collect())
+               .select("word", "weight").collect())
     judged = {r["word"] for r in counts.where(F.col("word").isin(list(INSULTS)) & (t + n >= 20)).collect()}
     weights = {w: x for w, x in INSULTS.items() if w not in judged} | {r["word"]: float(r["weight"]) for r in learned}
     return _calibrated(Lexicon(weights, frozenset(HARMLESS)), texts)

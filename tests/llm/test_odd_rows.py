@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,33 @@ def test_fingerprints_with_ids_over_the_whole_range(spark):
     found = {r["doc_id"]: r["edited_sha256"] for r in merkle.compare_with_edits(docs).collect()}
     texts = {i: f"{i}".rjust(30, "x") for i in ids}
     assert found == {i: hashlib.sha256((texts[i][:20] + texts[ids[n - 1]][:10]).encode()).hexdigest() for n, i in enumerate(ids)}
+
+
+def test_texts_that_share_an_id(spark):
+    shared = "".join(f"{i * i} " for i in range(60))
+    docs = spark.createDataFrame([(1, shared + "a"), (1, "b" * 10), (2, "c" + shared), (None, "d" * 5), (None, "e" * 6)], "doc_id long, text string")
+    found = {(r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in repeats.remove_repeats(docs, 100).collect()}
+    size = len(shared)
+    assert found == {(size + 1, size, b"a"), (10, 0, b"b" * 10), (size + 1, size, b"c"), (5, 0, b"d" * 5), (6, 0, b"e" * 6)}
+
+
+def test_turns_without_numbers_are_cut_into_parts(spark):
+    # Invented turns of one conversation without an id, all without a number.
+    rows = [(None, None, ("user", "assistant")[i % 2], f"{i:04d}") for i in range(1000)]
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sum(r["n_turns"] for r in found) == 1000 and max(r["n_turns"] for r in found) == chat.PART_TURNS
+    text = "".join(r["text"] for r in sorted(found, key=lambda r: r["part"]))
+    assert re.findall(r"\d{4}", text) == [text for *_, text in sorted(rows, key=lambda r: r[2:])]
+
+
+def test_short_benchmark_items_are_held_as_a_whole(spark):
+    items = spark.createDataFrame([(1, "Forty-two, exactly!"), (2, "lonely")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "it was forty two exactly"), (2, "forty and two exactly"), (3, "lonely")], "doc_id long, text string")
+    assert {tuple(r) for r in tiling.contaminated(docs, items).collect()} == {(1, 1, 1.0), (3, 2, 1.0)}
+
+
+def test_many_identifiers_beside_others(spark):
+    # Invented numbers beside addresses, more than are placed together.
+    text = " ".join(f"KD-{i:07d}-x 10.0.{i % 256}.1" for i in range(1000))
+    found = identifiers.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["spans"]
+    assert [text[s["start"]:s["end"]] for s in found if s["kind"] == "ip"] == [w for w in text.split() if w.startswith("10.")]
