@@ -250,24 +250,25 @@ def markov_transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return inner.unionByName(terminal).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _conversion_probability(counts: dict[tuple[str, str], int], states: list[str], removed: str | None) -> float:
-    transient = [s for s in states if s not in (CONVERSION, NULL_STATE) and s != removed]
-    index = {s: i for i, s in enumerate(transient)}
-    q = np.zeros((len(transient), len(transient)))
-    r = np.zeros(len(transient))
-    out: dict[str, int] = {}
-    for (src, _), n in counts.items():
-        out[src] = out.get(src, 0) + n
+def removal_effects(counts: dict[tuple[str, str], int], mediums: list[str]) -> np.ndarray:
+    """The share of conversions that is lost when each medium is taken out of the chain.
+
+    These are the conversions of paths that visit the medium: the chance to reach it from the
+    start, times the chance to convert from there.  One inverse gives both for all media.
+    """
+    index = {state: i for i, state in enumerate([START, *mediums])}
+    moves, converts, out = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
     for (src, dst), n in counts.items():
-        if src not in index:
-            continue
-        p = n / out[src]
+        out[index[src]] += n
         if dst == CONVERSION:
-            r[index[src]] += p
+            converts[index[src]] += n
         elif dst in index:
-            q[index[src], index[dst]] += p
-    x = np.linalg.solve(np.eye(len(transient)) - q, r)
-    return float(x[index[START]])
+            moves[index[src], index[dst]] += n
+    visits = np.linalg.inv(np.eye(len(index)) - moves / out[:, None])
+    chance = visits @ (converts / out)
+    if chance[0] <= 0:
+        return np.zeros(len(mediums))
+    return (visits[0] / np.diag(visits) * chance / chance[0])[1:]
 
 
 MARKOV_SCHEMA = T.StructType([T.StructField("medium", T.StringType()),
@@ -280,7 +281,7 @@ def markov_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 
     The transition counts are aggregated on the cluster; only the count
     matrix (one cell per pair of distinct mediums) reaches the driver, where
-    the small absorbing-chain systems are solved.
+    the absorbing chain is solved once for all of them.
     """
     spark: SparkSession = sessions.sparkSession
     rows = markov_transitions(sessions, leads).collect()
@@ -289,9 +290,7 @@ def markov_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     converted = sum(n for (_, d), n in counts.items() if d == CONVERSION)
     if not counts:
         return spark.createDataFrame([], MARKOV_SCHEMA)
-    states = [START, *mediums, CONVERSION, NULL_STATE]
-    base = _conversion_probability(counts, states, None)
-    effects = {m: (1.0 - _conversion_probability(counts, states, m) / base) if base > 0 else 0.0 for m in mediums}
+    effects = dict(zip(mediums, removal_effects(counts, mediums).tolist()))
     total = sum(effects.values())
     out = [(m.removeprefix(MEDIUM), effects[m], converted * effects[m] / total if total > 0 else 0.0) for m in mediums]
     return spark.createDataFrame(out, MARKOV_SCHEMA)
