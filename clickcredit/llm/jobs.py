@@ -65,7 +65,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.expr(f"size(filter(known, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
               for kind in identifiers.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(identifiers.listed("known"), 256).alias("base_sha256"),
-                        identifiers.listed("spans").alias("spans"))
+                        identifiers.listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
