@@ -78,13 +78,18 @@ def last_non_direct_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Timelines of touches and leads, with ``n``, the number of touches so far, and ``seen``, the time of the last one.
 
-    Each running total reads the timeline twice, so it is written: it holds only
-    the visits of visitors with a lead.
+    A lead has the UTM key of its last touch.  Touches that differ only in content and landing page get equal
+    shares, so a hash of these two keeps them apart.  Totals read the timeline again, so it is written: it
+    holds only the visits of visitors with a lead.
     """
-    with_lead = attributable_leads(leads).select("visitor_id").distinct()
-    rows = written(timeline(touches(sessions.join(with_lead, "visitor_id", "left_semi")),
-                            attributable_leads(leads).withColumn("amount", F.coalesce("amount", F.lit(0)))), "journeys")
-    return running(rows, {"n": (~F.col("is_lead")).cast("int")}, {"seen": F.when(~F.col("is_lead"), F.col("at"))}, ties=TOUCH_ORDER[1:])
+    rest = F.xxhash64("content", "landing_page", F.col("content").isNull(), F.col("landing_page").isNull())
+    lead_rows = attributable_leads(leads).select("visitor_id", "created_at", F.coalesce("amount", F.lit(0)).alias("amount"))
+    visits = sessions.select("visitor_id", "visit_date", *SESSION_KEY, rest.alias("_rest"))
+    touch = lambda c: F.when(~F.col("is_lead"), c)
+    rows = running(timeline(visits, lead_rows, once=True), {"n": touch(F.lit(1))}, ties=(*SESSION_KEY, "_rest"),
+                   last={"_last": touch(F.struct("at", *SESSION_KEY))})
+    return written(rows.select("visitor_id", "_busy", "_time_bucket", "at", "is_lead", "amount", "n", F.col("_last.at").alias("seen"),
+                               *[F.col(f"_last.{c}").alias(c) for c in SESSION_KEY]), "journeys")
 
 
 def _credited(rows: DataFrame, weight: Column, revenue: Column) -> DataFrame:
@@ -99,17 +104,17 @@ def _lead_share(share: Column) -> dict[str, Column]:
     return {"later": F.col("is_lead").cast("int"), "share": share, "money": share * F.col("amount")}
 
 
-def linear_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def linear_attribution(sessions: DataFrame, leads: DataFrame, journeys: DataFrame | None = None) -> DataFrame:
     """Each lead split equally over its touches; credited leads and revenue per UTM key.
 
     A lead after n touches gives each of them 1/n, so a touch gets the sum of that share over
-    all later leads.
+    all later leads.  ``journeys`` are those of the same tables, if they are at hand.
     """
-    rows = running(_journeys(sessions, leads), _lead_share(1 / F.col("n")), backwards=True)
+    rows = running(journeys or _journeys(sessions, leads), _lead_share(1 / F.col("n")), backwards=True)
     return _credited(rows, F.col("share"), F.col("money"))
 
 
-def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0, journeys: DataFrame | None = None) -> DataFrame:
     """Each lead split over its touches with weights halving every ``half_life_days`` before it.
 
     Only the distances between a lead's touches matter for their shares, so weights are taken against the
@@ -117,7 +122,7 @@ def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days
     belongs to the era of its last touch.  It is shared by touches of that era and the one before; older ones
     would get less than a number's precision.
     """
-    rows = _journeys(sessions, leads).where("seen is not null")
+    rows = (journeys or _journeys(sessions, leads)).where("seen is not null")
     age = lambda c: days_between(F.lit("1970-01-01").cast("timestamp_ntz"), c) / F.lit(half_life_days)
     rows = rows.withColumn("_era", F.floor(age("seen") / ERA))
     last = sessions.agg(F.floor(age(F.max("visit_date")) / ERA)).scalar()
@@ -129,25 +134,23 @@ def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days
     return _credited(rows, F.col("share") * F.col("_grown"), F.col("money") * F.col("_grown"))
 
 
-def position_based_attribution(sessions: DataFrame, leads: DataFrame, ends: float = 0.4) -> DataFrame:
+def position_based_attribution(sessions: DataFrame, leads: DataFrame, ends: float = 0.4, journeys: DataFrame | None = None) -> DataFrame:
     """40% of each lead to its first and last touches and 20% spread over the touches between.
 
     One touch takes 1 and two touches 0.5 each.  The visitor's first touch is first for all later
-    leads.  Another touch is last for the leads before the next touch, whose number of touches
-    equals its own, and a middle one for all leads after those.
+    leads.  Another touch gets a middle share of all later leads; what the last touch of a lead gets
+    beyond that is added from the lead, which has the UTM key of that touch.
     """
     n = F.col("n")
     first = F.when(n == 1, 1.0).when(n == 2, 0.5).otherwise(ends)
     last = F.when(n == 1, 0.0).when(n == 2, 0.5).otherwise(ends)
     middle = F.when(n > 2, (1.0 - 2 * ends) / (n - 2)).otherwise(0.0)
-    rows = _journeys(sessions, leads)
-    own = (rows.where("is_lead and n > 0").groupBy("visitor_id", "n")
-           .agg(F.sum(last - middle).alias("own_share"), F.sum((last - middle) * F.col("amount")).alias("own_money")))
     inner = {"between": F.when(F.col("is_lead"), middle), "between_money": F.when(F.col("is_lead"), middle * F.col("amount"))}
-    rows = running(rows, _lead_share(first) | inner, backwards=True).where("not is_lead").join(own, ["visitor_id", "n"], "left")
-    pick = lambda all_leads, rest, own_leads: F.when(n == 1, F.col(all_leads)).otherwise(
-        F.col(rest) + F.coalesce(own_leads, F.lit(0.0)))
-    return _credited(rows, pick("share", "between", "own_share"), pick("money", "between_money", "own_money"))
+    rows = running((journeys or _journeys(sessions, leads)).where(n > 0), _lead_share(first) | inner, backwards=True)
+    pick = lambda own, all_leads, rest: F.when(F.col("is_lead"), own).when(n == 1, F.col(all_leads)).otherwise(F.col(rest))
+    return (rows.where("later > 0").groupBy(*_key_out())
+            .agg(F.sum(pick(last - middle, "share", "between")).alias("credited_leads"),
+                 F.sum(pick((last - middle) * F.col("amount"), "money", "between_money")).alias("credited_revenue")))
 
 
 def assisted_conversions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -197,13 +200,14 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Leads credited per UTM key by first touch, 30-day last paid click, linear, time decay and position."""
     keys = ["utm_source", "utm_medium", "utm_campaign"]
+    journeys = _journeys(sessions, leads)
     parts = [
         first_touch_attribution(sessions, leads).select(*keys, F.col("leads_count").alias("first_touch")),
         lookback_last_paid_click(sessions, leads).where(F.col("visit_date").isNotNull())
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("last_paid")),
-        linear_attribution(sessions, leads).select(*keys, F.col("credited_leads").alias("linear")),
-        time_decay_attribution(sessions, leads).select(*keys, F.col("credited_leads").alias("time_decay")),
-        position_based_attribution(sessions, leads).select(*keys, F.col("credited_leads").alias("position")),
+        linear_attribution(sessions, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("linear")),
+        time_decay_attribution(sessions, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("time_decay")),
+        position_based_attribution(sessions, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("position")),
     ]
     models = ["first_touch", "last_paid", "linear", "time_decay", "position"]
     stacked = None

@@ -6,7 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickcredit import jobs
 from clickcredit.operators import skew, timeline
+from clickcredit.plans import attribution
 
 START = dt.datetime(2023, 6, 1)
 
@@ -51,3 +53,11 @@ def test_last_visit_equals_the_latest_of_all(frames, events):
         if earlier:
             expected[lead] = max(earlier, key=order)[1:4]
     assert {r["lead_id"]: (r["visit_date"], r["source"], r["medium"]) for r in found.collect()} == expected
+
+
+def test_compared_models_share_one_set_of_journeys(spark, odd, monkeypatch):
+    names = []
+    write = attribution.written
+    monkeypatch.setattr(attribution, "written", lambda df, name: names.append(name) or write(df, name))
+    assert jobs.attribution_model_comparison(spark, odd).count() > 0
+    assert names == ["journeys"]
