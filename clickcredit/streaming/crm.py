@@ -89,16 +89,16 @@ def lead_attribution_stream(sessions: DataFrame, leads: DataFrame, store: str, c
 
     Both streams meet in Spark's join state, in any order and however late.  A micro-batch writes the
     best of its new clicks per lead, and :func:`lead_attribution` takes the best of all, so a
-    credit is revised without rereading visits.  They meet by visitor and day: a lead is
-    few rows, and a visitor with a large share of all visits is spread over many keys.
+    credit is revised without rereading visits.  They meet by visitor and week: a lead is
+    few rows of state, and the visits of a visitor with a large share of them are spread over the weeks.
     """
+    week = lambda c: F.floor(F.unix_date(F.to_date(c)) / 7)
+    since = F.col("created_at") - F.make_dt_interval(F.lit(days))
     clicks = (paid_sessions(sessions).where("visitor_id is not null and visit_date is not null")
-              .select(F.col("visitor_id").alias("_visitor"), F.to_date("visit_date").alias("_visit_day"), "visit_date", *SESSION_KEY))
-    day = F.to_date("created_at")
+              .select(F.col("visitor_id").alias("_visitor"), week("visit_date").alias("_visit_week"), "visit_date", *SESSION_KEY))
     waiting = (leads.where("visitor_id is not null and created_at is not null")
-               .select("lead_id", "visitor_id", "created_at", F.explode(F.sequence(F.date_sub(day, days), day)).alias("_day")))
-    since = F.col("created_at") - F.make_dt_interval(F.lit(days))
-    met = waiting.join(clicks, (F.col("visitor_id") == F.col("_visitor")) & (F.col("_day") == F.col("_visit_day"))
+               .select("lead_id", "visitor_id", "created_at", F.explode(F.sequence(week(since), week("created_at"))).alias("_week")))
+    met = waiting.join(clicks, (F.col("visitor_id") == F.col("_visitor")) & (F.col("_week") == F.col("_visit_week"))
                        & (F.col("visit_date") <= F.col("created_at")) & (F.col("visit_date") >= since))
     run_batches(leads, lambda batch, batch_id: write_batch_part(batch, f"{store}/leads", batch_id), f"{checkpoint}/leads")
     run_batches(met.select("lead_id", "visit_date", *SESSION_KEY),

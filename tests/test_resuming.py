@@ -95,3 +95,17 @@ def test_late_visits_are_counted(spark, tmp_path):
     missed = {r["window_start"]: r["missed"] for r in spark.read.parquet(f"{tmp_path}/out/missed").collect()}
     counted = {r["window_start"]: r["visits"] for r in windows.collect()}
     assert counted[ts("06-01", "08:00")] == 1 and missed == {ts("06-01", "08:00"): 1}
+
+
+def test_join_state_is_kept_on_disk(spark, odd, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    own = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key)
+    spark.conf.set(key, own)
+    try:
+        jobs.streaming_lead_attribution(spark, odd, str(tmp_path))
+        assert spark.conf.get(key) == own
+    finally:
+        spark.conf.set(key, before)
+    with open(f"{tmp_path}/checkpoint/credits/offsets/0", encoding="utf-8") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
