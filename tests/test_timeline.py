@@ -61,3 +61,23 @@ def test_compared_models_share_one_set_of_journeys(spark, odd, monkeypatch):
     monkeypatch.setattr(attribution, "written", lambda df, name: names.append(name) or write(df, name))
     assert jobs.attribution_model_comparison(spark, odd).count() > 0
     assert names == ["journeys"]
+
+
+@pytest.fixture
+def crawler(spark):
+    """Visits of one invented visitor in eight parts, and a lead of theirs; joins don't send the smaller table around."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    visits = spark.range(0, 4000, 1, 8).select(
+        F.lit("crawler").alias("visitor_id"), (F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))).alias("visit_date"),
+        *[F.lit("x").alias(c) for c in ("source", "medium", "campaign", "content", "landing_page")])
+    leads = spark.createDataFrame([("crawler", START + dt.timedelta(days=1), "1")], "visitor_id string, created_at timestamp_ntz, lead_id string")
+    yield visits, leads
+    spark.conf.set(threshold, before)
+
+
+def test_visits_of_a_busy_visitor_stay_in_many_tasks(crawler):
+    rows = timeline.timeline(*crawler).where("not is_lead")
+    assert rows.count() == 4000
+    assert rows.groupBy(F.spark_partition_id()).count().count() == 8
