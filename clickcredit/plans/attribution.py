@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from clickcredit.functions.expressions import SESSION_KEY, asc_last, days_between, order_fields, status_won
 from clickcredit.operators.sequence import time_buckets, with_previous
 from clickcredit.operators.skew import hot_keys
-from clickcredit.operators.timeline import last_visit_before, later_leads, running, timeline
+from clickcredit.operators.timeline import busy_with_leads, last_visit_before, later_leads, running, timeline, visits_with_lead
 from clickcredit.plans.analytics import distinct_leads, first_visits, lookback_last_paid_click
 from clickcredit.session import written
 
-TOUCH_ORDER = ("visit_date", "source", "medium", "campaign", "content", "landing_page")
+TOUCH_ORDER = ("visit_date", *SESSION_KEY, "_rest")
 NO_MEDIUM = "(none)"
 #: Half-lives in an era of time-decay weights; 2 to that power has to fit a floating-point number.
 ERA = 128
@@ -33,9 +33,20 @@ def _key_out():
             F.col("campaign").alias("utm_campaign")]
 
 
+def _visit_rows(sessions: DataFrame) -> DataFrame:
+    """Visits with a visitor id and a time.
+
+    Nothing depends on content and landing page but whether two visits are the same, so a hash of these two,
+    ``_rest``, takes the place of the long texts.
+    """
+    rest = F.xxhash64("content", "landing_page", F.col("content").isNull(), F.col("landing_page").isNull())
+    return (sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+            .select("visitor_id", "visit_date", *SESSION_KEY, rest.alias("_rest")))
+
+
 def touches(sessions: DataFrame) -> DataFrame:
-    """Distinct visit rows with a visitor id and a time."""
-    return sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).distinct()
+    """Distinct visits with a visitor id and a time."""
+    return _visit_rows(sessions).distinct()
 
 
 def attributable_leads(leads: DataFrame) -> DataFrame:
@@ -78,15 +89,12 @@ def last_non_direct_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Timelines of touches and leads, with ``n``, the number of touches so far, and ``seen``, the time of the last one.
 
-    A lead has the UTM key of its last touch.  Touches that differ only in content and landing page get equal
-    shares, so a hash of these two keeps them apart.  Totals read the timeline again, so it is written: it
+    A lead has the UTM key of its last touch.  Totals read the timeline again, so it is written: it
     holds only the visits of visitors with a lead.
     """
-    rest = F.xxhash64("content", "landing_page", F.col("content").isNull(), F.col("landing_page").isNull())
     lead_rows = attributable_leads(leads).select("visitor_id", "created_at", F.coalesce("amount", F.lit(0)).alias("amount"))
-    visits = sessions.select("visitor_id", "visit_date", *SESSION_KEY, rest.alias("_rest"))
     touch = lambda c: F.when(~F.col("is_lead"), c)
-    rows = running(timeline(visits, lead_rows, once=True), {"n": touch(F.lit(1))}, ties=(*SESSION_KEY, "_rest"),
+    rows = running(timeline(_visit_rows(sessions), lead_rows, once=True), {"n": touch(F.lit(1))}, ties=(*SESSION_KEY, "_rest"),
                    last={"_last": touch(F.struct("at", *SESSION_KEY))})
     return written(rows.select("visitor_id", "_busy", "_time_bucket", "at", "is_lead", "amount", "n", F.col("_last.at").alias("seen"),
                                *[F.col(f"_last.{c}").alias(c) for c in SESSION_KEY]), "journeys")
@@ -176,9 +184,9 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
     out, each from one lead that has it.
     """
     rows = attributable_leads(leads)
-    t = (touches(sessions.join(rows.select("visitor_id").distinct(), "visitor_id", "left_semi"))
-         .withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM))))
-    t = time_buckets(t, "visitor_id", "visit_date", busy_visitors(sessions))
+    busy = busy_with_leads(sessions, rows)
+    t = visits_with_lead(_visit_rows(sessions), rows, busy).distinct().drop("_busy").withColumn("_m", F.coalesce("medium", F.lit(NO_MEDIUM)))
+    t = time_buckets(t, "visitor_id", "visit_date", busy)
     marked = with_previous(t, "visitor_id", TOUCH_ORDER, "_m", F.col("_time_bucket"), "_pm")
     starts = written(marked.where(~F.col("has_prev") | (F.col("_pm") != F.col("_m"))).select("visitor_id", *TOUCH_ORDER, "_m"), "path-starts")
     ties = TOUCH_ORDER[1:]
