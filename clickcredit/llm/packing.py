@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 #: Ends of documents that are packed together.
 POOL = 4096
 
-#: Characters of text whose ids are remembered, in each task.
+#: Characters of text whose ids are remembered, in each Python process.
 REMEMBERED = 1 << 24
 
 #: Estimated cost of a piece with n tokens: LINEAR * n + QUADRATIC * n**2, for the layers' width and for attention.
@@ -22,14 +23,19 @@ LINEAR, QUADRATIC = 1.0, 1 / 1024
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 #: Byte-level vocabularies never join a space before a visible character to what precedes it.
-UNIT = re.compile(r"(?= [^\s\u180e])")
+UNIT = re.compile(r" (?=[^\s\u180e])")
 
+#: A space that doesn't begin a unit.
+INNER = re.compile(r" (?:[\s\u180e]|\Z)")
 
+
+@lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian 32-bit integers.
 
     ``vocabulary`` is the JSON text of a byte-level tokenizer.  Words and their spaces are encoded once and
-    remembered, since a corpus repeats them.
+    remembered, since a corpus repeats them.  Tasks that follow each other in one process share the function
+    and what it remembers.
     """
     # A task has one core, and threads of its own would only wait for it.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,9 +51,9 @@ def encoder(vocabulary: str) -> Callable[[str], bytes]:
     held = 0
 
     def learn(units: list[str]) -> None:
-        """Encodes units that begin with a space as one text, and cuts its ids by their bytes."""
-        ids = np.array(tokenizer.encode_batch_fast(["".join(units)], add_special_tokens=False)[0].ids, "<u4")
-        ends = 4 * np.searchsorted(width[ids].cumsum(), np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in units])) + 4
+        """Encodes units, each after its space, as one text, and cuts its ids by their bytes."""
+        ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(units)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * np.searchsorted(width[ids].cumsum(), np.cumsum([1 + (len(u) if u.isascii() else len(u.encode())) for u in units])) + 4
         ends, raw = ends.tolist(), ids.tobytes()
         known.update((unit, raw[a:b]) for unit, a, b in zip(units, [0, *ends], ends))
 
@@ -56,13 +62,20 @@ def encoder(vocabulary: str) -> Callable[[str], bytes]:
         if held > REMEMBERED:
             known.clear()
             held = 0
-        first, *units = UNIT.split(text)
+        first, *units = text.split(" ")
         new = list(set(units).difference(known))
+        if new and INNER.search(" " + " ".join(new)):
+            first, *units = UNIT.split(text)
+            new = list(set(units).difference(known))
         held += sum(map(len, new))
         for at in range(0, len(new), POOL):
             learn(new[at:at + POOL])
-        start = np.array(tokenizer.encode_batch_fast([first], add_special_tokens=False)[0].ids, "<u4").tobytes()
-        return start + b"".join(map(known.__getitem__, units))
+        # No unit begins with another space, so what precedes the first one has a key of its own.
+        start = " " + first
+        if start not in known:
+            held += len(start)
+            known[start] = np.array(tokenizer.encode_batch_fast([first], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        return known[start] + b"".join(map(known.__getitem__, units))
 
     return encode
 

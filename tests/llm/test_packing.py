@@ -26,6 +26,10 @@ def test_texts_get_the_ids_of_the_plain_tokenizer(vocabulary):
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_tasks_of_one_process_share_what_was_encoded(vocabulary):
+    assert packing.encoder(vocabulary) is packing.encoder(vocabulary)
+
+
 def test_every_document_comes_back_from_its_pieces(spark, vocabulary):
     # Invented rows: none, one and many words, a repeated row, a row without an id.
     texts = [(1, None), (2, ""), (3, "one"), (4, "long words and numbers 12345 " * 900), (5, "copy"), (5, "copy"), (None, "no id"), (6, "x" * 30_000)]
