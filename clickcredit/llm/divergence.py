@@ -13,13 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickcredit.llm.scratch import stored
 
-#: A term is a run of ASCII letters and other characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: A term is a run of ASCII letters and bytes beyond ASCII: this puts A-Z in lower case and spaces in place of all else.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
-#: ASCII characters that no term holds; chunks are counted without those at their ends.
-SIGNS = bytes(b for b in range(128) if not chr(b).isalpha())
-
-#: Chunks in the documents of a block, counted once for each document.
+#: Counts in a block of documents, one for each different term of a document.
 BLOCK_CHUNKS = 1 << 21
 
 #: Probabilities that one task compares at a time.
@@ -29,95 +26,68 @@ CELLS = 1 << 21
 SMOOTHING, SCALE = 5, 1_000_000_000
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``(lang, chunk, block, docs, members, uses)``: the chunks between white space, counted per document.
+def block_counts(docs: DataFrame) -> DataFrame:
+    """``(lang, term, uses)``: the terms of ``docs(lang, source, text)``, counted in blocks of documents.
 
-    A row stands for a chunk in a block of documents: ``docs`` of the language have it, ``members`` are their numbers in
-    the block, and ``uses`` tells how often each source has it.  So a chunk that every document has costs a row
-    for a block, not one for a document.  A-Z are in lower case, and signs at a chunk's ends are left out.
+    A row stands for a term in a block, and ``uses`` tells in how many of the block's documents each source has it and
+    how often.  So a term that every document has costs a row for a block, not one for a document.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        block = TaskContext.get().partitionId() << 32
         numbers: dict[bytes, int] = defaultdict()
         numbers.default_factory = numbers.__len__
         groups: dict[tuple, int] = defaultdict()
         groups.default_factory = groups.__len__
-        chunks, counts, sizes, owners = array("q"), array("q"), [], []
+        terms, counts, sizes, owners = array("q"), array("q"), [], []
 
         def emptied() -> pa.RecordBatch:
             names, sources = zip(*groups)
             langs, lang = np.unique(np.array(names, object), return_inverse=True)
-            doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-            group = np.asarray(owners)[doc]
-            word = lang[group] * len(numbers) + np.frombuffer(chunks, np.int64)
+            group = np.repeat(owners, sizes)
+            word = lang[group] * len(numbers) + np.frombuffer(terms, np.int64)
             order = np.argsort(word * len(groups) + group, kind="stable")
             word, group = word[order], group[order]
             new_word = np.diff(word, prepend=-1) != 0
             uses = np.flatnonzero(new_word | (np.diff(group, prepend=-1) != 0))
             rows = np.flatnonzero(new_word)
-            ends = lambda starts, size: pa.array(np.append(starts, size), pa.int32())
-            used = pa.StructArray.from_arrays([pa.array(sources, pa.string()).take(pa.array(group[uses])),
-                                               pa.array(np.add.reduceat(np.frombuffer(counts, np.int64)[order], uses))], ["source", "times"])
+            used = pa.StructArray.from_arrays(
+                [pa.array(sources, pa.string()).take(pa.array(group[uses])), pa.array(np.diff(uses, append=len(word))),
+                 pa.array(np.add.reduceat(np.frombuffer(counts, np.int64)[order], uses))], ["source", "docs", "times"])
             columns = [pa.array(langs, pa.string()).take(pa.array(word[rows] // len(numbers))),
                        pa.array(list(numbers), pa.binary()).take(pa.array(word[rows] % len(numbers))).cast(pa.string()),
-                       pa.array(np.full(len(rows), block)), pa.array(np.diff(rows, append=len(word))),
-                       pa.ListArray.from_arrays(ends(rows, len(word)), pa.array(doc[order])),
-                       pa.ListArray.from_arrays(ends(np.searchsorted(uses, rows), len(uses)), used)]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "block", "docs", "members", "uses"])
+                       pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(uses, rows), len(uses)), pa.int32()), used)]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "term", "uses"])
 
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                found = Counter([chunk.strip(SIGNS) for chunk in text.as_py().lower().split()])
-                found.pop(b"", None)
+                found = Counter(text.as_py().translate(LETTERS).split())
                 if not found:
                     continue
-                chunks.extend(map(numbers.__getitem__, found))
+                terms.extend(map(numbers.__getitem__, found))
                 counts.extend(found.values())
                 sizes.append(len(found))
                 owners.append(groups[lang, source])
-                if len(chunks) > BLOCK_CHUNKS:
+                if len(terms) > BLOCK_CHUNKS:
                     yield emptied()
-                    block += 1
                     numbers.clear()
                     groups.clear()
-                    chunks, counts, sizes, owners = array("q"), array("q"), [], []
+                    terms, counts, sizes, owners = array("q"), array("q"), [], []
         if sizes:
             yield emptied()
 
-    # Bytes split at ASCII white space only, which no term holds.
-    return (docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
-        counted, "lang string, chunk string, block long, docs long, members array<int>, uses array<struct<source: string, times: long>>"))
+    return docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
+        counted, "lang string, term string, uses array<struct<source: string, docs: long, times: long>>")
 
 
 def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
-    """``(lang, source, term, occurrences)`` of ``docs(lang, source, text)``, for terms in at least ``least_docs`` documents of the language.
+    """``(lang, source, term, occurrences, all)`` of ``docs(lang, source, text)``, for terms in at least ``least_docs`` documents of the language.
 
-    Each different chunk of a language is cut into terms once, and its terms are joined to the counts of the chunk.
-    A term is in no more documents than its chunks are, added up, and in no fewer than one of them.
-    Documents are told apart only where these bounds don't settle it.
+    ``all`` counts the term in the whole language.  A document has one source, so a term's documents add up over sources.
     """
-    # Where a chunk has this many documents in one block, its terms are settled.
-    members = F.when(F.col("docs") < least_docs, F.col("members"))
-    chunks = stored(chunk_counts(docs).withColumn("members", members), "divergence-chunks")
-    pieces = stored(chunks.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
-                    .select("lang", "chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-                    .groupBy("lang", "chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "divergence-pieces")
-    common = stored(pieces.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"))
-                    .where(F.col("most") >= least_docs).select("lang", "term", (F.col("least") < least_docs).alias("open")), "divergence-common")
-    # Joins compare the key with more values first.
-    terms = stored(pieces.join(common, ["term", "lang"]).select("lang", "chunk", "term", "times", "open"), "divergence-dictionary")
-    used = stored(chunks.join(terms, ["chunk", "lang"])
-                  .select("lang", "term", "times", "uses", F.when(F.col("open"), F.col("block")).alias("block"),
-                          F.when(F.col("open"), F.col("members")).alias("members")), "divergence-used")
-    # Chunks of a document that share a term are in one block, so its documents can be told apart there.
-    rare = (used.where("block is not null").groupBy("lang", "term", "block")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("members")))).alias("docs"))
-            .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") < least_docs))
-    return (used.select("lang", "term", "times", F.explode("uses").alias("use"))
-            .groupBy("lang", "use.source", "term").agg(F.sum(F.col("use.times") * F.col("times")).alias("occurrences"))
-            .join(rare, ["term", "lang"], "left_anti"))
+    in_lang = Window.partitionBy("lang", "term")
+    return (block_counts(docs).select("lang", "term", F.explode("uses").alias("use"))
+            .groupBy("lang", "term", "use.source").agg(F.sum("use.times").alias("occurrences"), F.sum("use.docs").alias("docs"))
+            .withColumn("all", F.sum("occurrences").over(in_lang)).withColumn("docs", F.sum("docs").over(in_lang))
+            .where(F.col("docs") >= least_docs).select("lang", "source", "term", "occurrences", "all"))
 
 
 def probability(count: Column, total: Column, terms: Column) -> Column:
@@ -168,9 +138,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataF
     like others.  An empty table gives no rows.
     """
     read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(read, least_docs), "divergence-terms")
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("occurrences").alias("all"))
-    kept = stored(counts.join(in_lang, ["lang", "term"]), "divergence-kept")
+    kept = stored(term_counts(read, least_docs), "divergence-terms")
 
     langs = kept.groupBy("lang", "term").agg(F.first("all").alias("all")).groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("all").alias("lang_total"))

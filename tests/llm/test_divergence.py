@@ -54,3 +54,10 @@ def test_documents_are_told_apart_across_blocks(spark, monkeypatch):
     found = lambda least: {(r["source"], r["term"], r["occurrences"]) for r in divergence.term_counts(docs, least).collect()}
     assert found(9) == {("a", "one", 10), ("b", "one", 8), ("a", "two", 5), ("b", "two", 4)}
     assert found(10) == set()
+
+
+def test_terms_are_counted_without_joining_the_words_of_all_documents(spark):
+    docs = spark.createDataFrame([("en", "a", "one two's")] * 3, "lang string, source string, text string")
+    counts = divergence.term_counts(docs, 3)
+    assert "Join" not in counts._jdf.queryExecution().toString()
+    assert {tuple(r) for r in counts.collect()} == {("en", "a", term, 3, 3) for term in ("one", "two", "s")}
