@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Name under which a dictionary of weights holds that of all sources it doesn't name.
@@ -90,14 +89,16 @@ def numbered(rows: DataFrame, order: list[str], stretches: int, position: str) -
     first = order[0]
     cuts = [i / stretches for i in range(1, stretches)]
     edges = np.unique(rows.agg(F.percentile_approx(first, cuts, 20 * stretches)).first()[0]) if cuts else np.array([])
-
-    @F.pandas_udf("int")
-    def stretch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for values in batches:
-            yield pd.Series(np.searchsorted(edges, values.to_numpy()).astype(np.int32))
-
-    cut = rows.withColumn("_stretch", stretch(first))
-    sizes = np.zeros(len(edges) + 1, int)
+    edges = edges[np.isfinite(edges)]
+
+    if len(edges):
+        # Not a number comes last, as in Spark's order.
+        bounds = [-np.inf, *edges.tolist(), np.inf]
+        cut = Bucketizer(splits=bounds, inputCol=first, outputCol="_stretch", handleInvalid="keep").transform(rows)
+    else:
+        cut = rows.withColumn("_stretch", F.lit(0))
+    cut = cut.withColumn("_stretch", F.col("_stretch").cast("int"))
+    sizes = np.zeros(len(edges) + 2, int)
     for row in cut.groupBy("_stretch").count().collect():
         sizes[row["_stretch"]] = row["count"]
     starts = rows.sparkSession.createDataFrame(pd.DataFrame({"_stretch": np.arange(len(sizes), dtype=np.int32), "_before": np.cumsum(sizes) - sizes}))

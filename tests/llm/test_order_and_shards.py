@@ -77,3 +77,11 @@ def test_shards_of_a_stored_corpus_are_mixed_by_slot(spark):
         assert "small" not in [slots[i] for i in range(len(slots) // 2, len(slots))]
         early.update(slots[i] for i in range(300))
     assert abs(early["small"] / early.total() - 0.25) < 0.02
+
+
+def test_documents_are_mixed_without_passing_through_python(spark):
+    # Python workers of their own for the order took memory from executors that already hold some.
+    docs = spark.range(20_000).selectExpr("id as doc_id", "if(id % 9 = 0, 'a', 'b') as source")
+    mixed = mixing.mix(docs, mixing.softened_weights(docs))
+    assert "EvalPython" not in mixed._jdf.queryExecution().toString()
+    assert [r["position"] for r in mixed.select("position").orderBy("position").collect()] == list(range(20_000))
