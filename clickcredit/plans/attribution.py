attribution_model_comparison: read visits from the journeys in all models

Symptom: first touch and last paid click went through all visits again, though the journeys written for the other models hold every visit that counts.
Evidence: Spark's event log for 4 million visits had 58,225,254 rows read, 778 MB shuffled, 531 MB spilled and 343 s of executor CPU.
Fix: every model now gets the visits of visitors with a lead from the journeys. Visits of other visitors are credited by none.
Effect: at 1 GB of input CPU 1498 -> 1831 s, shuffle 11.06 -> 8.21 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 7.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 709 -> 709 MB; at 6 GB of input CPU 8504 -> 6560 s, shuffle 66.76 -> 48.77 GB, spill 0.18 -> 0.00 GB, read 70.28 -> 47.00 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 2096 -> 1534 s, shuffle 9.62 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 10.27 -> 6.88 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -206,16 +206,20 @@ def top_conversion_paths(sessions: DataFrame, leads: DataFrame, k: int = 20) ->
 
 
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Leads credited per UTM key by first touch, 30-day last paid click, linear, time decay and position."""
+    """Leads credited per UTM key by first touch, 30-day last paid click, linear, time decay and position.
+
+    No model credits visits of visitors without a lead, so all of them read the visits that the journeys hold.
+    """
     keys = ["utm_source", "utm_medium", "utm_campaign"]
     journeys = _journeys(sessions, leads)
+    visits = journeys.where(~F.col("is_lead")).select("visitor_id", F.col("at").alias("visit_date"), *SESSION_KEY)
     parts = [
-        first_touch_attribution(sessions, leads).select(*keys, F.col("leads_count").alias("first_touch")),
-        lookback_last_paid_click(sessions, leads).where(F.col("visit_date").isNotNull())
+        first_touch_attribution(visits, leads).select(*keys, F.col("leads_count").alias("first_touch")),
+        lookback_last_paid_click(visits, leads).where(F.col("visit_date").isNotNull())
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("last_paid")),
-        linear_attribution(sessions, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("linear")),
-        time_decay_attribution(sessions, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("time_decay")),
-        position_based_attribution(sessions, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("position")),
+        linear_attribution(visits, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("linear")),
+        time_decay_attribution(visits, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("time_decay")),
+        position_based_attribution(visits, leads, journeys=journeys).select(*keys, F.col("credited_leads").alias("position")),
     ]
     models = ["first_touch", "last_paid", "linear", "time_decay", "position"]
     stacked = None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickcredit import jobs
 from clickcredit.operators import skew, timeline
 from clickcredit.plans import attribution
+from clickcredit.sources import tables as t
 
 START = dt.datetime(2023, 6, 1)
 
@@ -63,6 +64,22 @@ def test_compared_models_share_one_set_of_journeys(spark, odd, monkeypatch):
     assert names == ["journeys"]
 
 
+def test_compared_models_read_visits_from_the_journeys(spark, tmp_path):
+    """Invented visits and leads: repeats, no visitor, no time, no tags, a visitor without a lead and a lead without a visit."""
+    at = lambda day: START + dt.timedelta(days=day)
+    visits = [("a", at(0), "p", "vk", "cpc", "x", None), ("a", at(0), "p", "vk", "cpc", "x", None), ("a", at(2), "p", None, None, None, None),
+              ("b", at(0), "p", "vk", "cpc", "y", None), (None, at(0), "p", "vk", "cpc", "y", None), ("a", None, "p", "vk", "cpc", "z", None)]
+    leads = [("1", "a", at(3), 5, None, 142, None), ("1", "a", at(3), 5, None, 142, None), ("2", "c", at(3), 5, None, 142, None),
+             ("3", None, at(3), 5, None, 142, None), ("4", "a", None, 5, None, 142, None)]
+    spark.createDataFrame(visits, t.SESSIONS_SCHEMA).write.parquet(f"{tmp_path}/sessions.parquet")
+    spark.createDataFrame(leads, t.LEADS_SCHEMA).write.parquet(f"{tmp_path}/leads.parquet")
+    found = jobs.attribution_model_comparison(spark, str(tmp_path))
+    assert not [name for name in found.inputFiles() if "sessions.parquet" in name]
+    late = 2 ** (2 / 7) / (1 + 2 ** (2 / 7))
+    assert {r["utm_source"]: tuple(r)[3:] for r in found.collect()} == {
+        "vk": (1, 1, 0.5, pytest.approx(1 - late), 0.5), None: (0, 0, 0.5, pytest.approx(late), 0.5)}
+
+
 @pytest.fixture
 def crawler(spark):
     """Visits of one invented visitor in eight parts, and a lead of theirs; joins don't send the smaller table around."""
